@@ -26,14 +26,17 @@ def signed_amount(flag: Column, amount0: Column, amount1: Column) -> Column:
     return F.when(flag == 0, -amount0).when(flag == 1, -amount1)
 
 
-def round_by_column(value: Column, scale: Column) -> Column:
+def round_by_column(value: Column, scale: Column, scales: Iterable[int] | None = None) -> Column:
     """Round ``value`` to ``scale`` decimal places, halves away from zero.
-    ``scale`` is a column, so the rounding is a ladder over the scales a
-    decimal can carry; a negative scale rounds to tens, hundreds, ...; a NULL
-    scale gives NULL."""
+    ``scale`` is a column, so the rounding is a ladder of literal scales: the
+    ``scales`` that can occur (e.g. the distinct values of a mapping table), or
+    every scale a decimal can carry. A negative scale rounds to tens,
+    hundreds, ...; a NULL scale gives NULL."""
     v = value.cast(WORK_DEC)
     out = F.when(scale > _MAX_SCALE, v).when(scale < _MIN_SCALE, F.lit(0).cast(WORK_DEC))
-    for k in range(_MIN_SCALE, _MAX_SCALE + 1):
+    ladder = range(_MIN_SCALE, _MAX_SCALE + 1) if scales is None else sorted(
+        {int(k) for k in scales if k is not None and _MIN_SCALE <= int(k) <= _MAX_SCALE})
+    for k in ladder:
         out = out.when(scale == k, F.round(v, k).cast(WORK_DEC))
     return out
 

@@ -54,7 +54,9 @@ def signed_balance_amounts(spark: SparkSession, root: str) -> DataFrame:
     staged = frames.staged_feed(t, BALANCE)
     codes = F.broadcast(transform.balance_code_map(t.small("code_map")))
     mapped = transform.map_legacy_codes(staged, codes, "acctbalancetype")
-    return transform.balance_amount(mapped).select("shard", "acctbalanceid", "brm_id", "rounding", "current_bal")
+    scales = transform.rounding_scales(codes)
+    return transform.balance_amount(mapped, scales=scales).select(
+        "shard", "acctbalanceid", "brm_id", "rounding", "current_bal")
 
 
 def shared_group_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -46,41 +46,59 @@ def parse_staging(lines: DataFrame, feed: str, rules: Rules = DEFAULT_RULES) ->
     layout = BALANCE_FIELDS if feed == BALANCE else ACCUMULATOR_FIELDS
     width = rules.balance_fields if feed == BALANCE else rules.accumulator_fields
     context = [c for c in _CONTEXT if c in lines.columns]
-    parts = txt.split_fields(decode_flags(F.col("line"), feed, rules))
-    raw = lines.select(
+    # Each expensive value is its own projection, referenced by name later, so
+    # it is computed once per line and every stage stays within code generation.
+    decoded = lines.select(*context, decode_flags(F.col("line"), feed, rules).alias("_decoded"))
+    split = decoded.select(*context, txt.split_fields(F.col("_decoded")).alias("_parts"))
+    raw = split.select(
         *context,
-        F.size(parts).alias("_n_fields"),
-        *[txt.field(parts, i).alias(f"_t_{name}") for i, (name, _) in enumerate(layout)],
+        F.size("_parts").alias("_n_fields"),
+        *[txt.field(F.col("_parts"), i).alias(f"_t_{name}") for i, (name, _) in enumerate(layout)],
     )
     typed = {}
-    bad_number, too_long = [], []
     for name, kind in layout:
         t = F.col(f"_t_{name}")
-        if kind == "long":
-            typed[name] = txt.strict_long(t)
-            bad_number.append(t.isNotNull() & typed[name].isNull())
-        elif kind == "dec":
-            typed[name] = txt.strict_decimal(t)
-            bad_number.append(t.isNotNull() & typed[name].isNull())
+        typed[name] = txt.strict_long(t) if kind == "long" else txt.strict_decimal(t) if kind == "dec" else t
+    values = raw.select(
+        *context, "_n_fields", *[f"_t_{n}" for n, _ in layout],
+        *[v.alias(f"_v_{k}") for k, v in typed.items()],
+        epoch_seconds(F.col("_t_applytime")).alias("valid_from"),
+        epoch_seconds(F.col("_t_expiretime")).alias("valid_to"),
+    )
+    bad_number, too_long = [], []
+    for name, kind in layout:
+        t, v = F.col(f"_t_{name}"), F.col(f"_v_{name}")
+        if kind in ("long", "dec"):
+            bad_number.append(t.isNotNull() & v.isNull())
         else:
-            typed[name] = t
             too_long.append(F.length(t) > rules.max_time_chars)
-    apply_col, expire_col = F.col("_t_applytime"), F.col("_t_expiretime")
-    valid_from, valid_to = epoch_seconds(apply_col), epoch_seconds(expire_col)
-    bad_time = (apply_col.isNotNull() & valid_from.isNull()) | (expire_col.isNotNull() & valid_to.isNull())
+    bad_time = ((F.col("_t_applytime").isNotNull() & F.col("valid_from").isNull())
+                | (F.col("_t_expiretime").isNotNull() & F.col("valid_to").isNull()))
     reason = (
         F.when(F.col("_n_fields") > width, F.lit("too_many_fields"))
         .when(_any(bad_number), F.lit("bad_number"))
         .when(_any(too_long), F.lit("too_long"))
         .when(bad_time, F.lit("bad_time"))
     )
-    return raw.select(
+    out = values.select(
         *context,
-        *[v.alias(k) for k, v in typed.items()],
-        valid_from.alias("valid_from"),
-        valid_to.alias("valid_to"),
+        *[F.col(f"_v_{k}").alias(k) for k in typed],
+        "valid_from", "valid_to",
         reason.alias("reason"),
     )
+    return fence(out)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Stop later filters from being pushed below this point.
+
+    A filter on ``reason`` pushed through the projections above would inline
+    the whole parser into the filter condition and compute it twice per line;
+    a one-row ``inline`` is a generator the optimizer does not push through,
+    and it is evaluated inside the same generated code.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def staged_rows(parsed: DataFrame) -> DataFrame:

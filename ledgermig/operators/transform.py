@@ -75,13 +75,18 @@ def map_legacy_codes(df: DataFrame, codes: DataFrame, code_col: str, how: str =
     return df.join(codes, df[code_col] == codes.legacy_id, how).drop("legacy_id")
 
 
-def balance_amount(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def rounding_scales(codes: DataFrame) -> list[int]:
+    """Distinct rounding digits of the (configuration-sized) balance mappings."""
+    return [r[0] for r in codes.select("rounding").distinct().collect() if r[0] is not None]
+
+
+def balance_amount(df: DataFrame, rules: Rules = DEFAULT_RULES, scales: list[int] | None = None) -> DataFrame:
     """Scale, negate by flag, then round by the mapping's digits."""
     types = rules.scaled_balance_types
     a0 = scale_amount(F.col("amount0"), F.col("acctbalancetype"), types, rules.scale_factor)
     a1 = scale_amount(F.col("amount1"), F.col("acctbalancetype"), types, rules.scale_factor)
     signed = signed_amount(F.col("interflagset"), a0, a1)
-    return df.withColumn("current_bal", round_by_column(signed, F.col("rounding")).cast(DEC))
+    return df.withColumn("current_bal", round_by_column(signed, F.col("rounding"), scales).cast(DEC))
 
 
 def balance_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFrame,
@@ -89,7 +94,7 @@ def balance_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFr
     """Unnumbered balance buckets: one row per (record, group, catalogued resource)."""
     mapped = map_legacy_codes(timed, codes, "acctbalancetype")
     resolved = resolve_account_group(mapped, access_keys, groups)
-    return balance_amount(resolved, rules).withColumnRenamed("brm_id", "rec_id2")
+    return balance_amount(resolved, rules, rounding_scales(codes)).withColumnRenamed("brm_id", "rec_id2")
 
 
 def accumulator_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFrame,
