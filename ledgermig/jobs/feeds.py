@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from ledgermig.operators import staging
 from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES
-from ledgermig.schemas import SUM_DEC
+from ledgermig.plans.jobs import Run
+from ledgermig.schemas import ACCUMULATOR_STAGING, BALANCE_STAGING, SUM_DEC
+from ledgermig.session import new_run_dir
+from ledgermig.storage import exists
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines
 from ledgermig.sources.tables import Tables
 
@@ -46,18 +49,44 @@ def feed_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("lines") - 1 - F.col("blank_lines")).alias("data_lines"), "max_line_no")
 
 
+def _staged_written(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Write the feed's staging table partitioned by shard (replacing only the
+    shards present) in a fresh run folder, and read it back."""
+    run = Run(spark, new_run_dir(spark, f"stage-{feed}"))
+    out = run.path("staging", feed)
+    run.write(f"staging-{feed}", lambda: staging.staging_table(frames.parsed_feed(Tables(spark, root), feed), feed),
+              out, ["shard"])
+    schema = BALANCE_STAGING if feed == BALANCE else ACCUMULATOR_STAGING
+    return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def stage_balance_rows(spark: SparkSession, root: str) -> DataFrame:
-    return staging.staging_table(frames.parsed_feed(Tables(spark, root), BALANCE), BALANCE)
+    """Typed balance staging rows of the chosen files."""
+    return _staged_written(spark, root, BALANCE)
 
 
 def stage_accumulator_rows(spark: SparkSession, root: str) -> DataFrame:
-    return staging.staging_table(frames.parsed_feed(Tables(spark, root), ACCUMULATOR), ACCUMULATOR)
+    """Typed accumulator staging rows of the chosen files."""
+    return _staged_written(spark, root, ACCUMULATOR)
 
 
 def feed_reject_rows(tables: Tables) -> DataFrame:
     return _union([staging.rejected_lines(p) for p in parsed_both(tables).values()])
 
 
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of rejected feed lines, written under feed and shard; an
+    empty result writes an empty quarantine."""
+    run = Run(spark, new_run_dir(spark, "feed-rejects"))
+    out = run.path("rejects")
+    rejects = feed_reject_rows(Tables(spark, root))
+    run.write("rejects", lambda: rejects, out, ["feed", "shard"])
+    if not exists(spark, out):
+        return rejects.limit(0)
+    return spark.read.parquet(out).select(
+        "path", "line_no", "feed", F.col("shard").cast("int").alias("shard"), "reason", "line")
+
+
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined feed lines per feed, shard and reason."""
     rej = feed_reject_rows(Tables(spark, root))
@@ -130,7 +159,13 @@ def _staged_with_times(tables: Tables) -> DataFrame:
 def late_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of a later batch applying before the newest apply time an
     earlier batch delivered for the same feed and shard."""
-    rows = _staged_with_times(Tables(spark, root)).filter(F.col("valid_from").isNotNull())
+    return late_rows_summary(_staged_with_times(Tables(spark, root)))
+
+
+def late_rows_summary(rows: DataFrame) -> DataFrame:
+    """Per (feed, shard, batch): rows, late rows and the largest lag, over rows
+    with feed, shard, batch and valid_from."""
+    rows = rows.filter(F.col("valid_from").isNotNull())
     part = ["feed", "shard", "batch"]
     newest = rows.groupBy(*part).agg(F.max("valid_from").alias("_newest"))
     earlier = Window.partitionBy("feed", "shard").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)

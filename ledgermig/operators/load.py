@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermig.functions import text as txt
+from ledgermig.operators.staging import fence
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, BUCKET_FILE_FIELDS, HEADER_COLUMNS, HEADER_FILE_FIELDS
 
@@ -56,18 +57,32 @@ def mark_repeats(incoming: DataFrame, existing: DataFrame, key: list[str], order
         .drop("_exists", "_rn")
 
 
+def aborted_scopes(marked: DataFrame, budget: int, scope: list[str], file_col: str = "file") -> list[tuple]:
+    """The scopes (feed, shard, kind) holding a load file with more than
+    ``budget`` failed rows. There are at most a few per feed, so the list is
+    collected; the per-file counts are combined map-side."""
+    per_file = marked.filter(F.col("status") == FAILED).groupBy(*scope, file_col).count()
+    rows = per_file.filter(F.col("count") > budget).select(*scope).distinct().collect()
+    return [tuple(r) for r in rows]
+
+
+def with_budget(marked: DataFrame, aborted: list[tuple], scope: list[str]) -> DataFrame:
+    """Rows of aborted scopes that did not fail become skipped; ``error`` names the cause."""
+    hit = F.lit(False)
+    for values in aborted:
+        cond = F.lit(True)
+        for c, v in zip(scope, values):
+            cond = cond & F.col(c).eqNullSafe(F.lit(v))
+        hit = hit | cond
+    return marked.withColumn("error", F.when(hit, F.lit(BUDGET_ERROR)).cast("string")).withColumn(
+        "status", F.when(hit & (F.col("status") != FAILED), F.lit(SKIPPED)).otherwise(F.col("status")))
+
+
 def apply_budget(marked: DataFrame, budget: int, scope: list[str], file_col: str = "file") -> DataFrame:
     """A file with more than ``budget`` failed rows aborts its whole ``scope``
     (feed, shard and kind): every row not failed there becomes skipped, and
     ``error`` names the cause."""
-    per_file = marked.groupBy(*scope, file_col).agg(
-        F.sum((F.col("status") == FAILED).cast("long")).alias("_failed"))
-    aborted = per_file.filter(F.col("_failed") > budget).select(*scope).distinct() \
-        .withColumn("error", F.lit(BUDGET_ERROR))
-    out = marked.join(aborted, scope, "left")
-    return out.withColumn(
-        "status", F.when(F.col("error").isNotNull() & (F.col("status") != FAILED), F.lit(SKIPPED))
-        .otherwise(F.col("status")))
+    return with_budget(marked, aborted_scopes(marked, budget, scope, file_col), scope)
 
 
 def accepted(marked: DataFrame) -> DataFrame:
@@ -109,9 +124,9 @@ def parse_load_lines(lines: DataFrame, kind: str) -> DataFrame:
               .when(F.size(parts) != len(layout), F.lit("field_count"))
               .when(any_bad, F.lit("bad_number")))
     out = lines.select("*", *[v.alias(k) for k, v in typed.items()], reason.alias("reason"))
-    return out.withColumn(
+    return fence(out.withColumn(
         "status", F.when(F.col("reason") == "blank", F.lit(SKIPPED))
-        .when(F.col("reason").isNotNull(), F.lit(FAILED)))
+        .when(F.col("reason").isNotNull(), F.lit(FAILED))))
 
 
 def mark_load(parsed: DataFrame, existing: DataFrame, key: list[str], order: list[str]) -> DataFrame:
@@ -126,6 +141,7 @@ def mark_load(parsed: DataFrame, existing: DataFrame, key: list[str], order: lis
 __all__ = [
     "BUCKET_KEY", "HEADER_KEY", "BUCKET_ORDER", "HEADER_ORDER", "BUCKET_COLUMNS", "HEADER_COLUMNS",
     "incoming_balance_buckets", "incoming_accumulator_buckets", "mark_repeats", "apply_budget",
+    "aborted_scopes", "with_budget",
     "accepted", "append_rows", "load_audit", "parse_load_lines", "mark_load",
     "LOADED", "FAILED", "SKIPPED", "BUDGET_ERROR",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgermig.operators import corrections, credit, load, staging, transform
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines, select_feed_files
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines, select_feed_files, spread
 from ledgermig.sources.tables import Tables
 
 
@@ -28,7 +28,7 @@ def feed_lines_of(tables: Tables, feed: str, batch: str | None = None) -> DataFr
     chosen = chosen_files(tables).filter(F.col("feed") == feed)
     if batch is not None:
         chosen = chosen.filter(F.col("batch") == batch)
-    return data_lines(chosen_lines(tables.feed_lines, chosen))
+    return spread(data_lines(chosen_lines(tables.feed_lines, chosen)))
 
 
 def parsed_feed(tables: Tables, feed: str, rules: Rules = DEFAULT_RULES, batch: str | None = None) -> DataFrame:

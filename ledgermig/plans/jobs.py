@@ -199,16 +199,20 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
     else:
         run.write(f"{tag}-profiles", lambda: state.profiles, out["profiles"])
 
+    def marked(path: str) -> DataFrame:
+        """Marked rows of a load step with the per-file reject budget applied."""
+        m = spark.read.parquet(path)
+        return load.with_budget(m, load.aborted_scopes(m, budget, scope), scope)
+
     if with_headers:
         def marked_headers():
             p = _parsed_load_file(spark, files["load_headers"], "header", feed)
             p = p.withColumn("credit_profile", F.lit(rules.unassigned_profile).cast("long"))
-            m = load.mark_load(p, state.headers, load.HEADER_KEY, load.HEADER_ORDER)
-            return load.apply_budget(m, budget, scope)
+            return load.mark_load(p, state.headers, load.HEADER_KEY, load.HEADER_ORDER)
         run.write(f"{tag}-marked-headers", marked_headers, out["marked_headers"])
 
         def headers():
-            m = spark.read.parquet(out["marked_headers"])
+            m = marked(out["marked_headers"])
             table = load.append_rows(state.headers, m, HEADER_COLUMNS)
             if feed == BALANCE:
                 return corrections.fold_legacy_headers(table, rules)
@@ -227,12 +231,11 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         else:
             clean = load.incoming_accumulator_buckets(clean)
         p = clean.unionByName(p.filter(F.col("status").isNotNull()), allowMissingColumns=True)
-        m = load.mark_load(p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER)
-        return load.apply_budget(m, budget, scope)
+        return load.mark_load(p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER)
     run.write(f"{tag}-marked-buckets", marked_buckets, out["marked_buckets"])
 
     def buckets():
-        m = spark.read.parquet(out["marked_buckets"])
+        m = marked(out["marked_buckets"])
         table = load.append_rows(state.buckets, m, BUCKET_COLUMNS)
         if feed == BALANCE:
             return corrections.open_ended_expiry(table, rules)
@@ -240,9 +243,9 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
     run.write(f"{tag}-buckets", buckets, out["buckets"])
 
     def marked_all():
-        parts = [spark.read.parquet(out["marked_buckets"])]
+        parts = [marked(out["marked_buckets"])]
         if with_headers:
-            parts.append(spark.read.parquet(out["marked_headers"]))
+            parts.append(marked(out["marked_headers"]))
         cols = ["file", "feed", "shard", "kind", "line", "reason", "status", "error"]
         df = parts[0].select(*cols)
         for p in parts[1:]:

@@ -46,9 +46,9 @@ def select_feed_files(feed_lines: DataFrame) -> DataFrame:
     plain file: path, batch, shard, feed, valid. Never both of a pair."""
     files = landing_files(feed_lines).filter(
         F.col("feed").isNotNull() & F.col("shard").isNotNull() & F.col("well_formed"))
-    pair = ["batch", "shard", "file_name"]
-    best = files.groupBy(*pair).agg(F.max("valid").alias("has_valid"))
-    chosen = files.join(best, pair).filter(F.col("valid") == F.col("has_valid"))
+    # One aggregation over the (few) distinct files: the valid/ path wins its pair.
+    pair = ["batch", "shard", "file_name", "feed"]
+    chosen = files.groupBy(*pair).agg(F.max_by("path", "valid").alias("path"), F.max("valid").alias("valid"))
     return chosen.select("path", "batch", "shard", "feed", "valid")
 
 
@@ -58,6 +58,16 @@ def chosen_lines(feed_lines: DataFrame, chosen: DataFrame | None = None) -> Data
     return feed_lines.join(chosen.select("path", "batch", "shard", "feed"), "path")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the scan yields fewer
+    partitions than slots (a few large files). Parsing is CPU-bound, so a
+    round-robin shuffle pays off there; a scan of many files is left as is."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines that carry records: not the header line 1, not empty."""
     return lines.filter(~F.col("line_no").eqNullSafe(1) & (F.col("line") != ""))
