@@ -87,7 +87,7 @@ WITH files AS (
   WHERE a.kind = 'account' AND regexp_full_match(trim(a.access_code), '[0-9]+')
     AND TRY_CAST(trim(a.access_code) AS BIGINT) IS NOT NULL
 ), brows AS (
-  SELECT pb.shard, pb.accountkey, pb.acctbalanceid, kg.obj_id0, m.brm_id AS rec_id2, pb.valid_from, pb.valid_to,
+  SELECT pb.batch, pb.shard, pb.accountkey, pb.acctbalanceid, kg.obj_id0, m.brm_id AS rec_id2, pb.valid_from, pb.valid_to,
          CAST(CASE WHEN m.rounding = -8 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -8) AS DECIMAL(38,12)) WHEN m.rounding = -7 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -7) AS DECIMAL(38,12)) WHEN m.rounding = -6 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -6) AS DECIMAL(38,12)) WHEN m.rounding = -5 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -5) AS DECIMAL(38,12)) WHEN m.rounding = -4 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -4) AS DECIMAL(38,12)) WHEN m.rounding = -3 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -3) AS DECIMAL(38,12)) WHEN m.rounding = -2 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -2) AS DECIMAL(38,12)) WHEN m.rounding = -1 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), -1) AS DECIMAL(38,12)) WHEN m.rounding = 0 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 0) AS DECIMAL(38,12)) WHEN m.rounding = 1 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 1) AS DECIMAL(38,12)) WHEN m.rounding = 2 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 2) AS DECIMAL(38,12)) WHEN m.rounding = 3 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 3) AS DECIMAL(38,12)) WHEN m.rounding = 4 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 4) AS DECIMAL(38,12)) WHEN m.rounding = 5 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 5) AS DECIMAL(38,12)) WHEN m.rounding = 6 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 6) AS DECIMAL(38,12)) WHEN m.rounding = 7 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 7) AS DECIMAL(38,12)) WHEN m.rounding = 8 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 8) AS DECIMAL(38,12)) WHEN m.rounding = 9 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 9) AS DECIMAL(38,12)) WHEN m.rounding = 10 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 10) AS DECIMAL(38,12)) WHEN m.rounding = 11 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 11) AS DECIMAL(38,12)) WHEN m.rounding = 12 THEN CAST(round((CASE WHEN pb.interflagset = 0 THEN -a0 WHEN pb.interflagset = 1 THEN -a1 END), 12) AS DECIMAL(38,12)) END AS DECIMAL(28,8)) AS current_bal
   FROM (SELECT *, CASE WHEN acctbalancetype IN (2000, 2200, 2500, 2501, 2502, 2503, 2505, 2509, 2510, 2511, 2512, 2513, 2520) THEN amount0 * CAST(0.0001 AS DECIMAL(5,4)) ELSE CAST(amount0 AS DECIMAL(38,12)) END AS a0,
                   CASE WHEN acctbalancetype IN (2000, 2200, 2500, 2501, 2502, 2503, 2505, 2509, 2510, 2511, 2512, 2513, 2520) THEN amount1 * CAST(0.0001 AS DECIMAL(5,4)) ELSE CAST(amount1 AS DECIMAL(38,12)) END AS a1

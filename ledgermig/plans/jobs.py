@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from ledgermig import storage
 from ledgermig.functions import format_record
-from ledgermig.functions.time import epoch_seconds
 from ledgermig.operators import corrections, credit, load, staging, transform
 from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES, Rules
@@ -99,22 +98,13 @@ def stable_run(spark: SparkSession, job: str, source: str, names: list[str]) ->
 
 # ---------------------------------------------------------------- transform
 
-def _timed_from_staging(staged: DataFrame) -> DataFrame:
-    """Staging rows whose times convert, with their epoch seconds."""
-    vf, vt = epoch_seconds(F.col("applytime")), epoch_seconds(F.col("expiretime"))
-    ok = (F.col("applytime").isNull() | vf.isNotNull()) & (F.col("expiretime").isNull() | vt.isNotNull())
-    return staged.filter(ok).withColumn("valid_from", vf).withColumn("valid_to", vt)
-
-
 def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RULES,
                   batch: str | None = None, prefix: str = "") -> dict[str, str]:
     spark = run.spark
     tag = f"{prefix}transform-{feed}"
 
-    def parsed():
-        return frames.parsed_feed(tables, feed, rules, batch)
-
     out = {
+        "parsed": run.path(prefix + "parsed", feed),
         "staging": run.path(prefix + "staging", feed),
         "rejects": run.path(prefix + "rejects", f"feed={feed}"),
         "buckets": run.path(prefix + "transformed", feed, "buckets"),
@@ -122,11 +112,17 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         "load_buckets": run.path(prefix + "loadfiles", feed, BUCKET_FILE),
         "load_headers": run.path(prefix + "loadfiles", feed, HEADER_FILE),
     }
+    # Each line is parsed once; staging and quarantine are cut from the result.
+    run.write(f"{tag}-parsed", lambda: frames.parsed_feed(tables, feed, rules, batch), out["parsed"])
+
+    def parsed():
+        return spark.read.parquet(out["parsed"])
+
     run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
     run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
 
     def buckets():
-        timed = _timed_from_staging(spark.read.parquet(out["staging"]))
+        timed = staging.timed_rows(parsed())
         if feed == BALANCE:
             rows = frames.balance_rows(tables, rules, timed=timed)
             return transform.number_balance_buckets(rows, rules).select(*transform.BUCKET_OUT)
