@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermig.operators import credit
-from ledgermig.plans import frames
+from ledgermig.plans import frames, jobs
+from ledgermig.session import new_run_dir
 from ledgermig.sources.tables import Tables
 
 
@@ -33,7 +34,12 @@ def missing_credit_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extended_profile_rows(spark: SparkSession, root: str) -> DataFrame:
-    return frames.extended_profiles(Tables(spark, root))
+    """The profile table with new profiles for uncovered package terms, written
+    as a new table (the given one is never changed) and read back."""
+    run = jobs.Run(spark, new_run_dir(spark, "extend-profiles"))
+    out = run.path("profiles")
+    run.write("profiles", lambda: frames.extended_profiles(Tables(spark, root)), out)
+    return spark.read.parquet(out)
 
 
 def matching_credit_profiles(spark: SparkSession, root: str) -> DataFrame:

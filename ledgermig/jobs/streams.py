@@ -84,7 +84,7 @@ def stream_transform_accumulators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
-    """Late records per feed, shard and batch, judged by batch text order."""
+    """Late records per feed, shard and batch, decided by batch text order."""
     from ledgermig.jobs.feeds import late_rows_summary
     out = _ingested(spark, root)
     rows = []

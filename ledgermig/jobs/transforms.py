@@ -10,26 +10,42 @@ from pyspark.sql import functions as F
 
 from ledgermig.functions import coerce_key
 from ledgermig.operators import load, staging, transform
-from ledgermig.plans import frames
+from ledgermig.plans import frames, jobs
 from ledgermig.rules import DEFAULT_RULES
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE
+from ledgermig.session import new_run_dir
 from ledgermig.sources.tables import Tables
 
 
+def _transformed(spark: SparkSession, root: str, feed: str, kind: str) -> DataFrame:
+    """Run the feed's transform job (staging, quarantine, buckets, headers and
+    load files per shard) in a fresh run folder and read one output back."""
+    run = jobs.Run(spark, new_run_dir(spark, f"transform-{feed}"))
+    out = jobs.run_transform(run, Tables(spark, root), feed)
+    cols = transform.BUCKET_OUT if kind == "buckets" else ["shard", "obj_id0", "rec_id", "credit_profile"]
+    df = spark.read.parquet(out[kind])
+    return df.select(*[F.col(c).cast("int") if c == "shard" else F.col(c) for c in cols])
+
+
 def transform_balance_rows(spark: SparkSession, root: str) -> DataFrame:
-    return frames.transform_balances(Tables(spark, root))
+    """Balance feed to numbered target buckets (shard, obj_id0, rec_id, rec_id2,
+    current_bal, valid_from, valid_to)."""
+    return _transformed(spark, root, BALANCE, "buckets")
 
 
 def transform_balance_header_rows(spark: SparkSession, root: str) -> DataFrame:
-    return frames.balance_headers(Tables(spark, root))
+    """Distinct (shard, group, resource) headers of the balance transform, unassigned."""
+    return _transformed(spark, root, BALANCE, "headers")
 
 
 def transform_accumulator_rows(spark: SparkSession, root: str) -> DataFrame:
-    return frames.transform_accumulators(Tables(spark, root))
+    """Accumulator feed to numbered target buckets."""
+    return _transformed(spark, root, ACCUMULATOR, "buckets")
 
 
 def transform_accumulator_header_rows(spark: SparkSession, root: str) -> DataFrame:
-    return frames.accumulator_headers(Tables(spark, root))
+    """Distinct (shard, group, resource) headers of the accumulator transform, unassigned."""
+    return _transformed(spark, root, ACCUMULATOR, "headers")
 
 
 def resolve_account_groups(spark: SparkSession, root: str) -> DataFrame:

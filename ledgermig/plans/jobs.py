@@ -186,6 +186,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         "marked_buckets": run.path(prefix + "marked", feed, "buckets"),
         "quarantine": run.path(prefix + "quarantine", f"feed={feed}"),
         "audit": run.path(prefix + "audit", f"feed={feed}"),
+        "shard_audit": run.path(prefix + "shard_audit", f"feed={feed}"),
     }
     # Profiles first: the accumulator load inserts missing credit profiles.
     if feed == ACCUMULATOR:
@@ -254,6 +255,8 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
               out["quarantine"], ["shard"])
     run.write(f"{tag}-audit", lambda: load.load_audit(marked_all(), ["file", "feed", "shard", "kind"]).drop("feed"),
               out["audit"])
+    run.write(f"{tag}-shard-audit", lambda: load.load_audit(marked_all(), ["feed", "shard", "kind"]).drop("feed"),
+              out["shard_audit"])
     return out
 
 

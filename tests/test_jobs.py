@@ -144,7 +144,7 @@ def test_rules_are_idempotent_and_fold_leaves_no_legacy_currency(spark, sf001):
 
 
 def test_transform_plan_has_no_python_or_nested_loop(spark, sf001):
-    df = transforms.transform_balance_rows(spark, sf001)
+    df = frames.transform_balances(Tables(spark, sf001))
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
