@@ -22,12 +22,16 @@ def decode_trailing_flag(line: Column, one: str, zero: str) -> Column:
     return F.when(step.endswith(zero), F.concat(head2, F.lit("0|0"))).otherwise(step)
 
 
-def decode_inner_flags(line: Column, one: str, zero: str) -> Column:
+def decode_inner_flags(line: Column, one: str, zero: str, extra: tuple[tuple[str, str], ...] = ()) -> Column:
     """Every ``|one|`` becomes ``|1|`` and every ``|zero|`` becomes ``|0|``,
     scanning left to right without overlap, so of two adjacent equal tokens
-    only the first changes. No field is added."""
+    only the first changes. No field is added. ``extra`` adds token pairs,
+    e.g. ``(("null", "0"),)`` to turn an interior ``null`` into 0."""
     step = F.replace(line, F.lit(f"|{one}|"), F.lit("|1|"))
-    return F.replace(step, F.lit(f"|{zero}|"), F.lit("|0|"))
+    step = F.replace(step, F.lit(f"|{zero}|"), F.lit("|0|"))
+    for token, value in extra:
+        step = F.replace(step, F.lit(f"|{token}|"), F.lit(f"|{value}|"))
+    return step
 
 
 def split_fields(line: Column) -> Column:

@@ -160,16 +160,29 @@ def load_abort_partial_commit(spark: SparkSession, root: str, max_errors: int =
 
 # ---------------------------------------------------------------- reports
 
+def _accepted(spark: SparkSession, marked_dir: str, feed: str) -> DataFrame:
+    """Incoming rows a load accepted, from its written marked rows with the
+    per-file reject budget applied as the load applied it."""
+    rules = DEFAULT_RULES
+    budget = rules.balance_reject_budget if feed == BALANCE else rules.accumulator_reject_budget
+    scope = ["feed", "shard", "kind"]
+    m = spark.read.parquet(marked_dir)
+    m = load.with_budget(m, load.aborted_scopes(m, budget, scope), scope)
+    return m.filter(F.col("status") == load.LOADED)
+
+
 def fold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per group: main plus legacy currency before the balance load, main after."""
     t = Tables(spark, root)
-    loaded = frames.load_balance_buckets(t.balance_buckets, frames.transform_balances(t))
+    run = _fresh(spark, "fold-reconciliation")
+    out = jobs.balance_run(run, t)
     money = [DEFAULT_RULES.main_currency, DEFAULT_RULES.legacy_currency]
-    incoming = load.accepted(loaded.marked)
     # Accepted rows carry the folded resource; their origin was 764 or 765 either way.
+    incoming = _accepted(spark, run.path("marked", BALANCE, "buckets"), BALANCE)
     before = t.balance_buckets.filter(F.col("rec_id2").isin(money)).select("obj_id0", "current_bal").unionByName(
         incoming.filter(F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal"))
-    after = loaded.table.filter(F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal")
+    after = spark.read.parquet(out["buckets"]).filter(
+        F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal")
     b = before.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("before_total"))
     a = after.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("after_total"))
     j = b.join(a, "obj_id0", "full")
@@ -177,18 +190,26 @@ def fold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                     F.col("before_total").eqNullSafe(F.col("after_total")).alias("match"))
 
 
+def _migration(spark: SparkSession, root: str) -> tuple[jobs.Run, dict[str, str]]:
+    run = _fresh(spark, "migration")
+    return run, jobs.migration_run(run, Tables(spark, root))
+
+
 def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per resource: totals before the run, of accepted incoming rows, and after."""
     t = Tables(spark, root)
-    bal, acc = frames.migrate_buckets(t)
-    incoming = load.accepted(bal.marked).select("rec_id2", "current_bal").unionByName(
-        load.accepted(acc.marked).select("rec_id2", "current_bal"))
+    run, out = _migration(spark, root)
+    incoming = _accepted(spark, run.path("balance/marked", BALANCE, "buckets"), BALANCE).select(
+        "rec_id2", "current_bal").unionByName(
+        _accepted(spark, run.path("accumulator/marked", ACCUMULATOR, "buckets"), ACCUMULATOR).select(
+            "rec_id2", "current_bal"))
+    after = spark.read.parquet(out["buckets"])
 
     def totals(df, suffix):
         return df.groupBy("rec_id2").agg(F.count(F.lit(1)).alias(f"rows_{suffix}"),
                                          F.sum("current_bal").cast(SUM_DEC).alias(f"{suffix}_total"))
 
-    parts = [totals(t.balance_buckets, "before"), totals(incoming, "incoming"), totals(acc.table, "after")]
+    parts = [totals(t.balance_buckets, "before"), totals(incoming, "incoming"), totals(after, "after")]
     keys = parts[0].select("rec_id2").unionByName(parts[1].select("rec_id2")).unionByName(
         parts[2].select("rec_id2")).distinct()
     j = keys
@@ -202,16 +223,10 @@ def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         *[F.coalesce(F.col(f"{s}_total"), z).alias(f"{s}_total") for s in ("before", "incoming", "after")])
 
 
-def _migrated(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, root)
-    _, hb = frames.migrate_headers(t)
-    _, bb = frames.migrate_buckets(t)
-    return hb.table, bb.table
-
-
 def group_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per group after the whole migration: headers, buckets, resources, main total, unassigned."""
-    headers, buckets = _migrated(spark, root)
+    _, out = _migration(spark, root)
+    headers, buckets = spark.read.parquet(out["headers"]), spark.read.parquet(out["buckets"])
     h = headers.filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(
         F.count(F.lit(1)).alias("headers"),
         F.max((F.col("credit_profile") == DEFAULT_RULES.unassigned_profile)).alias("_u"))
@@ -228,8 +243,8 @@ def group_balance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_groups_by_buckets(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """The groups with the most buckets after the whole migration."""
-    _, bb = frames.migrate_buckets(Tables(spark, root))
-    counts = bb.table.filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(F.count(F.lit(1)).alias("buckets"))
+    _, out = _migration(spark, root)
+    counts = spark.read.parquet(out["buckets"]).filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(F.count(F.lit(1)).alias("buckets"))
     w = Window.orderBy(F.col("buckets").desc(), F.col("obj_id0").asc())
     # A global top-k: Spark keeps only the first k rows of each partition before the final sort.
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
@@ -238,10 +253,9 @@ def top_groups_by_buckets(spark: SparkSession, root: str, top: int = 100) -> Dat
 
 def credit_profile_usage(spark: SparkSession, root: str) -> DataFrame:
     """Headers per credit profile after the accumulator load, and unused profiles."""
-    t = Tables(spark, root)
-    profiles = frames.extended_profiles(t)
-    loaded = frames.load_accumulator_headers(t.balance_headers, frames.accumulator_headers(t), t, profiles=profiles)
-    usage = loaded.table.groupBy("credit_profile").agg(F.count(F.lit(1)).alias("headers"))
+    out = jobs.accumulator_run(_fresh(spark, "profile-usage"), Tables(spark, root))
+    profiles = spark.read.parquet(out["profiles"])
+    usage = spark.read.parquet(out["headers"]).groupBy("credit_profile").agg(F.count(F.lit(1)).alias("headers"))
     ids = profiles.select(F.col("rec_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
     j = usage.join(ids, usage.credit_profile == ids._id, "full")
     return j.select(F.coalesce(F.col("credit_profile"), F.col("_id")).alias("credit_profile"),

@@ -65,3 +65,48 @@ def negate_positive(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """Counter resources hold non-positive balances: flip positive ones."""
     cond = (F.col("rec_id2") > rules.counter_resource_floor) & (F.col("current_bal") > 0)
     return update_where(buckets, cond, {"current_bal": -F.col("current_bal")})
+
+
+def tag_subtype(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Subtype 1 for legacy-currency buckets, else 0; a NULL resource leaves it as given."""
+    return buckets.withColumn("subtype", F.when(F.col("rec_id2") == rules.legacy_currency, F.lit(1))
+                              .when(F.col("rec_id2").isNotNull(), F.lit(0)).otherwise(F.col("subtype")).cast("long"))
+
+
+def offset_bucket_ids(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Legacy-currency bucket numbers start at 1000."""
+    return update_where(buckets, F.col("rec_id2") == rules.legacy_currency,
+                        {"rec_id": F.col("rec_id") + rules.legacy_bucket_offset})
+
+
+def recode_resource(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Legacy-currency buckets move to the main currency (after tagging and offsetting)."""
+    return update_where(buckets, F.col("rec_id2") == rules.legacy_currency,
+                        {"rec_id2": F.lit(rules.main_currency).cast("long")})
+
+
+def rename_lone_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """A legacy-currency header becomes main currency in groups holding no main-currency header."""
+    lone = groups_with_only(headers, rules).withColumn("_lone", F.lit(True))
+    joined = headers.join(lone, "obj_id0", "left")
+    return update_where(joined, (F.col("rec_id") == rules.legacy_currency) & F.col("_lone"),
+                        {"rec_id": F.lit(rules.main_currency).cast("long")}).select(*HEADER_COLUMNS)
+
+
+def delete_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Remove legacy-currency headers; NULL resources stay."""
+    return headers.filter(~F.col("rec_id").eqNullSafe(rules.legacy_currency))
+
+
+def semi_join_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``IN (subquery)``: rows whose key is in the key set (NULL keys never are)."""
+    return df.join(keys.select(*on).distinct(), on, "left_semi")
+
+
+def unique_key_lookup(df: DataFrame, lookup: DataFrame, key: list[str], value: str, out: str) -> DataFrame:
+    """A scalar subquery on ``key``: the lookup's ``value`` for the row's key,
+    NULL without a match, and an error where the key matches several rows."""
+    agg = lookup.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(value).alias("_v"))
+    j = df.join(agg, key, "left")
+    return j.withColumn(out, F.when(F.col("_n") > 1, F.raise_error(F.lit("lookup key matches several rows")))
+                        .otherwise(F.col("_v"))).drop("_n", "_v")

@@ -138,7 +138,16 @@ def mark_load(parsed: DataFrame, existing: DataFrame, key: list[str], order: lis
     return marked.unionByName(rest, allowMissingColumns=True)
 
 
+def tolerant_load(parsed: DataFrame, max_errors: int, unique_key: list[str], existing: DataFrame,
+                  order: list[str], scope: list[str] = ("feed", "shard", "kind")) -> DataFrame:
+    """Mark each load-file line loaded, failed or skipped: parse failures and
+    key repeats fail, blanks are skipped, and a file over ``max_errors``
+    failed lines loads nothing."""
+    return apply_budget(mark_load(parsed, existing, unique_key, order), max_errors, list(scope))
+
+
 __all__ = [
+    "tolerant_load",
     "BUCKET_KEY", "HEADER_KEY", "BUCKET_ORDER", "HEADER_ORDER", "BUCKET_COLUMNS", "HEADER_COLUMNS",
     "incoming_balance_buckets", "incoming_accumulator_buckets", "mark_repeats", "apply_budget",
     "aborted_scopes", "with_budget",

@@ -90,10 +90,19 @@ def balance_amount(df: DataFrame, rules: Rules = DEFAULT_RULES, scales: list[int
 
 
 def balance_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFrame,
-                        codes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Unnumbered balance buckets: one row per (record, group, catalogued resource)."""
+                        codes: DataFrame, rules: Rules = DEFAULT_RULES, rounding: bool = True) -> DataFrame:
+    """Unnumbered balance buckets: one row per (record, group, mapped resource).
+    ``codes`` are usually the catalogued mappings; with ``rounding`` off the
+    signed amount is kept unrounded (the variant that extracts by staged
+    resource without rounding or catalog check passes plain mappings)."""
     mapped = map_legacy_codes(timed, codes, "acctbalancetype")
     resolved = resolve_account_group(mapped, access_keys, groups)
+    if not rounding:
+        types = rules.scaled_balance_types
+        a0 = scale_amount(F.col("amount0"), F.col("acctbalancetype"), types, rules.scale_factor)
+        a1 = scale_amount(F.col("amount1"), F.col("acctbalancetype"), types, rules.scale_factor)
+        out = resolved.withColumn("current_bal", signed_amount(F.col("interflagset"), a0, a1).cast(DEC))
+        return out.withColumnRenamed("brm_id", "rec_id2")
     return balance_amount(resolved, rules, rounding_scales(codes)).withColumnRenamed("brm_id", "rec_id2")
 
 

@@ -90,3 +90,43 @@ def scan_landing_text(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("long").alias("line_no"),
         F.coalesce(F.col("line"), F.lit("")).alias("line"),
     )
+
+
+def shard_feed_paths(spark: SparkSession, root: str, name: str, shards) -> list[str]:
+    """Per shard, ``<root><N>/valid/<name>`` if present, else ``<root><N>/<name>``;
+    a shard with neither is an error. Never both files of a shard."""
+    from ledgermig import storage
+    paths = []
+    for n in shards:
+        base = f"{root}{n}"
+        for candidate in (f"{base}/valid/{n}-{name}", f"{base}/{n}-{name}"):
+            if storage.exists(spark, candidate):
+                paths.append(candidate)
+                break
+        else:
+            raise FileNotFoundError(f"{n}-{name} is not present under {base}")
+    return paths
+
+
+def scan_without_header(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of the files with each file's first line dropped, whatever it
+    holds, as ``(path, line)``; the CSV reader also drops blank lines."""
+    df = (spark.read.option("header", "true").option("sep", "\u0001").option("quote", "")
+          .option("escape", "").schema("line string").csv(paths))
+    return df.select(F.col("_metadata.file_path").alias("path"), F.coalesce(F.col("line"), F.lit("")).alias("line"))
+
+
+def scan_shard_feed(spark: SparkSession, root: str, name: str, shards) -> DataFrame:
+    """One feed of the given shards, corrected files preferred, header lines
+    dropped, with ``shard`` from the folder: ``(path, shard, line)``."""
+    lines = scan_without_header(spark, shard_feed_paths(spark, root, name, shards))
+    shard = F.regexp_extract(F.col("path"), r"/([0-9]+)(/valid)?/[^/]+$", 1).cast("int")
+    return lines.select("path", shard.alias("shard"), "line")
+
+
+def replace_staging(df: DataFrame, path: str) -> str:
+    """Write a staging table partitioned by shard, replacing only the shards
+    present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard").parquet(path))
+    return path
