@@ -55,15 +55,22 @@ def is_bad_long(text: Column) -> Column:
 
 def strict_decimal(text: Column, precision: int = 28, scale: int = 8) -> Column:
     """An optional '-', ASCII digits and optionally '.' and digits, whose value
-    is exact in decimal(precision, scale); anything else is NULL."""
+    is exact in decimal(precision, scale); anything else is NULL.
+
+    The cast to decimal(precision, scale) rounds away extra fraction digits,
+    so the value is exact when a wider cast (10 more fraction digits, same
+    integer range) agrees with it. Text with still more fraction digits takes
+    the digit-counting path."""
+    wide_scale = scale + 10
+    dot = F.instr(text, ".")
+    frac_len = F.when(dot > 0, F.length(text) - dot).otherwise(F.lit(0))
+    narrow = text.try_cast(f"decimal({precision},{scale})")
+    wide = text.try_cast(f"decimal({precision + 10},{wide_scale})")
     int_digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL, 1), "^0+", "")
     frac_digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL, 3), "0+$", "")
-    exact = (
-        text.rlike(_DECIMAL)
-        & (F.length(int_digits) <= precision - scale)
-        & (F.length(frac_digits) <= scale)
-    )
-    return F.when(exact, text.try_cast(f"decimal({precision},{scale})"))
+    slow_exact = (F.length(int_digits) <= precision - scale) & (F.length(frac_digits) <= scale)
+    exact = F.when(frac_len <= wide_scale, narrow.isNotNull() & (wide == narrow)).otherwise(slow_exact)
+    return F.when(text.rlike(_DECIMAL) & exact, narrow)
 
 
 def is_bad_decimal(text: Column, precision: int = 28, scale: int = 8) -> Column:

@@ -18,8 +18,11 @@ def epoch_seconds(text: Column) -> Column:
     """Seconds from 1970-01-01T00:00:00 to the written date and time, with no
     zone shift whatever the session time zone. NULL for NULL text and for text
     that is not a real calendar date and time in the accepted layout."""
-    date = F.regexp_extract(text, _DATE_TIME, 1)
-    clock = F.regexp_extract(text, _DATE_TIME, 2)
+    # Once the layout is checked, the date is the first ten characters and the
+    # clock the eight before an optional trailing 'Z'.
+    n = F.length(text) - F.when(text.endswith("Z"), F.lit(1)).otherwise(F.lit(0))
+    date = text.substr(F.lit(1), F.lit(10))
+    clock = text.substr(n - F.lit(7), F.lit(8))
     canonical = F.concat(date, F.lit(" "), clock, F.lit("Z"))
     parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(text.rlike(_DATE_TIME), F.unix_seconds(parsed))
