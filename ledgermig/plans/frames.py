@@ -28,7 +28,7 @@ def feed_lines_of(tables: Tables, feed: str, batch: str | None = None) -> DataFr
     chosen = chosen_files(tables).filter(F.col("feed") == feed)
     if batch is not None:
         chosen = chosen.filter(F.col("batch") == batch)
-    return spread(data_lines(chosen_lines(tables.feed_lines, chosen)))
+    return spread(data_lines(chosen_lines(tables.feed_lines, chosen)), tables.feed_lines)
 
 
 def parsed_feed(tables: Tables, feed: str, rules: Rules = DEFAULT_RULES, batch: str | None = None) -> DataFrame:

@@ -58,12 +58,15 @@ def chosen_lines(feed_lines: DataFrame, chosen: DataFrame | None = None) -> Data
     return feed_lines.join(chosen.select("path", "batch", "shard", "feed"), "path")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's task slots when the scan yields fewer
-    partitions than slots (a few large files). Parsing is CPU-bound, so a
-    round-robin shuffle pays off there; a scan of many files is left as is."""
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input ``scan`` (a
+    plain file scan, whose splits are known without running anything) yields
+    fewer partitions than slots, as with a few large files. Parsing is
+    CPU-bound, so a round-robin shuffle pays off there; a scan of many files
+    is left as is."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    probe = df if scan is None else scan
+    if probe.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
