@@ -196,10 +196,15 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
     else:
         run.write(f"{tag}-profiles", lambda: state.profiles, out["profiles"])
 
+    aborted: dict[str, list[tuple]] = {}
+
     def marked(path: str) -> DataFrame:
-        """Marked rows of a load step with the per-file reject budget applied."""
+        """Marked rows of a load step with the per-file reject budget applied;
+        the aborted scopes of a written marked table are found once."""
         m = spark.read.parquet(path)
-        return load.with_budget(m, load.aborted_scopes(m, budget, scope), scope)
+        if path not in aborted:
+            aborted[path] = load.aborted_scopes(m, budget, scope)
+        return load.with_budget(m, aborted[path], scope)
 
     if with_headers:
         def marked_headers():
