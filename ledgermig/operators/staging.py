@@ -33,7 +33,7 @@ def _any(conds: list[Column]) -> Column:
 def decode_flags(line: Column, feed: str, rules: Rules = DEFAULT_RULES) -> Column:
     if feed == BALANCE:
         return txt.decode_trailing_flag(line, rules.flag_one, rules.flag_zero)
-    return txt.decode_inner_flags(line, rules.flag_one, rules.flag_zero)
+    return txt.decode_inner_flags(line, rules.flag_one, rules.flag_zero, rules.inner_extra_tokens)
 
 
 def parse_staging(lines: DataFrame, feed: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

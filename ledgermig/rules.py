@@ -23,6 +23,10 @@ class Rules:
     flag_one: str = "010000000000000"
     flag_zero: str = "000000000000000"
 
+    # Further interior tokens rewritten in accumulator lines, e.g. (("null", "0"),)
+    # to read an interior null as 0; none by default.
+    inner_extra_tokens: tuple[tuple[str, str], ...] = ()
+
     # Field counts of a staging row (the feed fields plus the resource slot).
     balance_fields: int = 10
     accumulator_fields: int = 9

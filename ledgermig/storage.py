@@ -24,15 +24,16 @@ def is_complete(spark: SparkSession, table_dir: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a hidden name, then rename."""
+    """Write a small text file once, atomically: to a hidden name, then rename.
+    Markers and pointers are never replaced, so an existing file is kept."""
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     fs.rename(tmp, p)
 
 

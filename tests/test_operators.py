@@ -73,3 +73,15 @@ def test_strict_number_and_time_rules(spark):
     assert got["1.10000000000"][1] == "1.10000000" and got["-0.00000001"][1] == "-0.00000001"
     assert got["2020-01-01T00:00:00Z"][2] == got["2020-01-01 00:00:00"][2] == got["2020-01-0100:00:00"][2] == 1577836800
     assert got["2021-02-30T00:00:00Z"][2] is None and got["2020-01-01"][2] is None
+
+
+def test_interior_null_token_variant(spark):
+    from ledgermig.operators.staging import parse_staging
+    from ledgermig.rules import Rules
+    # A made-up accumulator line whose preamount is the text 'null'.
+    df = spark.createDataFrame([("p", 2, "0001", 1, "accumulator", "501|100|2020-01-01T00:00:00Z||5|null|000000000000000|1")],
+                               "path string, line_no long, batch string, shard int, feed string, line string")
+    default = parse_staging(df, "accumulator").collect()[0]
+    assert default.reason == "bad_number"
+    variant = parse_staging(df, "accumulator", Rules(inner_extra_tokens=(("null", "0"),))).collect()[0]
+    assert variant.reason is None and variant.preamount == 0 and variant.interflagset == 0
