@@ -85,3 +85,34 @@ def test_interior_null_token_variant(spark):
     assert default.reason == "bad_number"
     variant = parse_staging(df, "accumulator", Rules(inner_extra_tokens=(("null", "0"),))).collect()[0]
     assert variant.reason is None and variant.preamount == 0 and variant.interflagset == 0
+
+
+def test_number_within_splits_groups_that_tie_on_the_first_column(spark):
+    rnd = random.Random(3)
+    # One hot group whose first ordering column is constant, with null and
+    # fully repeated rows; the split must still number it like one window.
+    rows = [(1, 5, rnd.choice([None] + list(range(30))), rnd.randint(0, 3)) for _ in range(500)]
+    rows += [(1, 5, 7, 1)] * 60 + [(1, None, None, 0)] * 5 + [(2, 1, 1, 1)] * 3
+    df = spark.createDataFrame(rows, "k long, a long, b long, c long")
+    want = df.withColumn("n", F.row_number().over(
+        Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_last() for c in ("a", "b")])))
+    got = sequence.number_within(df, ["k"], ["a", "b"], "n", max_group_rows=50)
+    assert got.count() == len(rows)
+    assert Counter(map(tuple, got.select("k", "a", "b", "n").collect())) == \
+        Counter(map(tuple, want.select("k", "a", "b", "n").collect()))
+    assert sorted(r.n for r in got.filter("k = 1").collect()) == list(range(1, 566))
+
+
+def test_hot_group_of_copies_is_cut_into_bounded_ranges(spark):
+    # A hot group made of a few rows repeated many times: only copy numbers
+    # can tell its rows apart, and its ranges must still stay near the limit.
+    rows = [(1, 5, b) for b in range(4) for _ in range(3000)] + [(2, 1, 1)] * 10
+    df = spark.createDataFrame(rows, "k long, a long, b long")
+    hot_keys, max_ranges = sequence.hot_groups(df, ["k"], 100)
+    assert [r.k for r in hot_keys.collect()] == [1] and max_ranges == 120
+    ranged = sequence.ranged_rows(df, hot_keys, max_ranges, ["k"], ["a", "b"], 100)
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert sum(sizes) == 12000 and len(sizes) > 100 and max(sizes) <= 250
+    got = sequence.number_within(df, ["k"], ["a", "b"], "n", max_group_rows=100)
+    by_b = {b: sorted(r.n for r in got.filter(f"k = 1 and b = {b}").collect()) for b in range(4)}
+    assert all(by_b[b] == list(range(3000 * b + 1, 3000 * b + 3001)) for b in range(4))
