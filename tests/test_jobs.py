@@ -160,3 +160,13 @@ def test_headers_equal_bucket_pairs(spark, sf001):
     b = frames.transform_balances(t).select("shard", "obj_id0", F.col("rec_id2").alias("rec_id")).distinct()
     h = frames.balance_headers(t).select("shard", "obj_id0", "rec_id")
     assert rows_of_spark(b) == rows_of_spark(h)
+
+
+@pytest.mark.parametrize("tables_dir_name", ["sf0.001", "odd"])
+def test_transform_numbers_equal_with_every_group_split(spark, tables_dir_name):
+    from ledgermig.rules import Rules
+    from tests.conftest import data_dir
+    t = Tables(spark, os.path.join(data_dir(), tables_dir_name))
+    split = Rules(max_group_rows=2)
+    for build in (frames.transform_balances, frames.transform_accumulators):
+        assert rows_of_spark(build(t, split)) == rows_of_spark(build(t))
