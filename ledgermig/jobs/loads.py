@@ -98,10 +98,7 @@ def _audit_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, shard and kind: rows offered to the target load, loaded, failed, skipped."""
-    a = _audit_rows(spark, root)
-    return a.groupBy("feed", "shard", "kind").agg(
-        F.sum("records").alias("records"), F.sum("loaded").alias("loaded"),
-        F.sum("failed").alias("failed"), F.sum("skipped").alias("skipped"), F.max("error").alias("error"))
+    return load.rollup_audit(_audit_rows(spark, root), ["feed", "shard", "kind"])
 
 
 def load_timing_report(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,15 @@ def load_audit(marked: DataFrame, group: list[str]) -> DataFrame:
         .select(*group, "records", "loaded", "failed", "skipped", "error")
 
 
+def rollup_audit(audit: DataFrame, group: list[str]) -> DataFrame:
+    """A coarser audit from a finer one: counts add up and the error is the
+    largest, as ``load_audit`` over the same rows would give."""
+    return audit.groupBy(*group).agg(
+        *[F.sum(c).alias(c) for c in ("records", "loaded", "failed", "skipped")],
+        F.max("error").alias("error"),
+    ).select(*group, "records", "loaded", "failed", "skipped", "error")
+
+
 def parse_load_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of load-file lines (``line`` plus context columns). Blank
     lines are skipped; a bad number or a wrong field count fails the line."""

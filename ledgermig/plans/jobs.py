@@ -260,7 +260,9 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
               out["quarantine"], ["shard"])
     run.write(f"{tag}-audit", lambda: load.load_audit(marked_all(), ["file", "feed", "shard", "kind"]).drop("feed"),
               out["audit"])
-    run.write(f"{tag}-shard-audit", lambda: load.load_audit(marked_all(), ["feed", "shard", "kind"]).drop("feed"),
+    # One row per load file, so the per-shard audit is a rollup of it rather
+    # than another pass over every marked row.
+    run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(spark.read.parquet(out["audit"]), ["shard", "kind"]),
               out["shard_audit"])
     return out
 
