@@ -107,6 +107,7 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         "parsed": run.path(prefix + "parsed", feed),
         "staging": run.path(prefix + "staging", feed),
         "rejects": run.path(prefix + "rejects", f"feed={feed}"),
+        "rows": run.path(prefix + "transformed", feed, "rows"),
         "buckets": run.path(prefix + "transformed", feed, "buckets"),
         "headers": run.path(prefix + "transformed", feed, "headers"),
         "load_buckets": run.path(prefix + "loadfiles", feed, BUCKET_FILE),
@@ -121,13 +122,20 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
     run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
 
-    def buckets():
+    def rows():
         timed = staging.timed_rows(parsed())
         if feed == BALANCE:
-            rows = frames.balance_rows(tables, rules, timed=timed)
-            return transform.number_balance_buckets(rows, rules).select(*transform.BUCKET_OUT)
-        rows = frames.accumulator_rows(tables, rules, timed=timed)
-        return transform.number_accumulator_buckets(rows, rules).select(*transform.BUCKET_OUT)
+            return frames.balance_rows(tables, rules, timed=timed)
+        return frames.accumulator_rows(tables, rules, timed=timed)
+
+    # Numbering first sizes the groups, then numbers them: two passes, which
+    # read the written rows instead of running the code-resolution join twice.
+    run.write(f"{tag}-rows", rows, out["rows"])
+
+    def buckets():
+        number = (transform.number_balance_buckets if feed == BALANCE
+                  else transform.number_accumulator_buckets)
+        return number(spark.read.parquet(out["rows"]), rules).select(*transform.BUCKET_OUT)
 
     run.write(f"{tag}-buckets", buckets, out["buckets"], ["shard"])
     run.write(f"{tag}-headers",
