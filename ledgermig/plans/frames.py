@@ -1,8 +1,11 @@
-"""The migration's data flow as lazy DataFrames, without writes.
+"""The migration's data flow as DataFrames, without job-step writes.
 
 ``transform_*`` turn the landing feed into target rows; ``load_*`` add them
 to a target table snapshot and apply that load's rules. The jobs in
-``ledgermig.plans.jobs`` run the same steps with their writes.
+``ledgermig.plans.jobs`` run the same steps with their writes. Numbering
+sizes its groups before it numbers them, so ``transform_*`` checkpoint the
+unnumbered rows to the session's checkpoint folder first: the
+code-resolution join then runs once.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermig.operators import corrections, credit, load, staging, transform
 from ledgermig.rules import DEFAULT_RULES, Rules
+from ledgermig.session import checkpoint_dir
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines, select_feed_files, spread
 from ledgermig.sources.tables import Tables
@@ -63,16 +67,22 @@ def accumulator_rows(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str |
                                              accumulator_codes(tables, rules))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def transform_balances(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str | None = None,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Numbered balance buckets: shard, obj_id0, rec_id, rec_id2, current_bal, valid_from, valid_to."""
-    numbered = transform.number_balance_buckets(balance_rows(tables, rules, batch), rules)
+    numbered = transform.number_balance_buckets(_materialized(balance_rows(tables, rules, batch)), rules)
     return numbered.select(*transform.BUCKET_OUT, *keep)
 
 
 def transform_accumulators(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str | None = None,
                            keep: tuple[str, ...] = ()) -> DataFrame:
-    numbered = transform.number_accumulator_buckets(accumulator_rows(tables, rules, batch), rules)
+    numbered = transform.number_accumulator_buckets(_materialized(accumulator_rows(tables, rules, batch)), rules)
     return numbered.select(*transform.BUCKET_OUT, *keep)
 
 

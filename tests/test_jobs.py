@@ -144,10 +144,12 @@ def test_rules_are_idempotent_and_fold_leaves_no_legacy_currency(spark, sf001):
 
 
 def test_transform_plan_has_no_python_or_nested_loop(spark, sf001):
-    df = frames.transform_balances(Tables(spark, sf001))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan
+    t = Tables(spark, sf001)
+    for df in (frames.balance_rows(t), frames.transform_balances(t),
+               frames.accumulator_rows(t), frames.transform_accumulators(t)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan
 
 
 def test_bucket_numbers_are_dense(spark, sf001):
