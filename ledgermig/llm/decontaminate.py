@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, row_key, stored, text_or_empty, without
+from ledgermig.llm.steps import documents, row_key, sent_if_small, stored, text_or_empty, without
 
 WINDOW = 5
 # Words of a window that must not be slots.
 MIN_WORDS = 3
 # Share of a question's windows that makes a leak.
 LEAKED = 0.5
-# Question windows up to which they are sent to every task (some 100 bytes each).
-BROADCAST_WINDOWS = 200_000
 NAME, NUMBER, UNIT, POINT = "\x01", "\x02", "\x03", "\x04"
 UNITS = ("km|m|cm|mm|miles?|mi|feet|ft|inch(?:es)?|kg|g|mg|tons?|lbs?|pounds?|oz|l|ml|lit(?:re|er)s?|gallons?|"
          "hours?|hrs?|h|minutes?|mins?|seconds?|secs?|s|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?")
@@ -58,11 +56,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     item_windows = (items.select("item_key", "words", F.posexplode(windows(F.col("words"))).alias("item_at", "window"))
                     .select("item_key", "item_at", "window", F.size(slots).alias("slots"),
                             F.least(F.size("words"), F.lit(WINDOW)).alias("of")))
-    item_windows = stored(item_windows.where(F.col("of") - F.col("slots") >= F.least(F.col("of"), F.lit(MIN_WORDS))))
-    few = item_windows.count() <= BROADCAST_WINDOWS
+    item_windows = sent_if_small(item_windows.where(F.col("of") - F.col("slots") >= F.least(F.col("of"), F.lit(MIN_WORDS))))
     doc_windows = (rows.select("key", template(F.col("text")).alias("words"))
                    .select("key", F.posexplode(windows(F.col("words"))).alias("at", "window")))
-    met = doc_windows.join(F.broadcast(item_windows) if few else item_windows, "window")
+    met = doc_windows.join(item_windows, "window")
     runs = stored(met.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
                   .agg(F.collect_set("item_at").alias("places"), (F.max("slots") > 0).alias("slotted")))
     sizes = item_windows.groupBy("item_key").agg(F.count("*").alias("all"))
@@ -74,7 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     likely = stored(leaked(runs.withColumn("changed", F.lit(False))).select("key", "item_key"))
     runs = stored(runs.join(likely, ["key", "item_key"]))
-    valued = rows.join(runs.where("slotted").select("key").distinct(), "key").select("key", template(F.col("text"), True).alias("doc_words"))
+    valued = rows.join(sent_if_small(runs.where("slotted").select("key").distinct()), "key").select("key", template(F.col("text"), True).alias("doc_words"))
     valued = valued.groupBy("key").agg(F.first("doc_words").alias("doc_words"))
     pairs = F.array_distinct(F.flatten(F.transform("places", lambda at: F.filter(
         F.zip_with(F.slice("item_words", at + 1, F.lit(WINDOW)), F.slice("doc_words", at + F.col("shift") + 1, F.lit(WINDOW)),
@@ -86,14 +83,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                       & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["b"]))) == F.size("pairs")))
                .select("key", "item_key", "places", F.exists("pairs", lambda p: p["a"] != p["b"]).alias("changed")))
     plain = runs.where("not slotted").select("key", "item_key", "places", F.lit(False).alias("changed"))
-    names = rows.select("key", "id").join(likely.select("key").distinct(), "key").distinct()
-    return (leaked(checked.unionByName(plain)).join(items.select("item_key", "item"), "item_key").join(names, "key")
-            .select("id", "item", "share", "reworded", "key"))
+    return (leaked(checked.unionByName(plain))
+            .select(F.col("key.id").alias("id"), F.col("item_key.id").alias("item"), "share", "reworded", "key"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    leaks = find_leaks(docs, benchmark, id_col, text_col).select("key").distinct()
+    leaks = sent_if_small(find_leaks(docs, benchmark, id_col, text_col).select("key").distinct())
     rows = docs.select(F.struct(*without(docs)).alias("doc"), F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     return rows.withColumn("key", row_key("id", "text")).join(leaks, "key", "left_anti").select("doc.*")
 

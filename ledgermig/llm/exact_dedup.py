@@ -67,8 +67,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     alone = tested.where(~F.col("maybe")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")
     shared = tested.where("maybe")
-    groups = shared.groupBy("sha").agg(
-        F.min(F.struct(-F.col("chars"), F.col("id"), F.col("row"))).alias("first"), F.count("*").alias("group_size"))
+    # Stored, so that both sides of the join are plain shuffles and a large group can be split.
+    groups = stored(shared.groupBy("sha").agg(
+        F.min(F.struct(-F.col("chars"), F.col("id"), F.col("row"))).alias("first"), F.count("*").alias("group_size")))
     resolved = shared.join(groups, "sha").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "sha")
     return alone.unionByName(resolved).select(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, row_key, stored, text_or_empty, without
+from ledgermig.llm.steps import documents, row_key, sent_if_small, stored, text_or_empty, without
 
 # The kinds in the order in which finds of the same start are listed. Each pattern
 # starts only where a run of its first characters starts (or the last find ended),
@@ -92,7 +92,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float = DISCLOSUR
              .agg(F.sum("docs").alias("both"), F.count("*").alias("passages")).where(F.col("passages") >= passages))
     pairs = stored(pairs.join(near.groupBy("entity").agg(F.sum("docs").alias("entity_docs")), "entity"))
     holders = stored(docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
-                     .join(pairs.select("term").distinct(), "term", "left_semi"))
+                     .join(sent_if_small(pairs.select("term").distinct()), "term", "left_semi"))
     counted = pairs.join(holders.groupBy("term").agg(F.count("*").alias("term_docs")), "term")
     tells = F.log(F.col("both") * total / (F.col("entity_docs") * F.col("term_docs")))
     knows = F.log(F.lit(float(total)) / F.col("entity_docs"))
@@ -119,8 +119,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         F.array_sort(_words(F.concat_ws(" ", before, after))).alias("words"))
 
     found = stored(rows.withColumn("spans", spans).select("id", "key", "spans", F.transform("spans", around).alias("around")))
-    terms = (disclosing_terms(rows.select("key", "text"), found.where(F.size("spans") > 0), share, passages)
-             .groupBy("key").agg(F.collect_set("term").alias("terms")))
+    terms = disclosing_terms(rows.select("key", "text"), found.where(F.size("spans") > 0), share, passages)
+    terms = sent_if_small(terms.groupBy("key").agg(F.collect_set("term").alias("terms")))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort("terms"), "|"), F.lit(r")(?!\p{L})"))
     marked = rows.join(terms, "key").select(
         "key", _spans(F.col("text"), pattern, TERM, len(KINDS)).alias("more"))
@@ -145,7 +145,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              share: float = DISCLOSURE, passages: int = MIN_PASSAGES) -> DataFrame:
     """``docs`` with personal data and disclosing terms in the text generalised to their kind. Null texts become empty."""
     spans = find_personal_data(docs, id_col, text_col, share, passages).where(F.size("spans") > 0)
-    spans = spans.groupBy("key").agg(F.first("spans").alias("spans"))
+    spans = sent_if_small(spans.groupBy("key").agg(F.first("spans").alias("spans")))
     rows = docs.select(F.struct(*without(docs, text_col)).alias("doc"), text_or_empty(text_col).alias("text"), F.col(id_col).alias("id"))
     joined = rows.withColumn("key", row_key("id", "text")).join(spans, "key", "left")
     clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermig.llm.components import components
-from ledgermig.llm.steps import documents, stored, text_or_empty, without
+from ledgermig.llm.steps import documents, sent_if_small, stored, without
 
 SEGMENTS, WIDTH = 8, 8
 MAX_DISTANCE = 3
@@ -168,7 +168,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     heads = firsts.groupBy("root").agg(F.min("rank").alias("head"))
     heads = roots.join(heads, "root").select("fp", F.col("head.row").alias("head"))
     copies = light.join(heads, "fp").where(F.col("rank.row") != F.col("head")).select(F.col("rank.row").alias("row"))
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    return rows.join(sent_if_small(copies), "row", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark, tables_dir: str) -> DataFrame:

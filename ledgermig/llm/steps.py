@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgermig.session import checkpoint_dir
 
+# Rows of a few short columns up to which a table is sent to every task, some 20 MB.
+BROADCAST_ROWS = 200_000
+
 
 def stored(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and written to the session's shared
@@ -32,6 +35,13 @@ def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """A 128-bit hash of a document's id and text, by which a row can be found
-    again without numbering or storing the rows. Only true repeats share it."""
-    return F.struct(F.xxhash64(id_col, text_col).alias("a"), F.xxhash64(text_col, F.lit(1), id_col).alias("b"))
+    """A document's id and a hash of its text, by which a row can be found again
+    without numbering or storing the rows. Only true repeats share it."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
+def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, stored and counted, marked to be sent to every task if it has at
+    most ``rows`` rows. A larger one is joined by a shuffle."""
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= rows else df
