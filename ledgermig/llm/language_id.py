@@ -23,7 +23,7 @@ PROFILE_SIZE = 300
 DOCS_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 EDGE = 1  # code of a word's edge, no letter
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 
 
 @cache

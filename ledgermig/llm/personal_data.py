@@ -85,18 +85,24 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float = DISCLOSUR
     ``found`` has ``key`` and ``around``: the entities of a document, each with the
     words near it. Copies of one passage count as one piece of evidence.
     """
-    total = docs.count()
-    near = found.select("key", F.inline("around")).groupBy("entity", "words").agg(F.count_distinct("key").alias("docs"))
-    near = stored(near)
+    total = F.lit(float(docs.count()))
+
+    def discloses(term_docs: str) -> Column:
+        tells = F.log(F.col("both") * total / (F.col("entity_docs") * F.col(term_docs)))
+        knows = F.log(total / F.col("entity_docs"))
+        return (knows > 0) & (tells >= share * knows)
+
+    near = stored(found.select("key", F.inline("around")).groupBy("entity", "words").agg(F.count_distinct("key").alias("docs")))
     pairs = (near.select("entity", "docs", F.explode("words").alias("term")).groupBy("entity", "term")
              .agg(F.sum("docs").alias("both"), F.count("*").alias("passages")).where(F.col("passages") >= passages))
-    pairs = stored(pairs.join(near.groupBy("entity").agg(F.sum("docs").alias("entity_docs")), "entity"))
-    holders = stored(docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
-                     .join(sent_if_small(pairs.select("term").distinct()), "term", "left_semi"))
-    counted = pairs.join(holders.groupBy("term").agg(F.count("*").alias("term_docs")), "term")
-    tells = F.log(F.col("both") * total / (F.col("entity_docs") * F.col("term_docs")))
-    knows = F.log(F.lit(float(total)) / F.col("entity_docs"))
-    return holders.join(counted.where((knows > 0) & (tells >= share * knows)).select("term").distinct(), "term", "left_semi")
+    # A word is in as many documents at least as hold it near an entity. Common words drop out by that alone.
+    beside = F.array_distinct(F.flatten(F.transform("around", lambda a: a["words"])))
+    least = found.select(F.explode(beside).alias("term")).groupBy("term").agg(F.count("*").alias("least_docs"))
+    pairs = stored(pairs.join(near.groupBy("entity").agg(F.sum("docs").alias("entity_docs")), "entity")
+                   .join(least, "term").where(discloses("least_docs")))
+    words = docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
+    counted = words.groupBy("term").agg(F.count("*").alias("term_docs")).join(pairs, "term")
+    return words.join(sent_if_small(counted.where(discloses("term_docs")).select("term").distinct()), "term", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

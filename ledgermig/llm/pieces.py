@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, text_or_empty, without
+from ledgermig.llm.steps import documents, without
 from ledgermig.llm.words import WordEncoder, in_groups
 
 SPACE = "▁"
@@ -37,7 +37,7 @@ LAST_RESORT = -1e8
 UNKNOWN_PENALTY = 10.0
 NEVER = np.int64(1 << 40)
 # Positions of words that are searched at once.
-CELLS = 1 << 18
+CELLS = 1 << 16
 
 
 def substring_hashes(chars: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -221,12 +221,16 @@ def pieces_of(model: bytes) -> Pieces:
 
 
 def encode(text: Column, model: bytes) -> Column:
-    """Piece ids of each text; null counts as empty and has none."""
-    @F.pandas_udf("array<int>")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = pieces_of(model).encoder
+    """Struct of ``ids``, the pieces of each text, and ``restored``, whether they
+    decode to it; null counts as empty and has none."""
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = pieces_of(model)
         for texts in batches:
-            yield pd.Series([np.frombuffer(ids, "<i4") for group in in_groups(texts) for ids in encoder(group)], dtype=object)
+            for group in in_groups(texts):
+                ids = [np.frombuffer(encoded, "<i4") for encoded in pieces.encoder(group)]
+                restored = [pieces.decode(found) == text for found, text in zip(ids, group)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
 
     return of(text)
 
@@ -245,9 +249,9 @@ def decode(ids: Column, model: bytes) -> Column:
 def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
     """``docs`` with ``ids``, ``n_pieces`` and ``restored`` (whether decoding gives
     the text back) in place of the text. ``model`` is the content of a model file."""
-    coded = docs.select(*without(docs, "ids", "n_pieces", "restored"), encode(F.col(text_col), model).alias("ids"))
-    restored = decode(F.col("ids"), model) == text_or_empty(text_col)
-    return coded.select(*without(coded, text_col, "ids"), "ids", F.size("ids").alias("n_pieces"), restored.alias("restored"))
+    kept = without(docs, text_col, "ids", "n_pieces", "restored")
+    coded = docs.select(F.struct(*kept).alias("doc"), encode(F.col(text_col), model).alias("coded"))
+    return coded.select("doc.*", "coded.ids", F.size("coded.ids").alias("n_pieces"), "coded.restored")
 
 
 def piece_model() -> bytes:

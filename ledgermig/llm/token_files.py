@@ -42,9 +42,11 @@ FRAME_BYTES = 1 << 18
 # Text that goes into one file, about.
 TEXT_BYTES_PER_FILE = 32 << 20
 END_ID = 2
-# White space of Unicode. The pre-tokeniser never joins a word with white space after it.
+# White space of Unicode. The pre-tokeniser never joins a word with white space after
+# it, nor letters with these marks.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LETTER, MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]", ".,;:!?%&#|"
+WORDS = re.compile(f"[{SPACE}]*{LETTER}+(?![^{SPACE}{MARKS}])|[{SPACE}]*[{MARKS}]+(?={LETTER})|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 @lru_cache(maxsize=2)

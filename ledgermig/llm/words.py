@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-CHARS_AT_ONCE = 1 << 21
-# Distinct words a task remembers, some 150 MB.
-KNOWN_WORDS = 600_000
+CHARS_AT_ONCE = 1 << 20
+# Distinct words a task remembers, some 40 MB. The first ones stay: frequent words are among them.
+KNOWN_WORDS = 250_000
 
 
 def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in groups of some two million characters; a longer text is a group."""
+    """The texts in order, null as empty, in groups of some million characters; a longer text is a group."""
     group, held = [], 0
     for text in texts:
         group.append(text or "")
@@ -32,11 +32,11 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
-        words = set().union(*split)
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        listed = list(new)
-        self.known.update(zip(listed, self.encode(listed)))
-        known = self.known
+        new = list(set().union(*split) - self.known.keys())
+        encoded = dict(zip(new, self.encode(new)))
+        if len(self.known) + len(new) <= KNOWN_WORDS:
+            self.known.update(encoded)
+            known = self.known
+        else:
+            known = self.known | encoded
         return [b"".join([known[w] for w in text]) for text in split]
