@@ -116,9 +116,10 @@ def test_terms_that_disclose_an_entity_are_marked(spark):
 
 def test_leaks_with_changed_parameters(spark, odd, empty):
     item = "A train leaves the old station with 120 people and after 3 stops only 45 people remain inside it"
-    benchmark = spark.createDataFrame([(1, item), (2, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "He has 5 red pens and 5 blue pens and then he buys 5 green pens")], "item_id long, text string")
     changed = item.replace("120", "200").replace("3", "7").replace("45", "60")
-    crossed = "A train leaves the old station with 120 people and after 3 stops nobody at all was seen inside the dark tunnel again"
+    # One value of the question would have to stand for three values of this text.
+    crossed = "He has 5 red pens and 7 blue pens and then he buys 9 green pens"
     docs = table(spark, [PROSE, f"{PROSE}. {item}. {PROSE}", f"{PROSE} {changed}", crossed, None])
     found = {r["id"]: r["reworded"] for r in decontaminate.find_leaks(docs, benchmark).collect()}
     assert found == {1: False, 2: True}
