@@ -17,7 +17,7 @@ _MAX_SCALE = 12
 
 def scale_amount(amount: Column, legacy_type: Column, types: Iterable[int], factor: Decimal) -> Column:
     """Multiply by ``factor`` (exactly) where the legacy type is listed."""
-    scaled = (amount.cast(WORK_DEC) * F.lit(factor)).cast(WORK_DEC)
+    scaled = (amount.cast("decimal(28,8)") * F.lit(factor)).cast(WORK_DEC)
     return F.when(legacy_type.isin(list(types)), scaled).otherwise(amount.cast(WORK_DEC))
 
 
@@ -33,7 +33,7 @@ def round_by_column(value: Column, scale: Column, scales: Iterable[int] | None =
     every scale a decimal can carry. A negative scale rounds to tens,
     hundreds, ...; a NULL scale gives NULL."""
     v = value.cast(WORK_DEC)
-    out = F.when(scale > _MAX_SCALE, v).when(scale < _MIN_SCALE, F.lit(0).cast(WORK_DEC))
+    out = F.when(v.isNull() | (scale > _MAX_SCALE), v).when(scale < _MIN_SCALE, F.lit(0).cast(WORK_DEC))
     ladder = range(_MIN_SCALE, _MAX_SCALE + 1) if scales is None else sorted(
         {int(k) for k in scales if k is not None and _MIN_SCALE <= int(k) <= _MAX_SCALE})
     for k in ladder:

@@ -9,6 +9,7 @@ from ledgermig.operators import credit
 from ledgermig.plans import frames, jobs
 from ledgermig.session import new_run_dir
 from ledgermig.sources.tables import Tables
+from ledgermig.storage import read_table
 
 
 def package_credit_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +40,7 @@ def extended_profile_rows(spark: SparkSession, root: str) -> DataFrame:
     run = jobs.Run(spark, new_run_dir(spark, "extend-profiles"))
     out = run.path("profiles")
     run.write("profiles", lambda: frames.extended_profiles(Tables(spark, root)), out)
-    return spark.read.parquet(out)
+    return read_table(spark, out)
 
 
 def matching_credit_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgermig.rules import DEFAULT_RULES
 from ledgermig.plans.jobs import Run
 from ledgermig.schemas import ACCUMULATOR_STAGING, BALANCE_STAGING, SUM_DEC
 from ledgermig.session import new_run_dir
-from ledgermig.storage import exists
+from ledgermig.storage import exists, read_table
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines
 from ledgermig.sources.tables import Tables
 
@@ -57,7 +57,7 @@ def _staged_written(spark: SparkSession, root: str, feed: str) -> DataFrame:
     run.write(f"staging-{feed}", lambda: staging.staging_table(frames.parsed_feed(Tables(spark, root), feed), feed),
               out, ["shard"])
     schema = BALANCE_STAGING if feed == BALANCE else ACCUMULATOR_STAGING
-    return spark.read.parquet(out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return read_table(spark, out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def stage_balance_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +83,7 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     run.write("rejects", lambda: rejects, out, ["feed", "shard"])
     if not exists(spark, out):
         return rejects.limit(0)
-    return spark.read.parquet(out).select(
+    return read_table(spark, out).select(
         "path", "line_no", "feed", F.col("shard").cast("int").alias("shard"), "reason", "line")
 
 

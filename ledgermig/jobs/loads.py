@@ -18,6 +18,7 @@ from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS, SUM_DEC
 from ledgermig.session import new_run_dir
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines
 from ledgermig.sources.tables import Tables
+from ledgermig.storage import read_table
 
 BALANCE_INPUTS = ["feed_lines", "access_keys", "balance_groups", "code_map", "resource_catalog",
                   "balance_headers", "balance_buckets", "credit_profiles"]
@@ -29,7 +30,7 @@ def _fresh(spark: SparkSession, name: str) -> jobs.Run:
 
 
 def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return read_table(spark, path).select(*columns)
 
 
 def load_balance_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +93,7 @@ def _audit_rows(spark: SparkSession, root: str) -> DataFrame:
     for feed, runner in ((BALANCE, jobs.balance_run), (ACCUMULATOR, jobs.accumulator_run)):
         run = _fresh(spark, f"{feed}-audit")
         runner(run, t)
-        parts.append(spark.read.parquet(run.path("audit")))
+        parts.append(read_table(spark, run.path("audit")))
     return parts[0].unionByName(parts[1])
 
 
@@ -108,7 +109,7 @@ def load_timing_report(spark: SparkSession, root: str) -> DataFrame:
     for feed, runner in ((BALANCE, jobs.balance_run), (ACCUMULATOR, jobs.accumulator_run)):
         run = _fresh(spark, f"{feed}-timing")
         runner(run, t)
-        audit = spark.read.parquet(run.path("audit"))
+        audit = read_table(spark, run.path("audit"))
         secs = {k: run.timings.get(f"load-{feed}-marked-{k}s", 0.0) for k in ("header", "bucket")}
         rows.append(audit.withColumn("elapsed_seconds", F.when(F.col("kind") == "header", F.lit(secs["header"]))
                                      .otherwise(F.lit(secs["bucket"]))))
@@ -163,7 +164,7 @@ def _accepted(spark: SparkSession, marked_dir: str, feed: str) -> DataFrame:
     rules = DEFAULT_RULES
     budget = rules.balance_reject_budget if feed == BALANCE else rules.accumulator_reject_budget
     scope = ["feed", "shard", "kind"]
-    m = spark.read.parquet(marked_dir)
+    m = read_table(spark, marked_dir)
     m = load.with_budget(m, load.aborted_scopes(m, budget, scope), scope)
     return m.filter(F.col("status") == load.LOADED)
 
@@ -178,7 +179,7 @@ def fold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     incoming = _accepted(spark, run.path("marked", BALANCE, "buckets"), BALANCE)
     before = t.balance_buckets.filter(F.col("rec_id2").isin(money)).select("obj_id0", "current_bal").unionByName(
         incoming.filter(F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal"))
-    after = spark.read.parquet(out["buckets"]).filter(
+    after = read_table(spark, out["buckets"]).filter(
         F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal")
     b = before.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("before_total"))
     a = after.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("after_total"))
@@ -200,7 +201,7 @@ def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "rec_id2", "current_bal").unionByName(
         _accepted(spark, run.path("accumulator/marked", ACCUMULATOR, "buckets"), ACCUMULATOR).select(
             "rec_id2", "current_bal"))
-    after = spark.read.parquet(out["buckets"])
+    after = read_table(spark, out["buckets"])
 
     def totals(df, suffix):
         return df.groupBy("rec_id2").agg(F.count(F.lit(1)).alias(f"rows_{suffix}"),
@@ -223,7 +224,7 @@ def migration_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def group_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per group after the whole migration: headers, buckets, resources, main total, unassigned."""
     _, out = _migration(spark, root)
-    headers, buckets = spark.read.parquet(out["headers"]), spark.read.parquet(out["buckets"])
+    headers, buckets = read_table(spark, out["headers"]), read_table(spark, out["buckets"])
     h = headers.filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(
         F.count(F.lit(1)).alias("headers"),
         F.max((F.col("credit_profile") == DEFAULT_RULES.unassigned_profile)).alias("_u"))
@@ -241,7 +242,7 @@ def group_balance_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_groups_by_buckets(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
     """The groups with the most buckets after the whole migration."""
     _, out = _migration(spark, root)
-    counts = spark.read.parquet(out["buckets"]).filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(F.count(F.lit(1)).alias("buckets"))
+    counts = read_table(spark, out["buckets"]).filter(F.col("obj_id0").isNotNull()).groupBy("obj_id0").agg(F.count(F.lit(1)).alias("buckets"))
     w = Window.orderBy(F.col("buckets").desc(), F.col("obj_id0").asc())
     # A global top-k: Spark keeps only the first k rows of each partition before the final sort.
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top).select(
@@ -251,8 +252,8 @@ def top_groups_by_buckets(spark: SparkSession, root: str, top: int = 100) -> Dat
 def credit_profile_usage(spark: SparkSession, root: str) -> DataFrame:
     """Headers per credit profile after the accumulator load, and unused profiles."""
     out = jobs.accumulator_run(_fresh(spark, "profile-usage"), Tables(spark, root))
-    profiles = spark.read.parquet(out["profiles"])
-    usage = spark.read.parquet(out["headers"]).groupBy("credit_profile").agg(F.count(F.lit(1)).alias("headers"))
+    profiles = read_table(spark, out["profiles"])
+    usage = read_table(spark, out["headers"]).groupBy("credit_profile").agg(F.count(F.lit(1)).alias("headers"))
     ids = profiles.select(F.col("rec_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
     j = usage.join(ids, usage.credit_profile == ids._id, "full")
     return j.select(F.coalesce(F.col("credit_profile"), F.col("_id")).alias("credit_profile"),

@@ -15,6 +15,7 @@ from ledgermig.rules import DEFAULT_RULES
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 from ledgermig.session import new_run_dir
 from ledgermig.sources.tables import Tables
+from ledgermig.storage import read_table
 
 
 def _transformed(spark: SparkSession, root: str, feed: str, kind: str) -> DataFrame:
@@ -23,7 +24,7 @@ def _transformed(spark: SparkSession, root: str, feed: str, kind: str) -> DataFr
     run = jobs.Run(spark, new_run_dir(spark, f"transform-{feed}"))
     out = jobs.run_transform(run, Tables(spark, root), feed)
     cols = transform.BUCKET_OUT if kind == "buckets" else ["shard", "obj_id0", "rec_id", "credit_profile"]
-    df = spark.read.parquet(out[kind])
+    df = read_table(spark, out[kind])
     return df.select(*[F.col(c).cast("int") if c == "shard" else F.col(c) for c in cols])
 
 

@@ -48,11 +48,11 @@ def number_within(df: DataFrame, keys: list[str], order: list[str], out: str = "
     window = Window.partitionBy(*keys).orderBy(*_order(order))
     hot_keys, max_ranges = hot_groups(df, keys, max_group_rows)
     if hot_keys is None:
-        return df.withColumn(out, F.row_number().over(window))
+        return df.withColumn(out, F.row_number().over(window).cast("bigint"))
 
     plain = hot_keys.select(*keys)
     cold = df.join(F.broadcast(plain), _null_safe_on(df, plain, keys), "left_anti")
-    cold = cold.withColumn(out, F.row_number().over(window))
+    cold = cold.withColumn(out, F.row_number().over(window).cast("bigint"))
 
     warm = ranged_rows(df, hot_keys, max_ranges, keys, order, max_group_rows)
     local = warm.withColumn(

@@ -68,10 +68,13 @@ class Run:
     def write(self, step: str, df_fn, out: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> str:
         def action():
-            w = df_fn().write.mode("overwrite")
+            df = df_fn()
+            w = df.write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.format(fmt).save(out)
+            if fmt == "parquet":
+                storage.write_text(self.spark, f"{out}/{storage.SCHEMA_FILE}", df.schema.json())
         self.step(step, action)
         return out
 
@@ -117,7 +120,7 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     run.write(f"{tag}-parsed", lambda: frames.parsed_feed(tables, feed, rules, batch), out["parsed"])
 
     def parsed():
-        return spark.read.parquet(out["parsed"])
+        return storage.read_table(spark, out["parsed"])
 
     run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
     run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
@@ -135,16 +138,16 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     def buckets():
         number = (transform.number_balance_buckets if feed == BALANCE
                   else transform.number_accumulator_buckets)
-        return number(spark.read.parquet(out["rows"]), rules).select(*transform.BUCKET_OUT)
+        return number(storage.read_table(spark, out["rows"]), rules).select(*transform.BUCKET_OUT)
 
     run.write(f"{tag}-buckets", buckets, out["buckets"], ["shard"])
     run.write(f"{tag}-headers",
-              lambda: transform.distinct_headers(spark.read.parquet(out["buckets"]), rules),
+              lambda: transform.distinct_headers(storage.read_table(spark, out["buckets"]), rules),
               out["headers"], ["shard"])
 
     def chunks(src: str, cols: list[str], dst: str):
         def action():
-            df = spark.read.parquet(src)
+            df = storage.read_table(spark, src)
             write_chunks(df.select("shard", format_record(df, cols).alias("line")), dst, rules.chunk_rows)
         return action
 
@@ -169,7 +172,7 @@ def given_state(tables: Tables) -> State:
 
 def read_state(spark: SparkSession, paths: dict[str, str]) -> State:
     def rd(name, table):
-        return spark.read.parquet(paths[name]).select(*[f.name for f in TABLES[table].fields])
+        return storage.read_table(spark, paths[name]).select(*[f.name for f in TABLES[table].fields])
     return State(rd("headers", "balance_headers"), rd("buckets", "balance_buckets"),
                  rd("profiles", "credit_profiles"))
 
@@ -209,7 +212,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
     def marked(path: str) -> DataFrame:
         """Marked rows of a load step with the per-file reject budget applied;
         the aborted scopes of a written marked table are found once."""
-        m = spark.read.parquet(path)
+        m = storage.read_table(spark, path)
         if path not in aborted:
             aborted[path] = load.aborted_scopes(m, budget, scope)
         return load.with_budget(m, aborted[path], scope)
@@ -226,7 +229,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
             table = load.append_rows(state.headers, m, HEADER_COLUMNS)
             if feed == BALANCE:
                 return corrections.fold_legacy_headers(table, rules)
-            profiles = spark.read.parquet(out["profiles"])
+            profiles = storage.read_table(spark, out["profiles"])
             best = frames.best_profiles(tables, F.broadcast(profiles), rules)
             return credit.assign_profiles(table, best, rules)
         run.write(f"{tag}-headers", headers, out["headers"])
@@ -270,7 +273,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
               out["audit"])
     # One row per load file, so the per-shard audit is a rollup of it rather
     # than another pass over every marked row.
-    run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(spark.read.parquet(out["audit"]), ["shard", "kind"]),
+    run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(storage.read_table(spark, out["audit"]), ["shard", "kind"]),
               out["shard_audit"])
     return out
 

@@ -18,11 +18,11 @@ def write_chunks(lines: DataFrame, out_dir: str, max_rows: int = 1_000_000) -> s
 
 def scan_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     """Every chunk line under ``chunk_dir`` with its ``file`` and ``shard``,
-    blank lines included."""
-    df = spark.read.option("recursiveFileLookup", "false").text(chunk_dir)
+    blank lines included. A folder without load files has none."""
+    df = spark.read.schema("value string").text(chunk_dir)
     return df.select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("shard").cast("int").alias("shard"),
+        F.regexp_extract("_metadata.file_path", r"/shard=(\d+)/", 1).cast("int").alias("shard"),
         F.col("value").alias("line"),
     )
 

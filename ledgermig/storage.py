@@ -3,7 +3,13 @@ markers and published pointers work on any file system Spark can write."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Columns of a written table, kept beside its files: a partitioned table without rows has no file to tell them.
+SCHEMA_FILE = "_columns.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,3 +57,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by a job step, also when it has no rows."""
+    columns = read_text(spark, f"{path.rstrip('/')}/{SCHEMA_FILE}")
+    reader = spark.read.schema(StructType.fromJson(json.loads(columns))) if columns else spark.read
+    return reader.parquet(path)
