@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermig.llm.steps import in_light_batches
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       |<(script|style|title|template|noscript|iframe|svg|textarea|select|button)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
@@ -211,6 +213,6 @@ def extract(html: Column) -> Column:
 
 def page_texts(spark, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+    pages = in_light_batches(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"))
     return pages.select("page_id", "url", extract(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, without
+from ledgermig.llm.steps import documents, in_light_batches, without
 
 PROFILE_SIZE = 300
 # Labelled documents a language's profile is learnt from, about this many at most.
@@ -63,7 +63,7 @@ def learn_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Profiles of every language in ``lang_col``, learnt from a sample of about
     ``per_language`` documents each, drawn by a hash of the id. Rows without a
     language or text are left out; no rows give no profiles."""
-    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")
+    known = in_light_batches(labelled).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")
                             ).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
@@ -123,7 +123,7 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """``docs`` without those in no language: texts without a letter. Profiles are learnt from ``docs``' own labels."""
     found = identify(F.col(text_col), learn_profiles(docs, text_col, lang_col, id_col))
-    kept = docs.select(F.struct(*without(docs)).alias("doc"), found["lang"].alias("found"))
+    kept = in_light_batches(docs).select(F.struct(*without(docs)).alias("doc"), found["lang"].alias("found"))
     return kept.where(F.col("found") != UNKNOWN).select("doc.*")
 
 

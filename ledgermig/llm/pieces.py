@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, without
+from ledgermig.llm.steps import documents, in_light_batches, without
 from ledgermig.llm.words import WordEncoder, in_groups
 
 SPACE = "▁"
@@ -250,7 +250,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     """``docs`` with ``ids``, ``n_pieces`` and ``restored`` (whether decoding gives
     the text back) in place of the text. ``model`` is the content of a model file."""
     kept = without(docs, text_col, "ids", "n_pieces", "restored")
-    coded = docs.select(F.struct(*kept).alias("doc"), encode(F.col(text_col), model).alias("coded"))
+    coded = in_light_batches(docs).select(F.struct(*kept).alias("doc"), encode(F.col(text_col), model).alias("coded"))
     return coded.select("doc.*", "coded.ids", F.size("coded.ids").alias("n_pieces"), "coded.restored")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermig.llm.components import components
-from ledgermig.llm.steps import documents, sent_if_small, stored, without
+from ledgermig.llm.steps import documents, in_light_batches, sent_if_small, stored, without
 
 SEGMENTS, WIDTH = 8, 8
 MAX_DISTANCE = 3
@@ -148,7 +148,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     others. Repeated rows are kept. Null ids never name a component unless it
     has no other. An empty table gives no rows.
     """
-    light = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), words).alias("fp")))
+    light = stored(in_light_batches(docs).select(F.col(id_col).alias("id"), simhash(F.col(text_col), words).alias("fp")))
     firsts = light.groupBy("fp").agg(F.min("id").alias("first"))
     placed = stored(group_prints(light, distance).join(firsts, "fp"))
     heads = placed.groupBy("root").agg(F.min("first").alias("component_id"))
@@ -160,7 +160,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      words: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row of every group of near copies, that of the smallest id."""
-    rows = stored(docs.select(F.struct(*without(docs)).alias("doc"), simhash(F.col(text_col), words).alias("fp"),
+    rows = stored(in_light_batches(docs).select(F.struct(*without(docs)).alias("doc"), simhash(F.col(text_col), words).alias("fp"),
                               F.monotonically_increasing_id().alias("row")))
     light = rows.select("fp", F.struct(F.col(f"doc.{id_col}").alias("id"), "row").alias("rank"))
     roots = stored(group_prints(light, distance))

@@ -9,6 +9,8 @@ from ledgermig.session import checkpoint_dir
 
 # Rows of a few short columns up to which a table is sent to every task, some 20 MB.
 BROADCAST_ROWS = 200_000
+# Bytes of rows that Spark hands to a Python worker at once. Documents are long, and several copies of a batch exist.
+BATCH_BYTES = 8 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -18,6 +20,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_light_batches(df: DataFrame) -> DataFrame:
+    """``df``, after telling its session to hand rows to Python in batches of 8 MB
+    at most. This holds for the session's later queries too, and changes no result."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(df.sparkSession.conf.get(name).rstrip("b")) not in range(1, BATCH_BYTES + 1):
+        df.sparkSession.conf.set(name, str(BATCH_BYTES))
+    return df
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(""))
 
@@ -30,7 +41,7 @@ def without(df: DataFrame, *names: str) -> list[Column]:
 
 
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    df = in_light_batches(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"))
     return df.select(*columns) if columns else df
 
 
