@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 CHARS_AT_ONCE = 1 << 20
-# Distinct words a task remembers, some 40 MB. The first ones stay: frequent words are among them.
-KNOWN_WORDS = 250_000
+# Distinct words a Python worker remembers, some 120 MB. The first ones stay: frequent words are among them.
+KNOWN_WORDS = 600_000
 
 
 def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
@@ -33,10 +33,10 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
         new = list(set().union(*split) - self.known.keys())
-        encoded = dict(zip(new, self.encode(new)))
-        if len(self.known) + len(new) <= KNOWN_WORDS:
-            self.known.update(encoded)
-            known = self.known
-        else:
-            known = self.known | encoded
-        return [b"".join([known[w] for w in text]) for text in split]
+        known = self.known
+        known.update(zip(new, self.encode(new)))
+        out = [b"".join([known[w] for w in text]) for text in split]
+        if len(known) > KNOWN_WORDS:
+            for word in new:
+                del known[word]
+        return out
