@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 def number_text(col: Column, data_type: T.DataType) -> Column:
     """Plain decimal text without trailing zeros (``-123.45``, ``0.5``, ``5``)."""
-    s = col.cast("string")
     if isinstance(data_type, T.DecimalType) and data_type.scale > 0:
-        trimmed = F.regexp_replace(F.regexp_replace(s, "0+$", ""), r"\.$", "")
-        return F.when(s.contains("."), trimmed).otherwise(s)
-    return s
+        # A cast to string would write small numbers with an exponent in sessions without ANSI SQL.
+        plain = F.regexp_replace(F.format_number(col, data_type.scale), ",", "")
+        return F.regexp_replace(plain, r"\.?0+$", "")
+    return col.cast("string")
 
 
 def format_record(df, columns: list[str]) -> Column:

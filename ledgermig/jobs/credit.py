@@ -73,7 +73,9 @@ def unmatched_packages(spark: SparkSession, root: str) -> DataFrame:
     lone = pk.join(dl, pk.package_name == dl.name, "left_anti")
 
     def norm(c):
-        return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+        # Letter by letter: one that has no single capital, as ß, stays as it is.
+        letters = F.split(F.regexp_replace(c, r"^\s+|\s+$", ""), "")
+        return F.array_join(F.transform(letters, lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x)), "")
 
     near = dl.select(norm(F.col("name")).alias("_n"))
     j = lone.join(near, norm(lone.package_name) == F.col("_n"), "left")

@@ -8,15 +8,17 @@ table read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermig.operators import load, sequence, staging
+from ledgermig.operators import corrections, load
 from ledgermig.plans import frames, jobs
 from ledgermig.rules import DEFAULT_RULES
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS, SUM_DEC
 from ledgermig.session import new_run_dir
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 from ledgermig.sources.tables import Tables
 from ledgermig.storage import read_table
 
@@ -117,45 +119,6 @@ def load_timing_report(spark: SparkSession, root: str) -> DataFrame:
         "file", "feed", "shard", "kind", "records", "loaded", "failed", "skipped", "elapsed_seconds", "error")
 
 
-def load_abort_partial_commit(spark: SparkSession, root: str, max_errors: int = 50,
-                              commit_rows: int | None = None) -> DataFrame:
-    """The legacy staging loader per chosen landing file: lines are read in
-    order and committed every ``commit_rows`` lines; when rejects exceed
-    ``max_errors`` the load aborts and only the lines of completed commits stay
-    loaded. Per file: records, loaded, failed, skipped, abort line, committed
-    line count."""
-    rules = DEFAULT_RULES
-    commit_rows = rules.legacy_commit_rows if commit_rows is None else commit_rows
-    t = Tables(spark, root)
-    chosen = frames.chosen_files(t)
-    lines = chosen_lines(t.feed_lines, chosen)
-    parsed = []
-    for f in (BALANCE, ACCUMULATOR):
-        p = staging.parse_staging(frames.feed_lines_of(t, f), f, rules)
-        parsed.append(p.select("path", "line_no", "reason"))
-    status = parsed[0].unionByName(parsed[1])
-    bad = status.filter(F.col("reason").isin(list(staging.STAGING_REJECTS)))
-    # The (max_errors + 1)-th reject of a file, numbered without one task per file.
-    nth = sequence.number_within(bad, ["path"], ["line_no"], "_k", rules.max_group_rows)
-    abort = nth.filter(F.col("_k") == max_errors + 1).select("path", F.col("line_no").alias("abort_line"))
-    committed = F.when(F.col("abort_line").isNull(), F.col("_max_line")).otherwise(
-        F.floor((F.col("abort_line") - 1) / commit_rows) * commit_rows)
-    per_file = lines.groupBy("path", "feed", "shard").agg(
-        F.count(F.lit(1)).alias("records"), F.max("line_no").alias("_max_line"))
-    per_file = per_file.join(abort, "path", "left").withColumn("committed_lines", committed.cast("long"))
-    s = status.join(per_file.select("path", "abort_line", "committed_lines"), "path")
-    good = F.col("reason").isNull() | (F.col("reason") == "bad_time")
-    failed = F.col("reason").isin(list(staging.STAGING_REJECTS)) & (
-        F.col("abort_line").isNull() | (F.col("line_no") <= F.col("abort_line")))
-    counts = s.groupBy("path").agg(
-        F.sum((good & (F.col("line_no") <= F.col("committed_lines"))).cast("long")).alias("loaded"),
-        F.sum(failed.cast("long")).alias("failed"))
-    out = per_file.join(counts, "path", "left").fillna(0, ["loaded", "failed"])
-    return out.select("path", "feed", "shard", "records", "loaded", "failed",
-                      (F.col("records") - F.col("loaded") - F.col("failed")).alias("skipped"),
-                      "abort_line", "committed_lines")
-
-
 # ---------------------------------------------------------------- reports
 
 def _accepted(spark: SparkSession, marked_dir: str, feed: str) -> DataFrame:
@@ -170,7 +133,8 @@ def _accepted(spark: SparkSession, marked_dir: str, feed: str) -> DataFrame:
 
 
 def fold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per group: main plus legacy currency before the balance load, main after."""
+    """Per group: main plus legacy currency before the balance load, and main
+    currency after it, once the fold also covers the buckets that were there."""
     t = Tables(spark, root)
     run = _fresh(spark, "fold-reconciliation")
     out = jobs.balance_run(run, t)
@@ -179,7 +143,7 @@ def fold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     incoming = _accepted(spark, run.path("marked", BALANCE, "buckets"), BALANCE)
     before = t.balance_buckets.filter(F.col("rec_id2").isin(money)).select("obj_id0", "current_bal").unionByName(
         incoming.filter(F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal"))
-    after = read_table(spark, out["buckets"]).filter(
+    after = corrections.fold_legacy_buckets(read_table(spark, out["buckets"])).filter(
         F.col("rec_id2") == DEFAULT_RULES.main_currency).select("obj_id0", "current_bal")
     b = before.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("before_total"))
     a = after.groupBy("obj_id0").agg(F.sum("current_bal").cast(SUM_DEC).alias("after_total"))
@@ -259,3 +223,62 @@ def credit_profile_usage(spark: SparkSession, root: str) -> DataFrame:
     return j.select(F.coalesce(F.col("credit_profile"), F.col("_id")).alias("credit_profile"),
                     F.coalesce(F.col("headers"), F.lit(0)).cast("long").alias("headers"),
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
+
+
+def migration_acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the migrated tables that break each rule a live system relies on:
+    one row per rule, ``passed`` if there are none."""
+    t = Tables(spark, root)
+    run, out = _migration(spark, root)
+    buckets, headers = read_table(spark, out["buckets"]), read_table(spark, out["headers"])
+    profile, balance = F.col("credit_profile"), F.col("current_bal")
+    unassigned = profile.isNull() | (profile == DEFAULT_RULES.unassigned_profile)
+
+    def counted(df: DataFrame, **rules) -> DataFrame:
+        counts = df.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
+        return counts.unpivot([], list(rules), "rule", "violations")
+
+    def repeated(df: DataFrame, key: list[str], name: str) -> DataFrame:
+        return df.groupBy(*key).count().agg(
+            F.lit(name).alias("rule"), F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("violations"))
+
+    def absent(df: DataFrame, known: DataFrame, key: list[str], name: str) -> DataFrame:
+        return df.join(known.distinct(), key, "left_anti").agg(F.lit(name).alias("rule"), F.count("*").alias("violations"))
+
+    checks = [
+        counted(buckets, legacy_bucket=F.col("rec_id2") == DEFAULT_RULES.legacy_currency,
+                far_future_expiry=F.col("valid_to") == DEFAULT_RULES.far_future_expiry,
+                positive_counter=(F.col("rec_id2") > DEFAULT_RULES.counter_resource_floor) & (balance > 0),
+                null_balance=balance.isNull()),
+        counted(headers, legacy_header=F.col("rec_id") == DEFAULT_RULES.legacy_currency, unassigned_profile=unassigned),
+        repeated(buckets, load.BUCKET_KEY, "repeated_bucket_key"),
+        repeated(headers, load.HEADER_KEY, "repeated_header_key"),
+        absent(buckets, headers.select("obj_id0", F.col("rec_id").alias("rec_id2")), ["obj_id0", "rec_id2"],
+               "bucket_without_header"),
+        absent(buckets, t.balance_groups.select(F.col("poid_id0").alias("obj_id0")), ["obj_id0"], "unknown_group"),
+        absent(headers.filter(~unassigned),
+               read_table(spark, out["profiles"]).select(F.col("rec_id").alias("credit_profile")),
+               ["credit_profile"], "unknown_profile"),
+    ]
+    every = reduce(DataFrame.unionByName, checks)
+    return every.select("rule", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+def replay_batch_headers(spark: SparkSession, root: str) -> DataFrame:
+    """The header table after the deliveries, loaded batch by batch with the
+    legacy-currency fold after each. Rejected headers go to the quarantine; a
+    rerun on the same inputs resumes at the first batch not completed."""
+    t = Tables(spark, root)
+    run = jobs.stable_run(spark, "header-replay", root, BALANCE_INPUTS)
+    headers = t.balance_headers
+    for batch in jobs.batches_of(t):
+        marked = run.write(f"{batch}-marked", lambda: load.mark_repeats(
+            frames.balance_headers(t, batch=batch), headers, load.HEADER_KEY, load.HEADER_ORDER),
+            run.path(f"batch={batch}", "marked"))
+        marked = read_table(spark, marked)
+        run.write(f"{batch}-quarantine", lambda: marked.filter(F.col("status") == load.FAILED).drop("status"),
+                  run.path(f"batch={batch}", "quarantine", f"feed={BALANCE}"), ["shard"])
+        table = run.write(f"{batch}-headers", lambda: corrections.fold_legacy_headers(
+            load.append_rows(headers, marked, HEADER_COLUMNS)), run.path(f"batch={batch}", "headers"))
+        headers = read_table(spark, table)
+    return headers.select(*HEADER_COLUMNS)

@@ -3,15 +3,15 @@ diagnostics of the key and code resolution."""
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermig.functions import coerce_key
+from ledgermig.functions.numeric import WORK_DEC
 from ledgermig.operators import load, staging, transform
 from ledgermig.plans import frames, jobs
 from ledgermig.rules import DEFAULT_RULES
+from ledgermig.schemas import SUM_DEC
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 from ledgermig.session import new_run_dir
 from ledgermig.sources.tables import Tables
@@ -76,6 +76,23 @@ def signed_balance_amounts(spark: SparkSession, root: str) -> DataFrame:
         "shard", "acctbalanceid", "brm_id", "rounding", "current_bal")
 
 
+def balance_conversion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per legacy type and target resource: the exact legacy money, what arrives
+    after rounding, and what is lost for want of a mapping or rounding digits."""
+    t = Tables(spark, root)
+    codes = transform.balance_code_map(t.small("code_map"))
+    mapped = transform.map_legacy_codes(frames.staged_feed(t, BALANCE), codes, "acctbalancetype", how="left")
+    pairs = transform.balance_amount(mapped, scales=transform.rounding_scales(codes)).select(
+        "acctbalancetype", "brm_id", transform.exact_amount().alias("exact"), F.col("current_bal").alias("target"))
+    lost = F.col("exact").isNotNull() & F.col("target").isNull()
+    return pairs.groupBy("acctbalancetype", "brm_id").agg(
+        F.count("*").alias("records"),
+        F.sum("exact").cast(WORK_DEC).alias("exact_total"),
+        F.sum("target").cast(SUM_DEC).alias("target_total"),
+        F.count_if(lost).alias("lost_records"),
+        F.coalesce(F.sum(F.when(lost, F.col("exact"))), F.lit(0)).cast(WORK_DEC).alias("lost_total"))
+
+
 def shared_group_keys(spark: SparkSession, root: str) -> DataFrame:
     """Groups reached by more than one legacy key of a feed."""
     a = resolve_account_groups(spark, root).select(F.lit(BALANCE).alias("feed"), "obj_id0",

@@ -2,9 +2,8 @@
 
 A bucket's period is [valid_from, end) with end = valid_to, or unbounded when
 valid_to is 0 or NULL. Instead of pairing every two buckets of a group, time
-is cut into fixed slots: each period is listed in the slots it covers (up to
-the last slot any period starts in) and probes only the slot its own start
-falls in. A pair meets exactly once, in the slot of the later start, so the
+is cut into fixed slots: each period is listed in those slots it covers in which
+a period of its group starts, and probes only the slot its own start falls in. A pair meets exactly once, in the slot of the later start, so the
 join emits only periods alive there, and a large group spreads over slots.
 Identical rows are counted, not paired, and multiplied back at the end.
 """
@@ -26,15 +25,10 @@ def overlapping_pairs(buckets: DataFrame, slot_seconds: int = SLOT_SECONDS) -> D
         *keys, "rec_id", "valid_from", "valid_to").agg(F.count(F.lit(1)).alias("m"))
     end = F.when((F.col("valid_to") == 0) | F.col("valid_to").isNull(), F.lit(None)).otherwise(F.col("valid_to"))
     rows = rows.withColumn("_end", end).withColumn("_slot", F.floor(F.col("valid_from") / slot_seconds))
-    # The last slot any period starts in: one scalar.
-    last = rows.agg(F.max("_slot")).first()[0]
-    if last is None:
-        last = 0
-    last_slot = F.lit(last).cast("long")
-    live = rows.withColumn(
-        "_upto", F.least(F.coalesce(F.floor((F.col("_end") - 1) / slot_seconds), last_slot), last_slot))
-    build = live.filter(F.col("_upto") >= F.col("_slot")).withColumn(
-        "slot", F.explode(F.sequence(F.col("_slot"), F.col("_upto")))).select(
+    starts = rows.select(*keys, F.col("_slot").alias("slot")).distinct()
+    covered = (F.col("slot") >= F.col("_slot")) & (
+        F.col("_end").isNull() | (F.col("slot") <= F.floor((F.col("_end") - 1) / slot_seconds)))
+    build = rows.join(starts, keys).filter(covered).select(
         *keys, F.col("rec_id").alias("ra"), F.col("valid_from").alias("fa"), F.col("valid_to").alias("ta"),
         F.col("_end").alias("ea"), F.col("m").alias("ma"), "slot")
     probe = rows.select(*keys, F.col("rec_id").alias("rb"), F.col("valid_from").alias("fb"),
@@ -65,4 +59,8 @@ def overlapping_pairs(buckets: DataFrame, slot_seconds: int = SLOT_SECONDS) -> D
         F.when(swap, F.col("fa")).otherwise(F.col("fb")).alias("from_b"),
         F.when(swap, F.col("ta")).otherwise(F.col("tb")).alias("to_b"),
         "copies")
-    return out.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_i", "copies")
+    # In two steps, as one array holds no more than an int counts.
+    most = 1 << 16
+    parts = out.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / most))))
+    size = F.least(F.lit(most).cast("long"), F.col("copies") - F.col("_part") * most)
+    return parts.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_i", "_part", "copies")

@@ -14,15 +14,21 @@ splits a hot key's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermig.functions import coerce_key, round_by_column, scale_amount, signed_amount
 from ledgermig.operators.sequence import number_within
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import DEC
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 
 ACCOUNT, SERVICE = "account", "service"
+# Columns of a staged record that its buckets are made of, beside shard and validity.
+USED_COLUMNS = {
+    BALANCE: ["acctbalanceid", "accountkey", "acctbalancetype", "amount0", "amount1", "interflagset"],
+    ACCUMULATOR: ["subskey", "cumulateid", "amount"],
+}
 BUCKET_OUT = ["shard", "obj_id0", "rec_id", "rec_id2", "current_bal", "valid_from", "valid_to"]
 
 
@@ -80,13 +86,17 @@ def rounding_scales(codes: DataFrame) -> list[int]:
     return [r[0] for r in codes.select("rounding").distinct().collect() if r[0] is not None]
 
 
-def balance_amount(df: DataFrame, rules: Rules = DEFAULT_RULES, scales: list[int] | None = None) -> DataFrame:
-    """Scale, negate by flag, then round by the mapping's digits."""
+def exact_amount(rules: Rules = DEFAULT_RULES) -> Column:
+    """A staged balance record's amount, scaled and signed by its flag, before rounding."""
     types = rules.scaled_balance_types
     a0 = scale_amount(F.col("amount0"), F.col("acctbalancetype"), types, rules.scale_factor)
     a1 = scale_amount(F.col("amount1"), F.col("acctbalancetype"), types, rules.scale_factor)
-    signed = signed_amount(F.col("interflagset"), a0, a1)
-    return df.withColumn("current_bal", round_by_column(signed, F.col("rounding"), scales).cast(DEC))
+    return signed_amount(F.col("interflagset"), a0, a1)
+
+
+def balance_amount(df: DataFrame, rules: Rules = DEFAULT_RULES, scales: list[int] | None = None) -> DataFrame:
+    """Scale, negate by flag, then round by the mapping's digits."""
+    return df.withColumn("current_bal", round_by_column(exact_amount(rules), F.col("rounding"), scales).cast(DEC))
 
 
 def balance_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFrame,
@@ -98,10 +108,7 @@ def balance_bucket_rows(timed: DataFrame, access_keys: DataFrame, groups: DataFr
     mapped = map_legacy_codes(timed, codes, "acctbalancetype")
     resolved = resolve_account_group(mapped, access_keys, groups)
     if not rounding:
-        types = rules.scaled_balance_types
-        a0 = scale_amount(F.col("amount0"), F.col("acctbalancetype"), types, rules.scale_factor)
-        a1 = scale_amount(F.col("amount1"), F.col("acctbalancetype"), types, rules.scale_factor)
-        out = resolved.withColumn("current_bal", signed_amount(F.col("interflagset"), a0, a1).cast(DEC))
+        out = resolved.withColumn("current_bal", exact_amount(rules).cast(DEC))
         return out.withColumnRenamed("brm_id", "rec_id2")
     return balance_amount(resolved, rules, rounding_scales(codes)).withColumnRenamed("brm_id", "rec_id2")
 

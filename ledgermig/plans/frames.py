@@ -19,8 +19,9 @@ from ledgermig.operators import corrections, credit, load, staging, transform
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.session import checkpoint_dir
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines, select_feed_files, spread
-from ledgermig.sources.tables import Tables
+from ledgermig.sources.landing import (ACCUMULATOR, BALANCE, FEED_FILE_SUFFIX, chosen_lines, data_lines, path_parts,
+                                       select_feed_files, spread)
+from ledgermig.sources.tables import BROADCAST_ROW_LIMIT, Tables
 
 
 def chosen_files(tables: Tables) -> DataFrame:
@@ -28,11 +29,16 @@ def chosen_files(tables: Tables) -> DataFrame:
 
 
 def feed_lines_of(tables: Tables, feed: str, batch: str | None = None) -> DataFrame:
-    """Data lines of the chosen files of one feed (optionally one batch)."""
-    chosen = chosen_files(tables).filter(F.col("feed") == feed)
+    """Data lines of the chosen files of one feed (optionally one batch). The scan
+    reads only paths of that feed; the list of files is sent to every task after
+    a check of its length, so that the lines themselves are not shuffled."""
+    lines = tables.feed_lines.filter(F.col("path").endswith(FEED_FILE_SUFFIX[feed]))
     if batch is not None:
-        chosen = chosen.filter(F.col("batch") == batch)
-    return spread(data_lines(chosen_lines(tables.feed_lines, chosen)), tables.feed_lines)
+        lines = lines.filter(path_parts(F.col("path"))["batch"] == batch)
+    chosen = _materialized(select_feed_files(lines))
+    if chosen.count() <= BROADCAST_ROW_LIMIT:
+        chosen = F.broadcast(chosen)
+    return spread(data_lines(chosen_lines(lines, chosen)), tables.feed_lines)
 
 
 def parsed_feed(tables: Tables, feed: str, rules: Rules = DEFAULT_RULES, batch: str | None = None) -> DataFrame:

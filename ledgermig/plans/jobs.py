@@ -126,7 +126,8 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
 
     def rows():
-        timed = staging.timed_rows(parsed())
+        # The raw text stays behind: joins and numbering move only what buckets are made of.
+        timed = staging.timed_rows(parsed()).select("shard", *transform.USED_COLUMNS[feed], "valid_from", "valid_to")
         if feed == BALANCE:
             return frames.balance_rows(tables, rules, timed=timed)
         return frames.accumulator_rows(tables, rules, timed=timed)

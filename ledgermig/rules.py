@@ -73,8 +73,5 @@ class Rules:
     # over several tasks instead of being numbered by one.
     max_group_rows: int = 2_000_000
 
-    # Legacy loader commit interval, for reproducing its partial commits.
-    legacy_commit_rows: int = 50_000
-
 
 DEFAULT_RULES = Rules()

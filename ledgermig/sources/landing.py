@@ -55,7 +55,7 @@ def select_feed_files(feed_lines: DataFrame) -> DataFrame:
 def chosen_lines(feed_lines: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Lines of the chosen files with their batch, shard and feed."""
     chosen = select_feed_files(feed_lines) if chosen is None else chosen
-    return feed_lines.join(chosen.select("path", "batch", "shard", "feed"), "path")
+    return feed_lines.join(chosen, "path").select(*feed_lines.columns, "batch", "shard", "feed")
 
 
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:

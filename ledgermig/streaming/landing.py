@@ -36,11 +36,12 @@ FEEDS = (BALANCE, ACCUMULATOR)
 
 def landing_stream(spark: SparkSession, source_dir: str, pattern: str = "feed_lines*.parquet",
                    max_files: int | None = None) -> DataFrame:
-    """Landing lines as a stream of the parquet files under ``source_dir``."""
-    reader = spark.readStream.schema(TABLES["feed_lines"]).option("pathGlobFilter", pattern)
+    """Landing lines as a stream of the tables under ``source_dir`` that match
+    ``pattern``, each a parquet file or a folder of part files."""
+    reader = spark.readStream.schema(TABLES["feed_lines"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def annotate(lines: DataFrame) -> DataFrame:
