@@ -35,10 +35,26 @@ def template(text: Column, values: bool = False) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{M}}0-9{NAME}-{POINT}]+"), F.lit(0))
 
 
-def windows(words: Column, size: int = WINDOW) -> Column:
-    """Hash of every window of ``size`` words; a shorter text is one window, an empty one has none."""
-    at = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(at, lambda i: F.xxhash64(F.slice(words, i, size))))
+def window(form: str, at: Column, size: Column) -> Column:
+    """Hash of the words from ``at`` on. Equal words in different forms have different hashes."""
+    return F.xxhash64(F.slice(form, at + 1, size), F.lit(form))
+
+
+def windows(form: str, size: int) -> Column:
+    """Hash of every window of ``size`` words in this form; a shorter text has none."""
+    at = F.sequence(F.lit(0), F.size(form) - size)
+    return F.when(F.size(form) >= size, F.transform(at, lambda i: window(form, i, F.lit(size))))
+
+
+def item_places(items: DataFrame) -> DataFrame:
+    """``items`` with the ``size`` of their windows and the places of windows with enough words beside slots."""
+    size = F.least(F.size("typed"), F.lit(WINDOW))
+
+    def enough(at: Column) -> Column:
+        return F.size(F.filter(F.slice("typed", at + 1, size), lambda w: w >= "\x05")) >= F.least(size, F.lit(MIN_WORDS))
+
+    every = F.when(size > 0, F.sequence(F.lit(0), F.size("typed") - size)).otherwise(F.array().cast("array<int>"))
+    return items.withColumn("size", size).withColumn("every", every).withColumn("typed_at", F.filter("every", enough))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -46,22 +62,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item it holds: ``id``, ``item``,
     ``share`` of the item's windows found, ``reworded`` (slot values differ) and the row's ``key``.
 
-    Null and empty texts hold nothing and leak nowhere. Items shorter than a
-    window are found only as whole documents. Repeated rows are reported once.
+    Null and empty texts hold nothing and leak nowhere. An item shorter than a
+    window is one window of its own length. An item of little but slots is found
+    only with the same values. Repeated rows are reported once.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn("key", row_key("id", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), text_or_empty(item_text_col).alias("text")).distinct()
-    items = stored(items.withColumn("words", template(F.col("text"))).withColumn("item_key", row_key("item", "text")))
-    slots = F.filter(F.slice("words", F.col("item_at") + 1, F.lit(WINDOW)), lambda w: w < "\x05")
-    item_windows = (items.select("item_key", "words", F.posexplode(windows(F.col("words"))).alias("item_at", "window"))
-                    .select("item_key", "item_at", "window", F.size(slots).alias("slots"),
-                            F.least(F.size("words"), F.lit(WINDOW)).alias("of")))
-    item_windows = sent_if_small(item_windows.where(F.col("of") - F.col("slots") >= F.least(F.col("of"), F.lit(MIN_WORDS))))
-    doc_windows = (rows.select("key", template(F.col("text")).alias("words"))
-                   .select("key", F.posexplode(windows(F.col("words"))).alias("at", "window")))
+    forms = {"typed": template(F.col("text")), "exact": template(F.col("text"), True)}
+    items = stored(item_places(items.withColumns(forms)).withColumn("item_key", row_key("item", "text")))
+
+    def hashed(form: str, places: Column) -> Column:
+        def slotted(at: Column) -> Column:
+            return (F.lit(form) != "exact") & F.exists(F.slice(form, at + 1, F.col("size")), lambda w: w < "\x05")
+
+        return F.transform(places, lambda at: F.struct(F.lit(form).alias("form"), at.alias("item_at"), window(
+            form, at, F.col("size")).alias("window"), slotted(at).alias("slotted")))
+
+    exact_at = F.when(F.size("typed_at") == 0, F.col("every")).otherwise(F.array().cast("array<int>"))
+    item_windows = sent_if_small(items.select(
+        "item_key", "size", F.inline(F.concat(hashed("typed", F.col("typed_at")), hashed("exact", exact_at)))))
+    # Documents are cut into the forms and sizes that the items have.
+    cuts = [windows(form, size) for form, size in sorted(item_windows.select("form", "size").distinct().collect())]
+    doc_windows = (rows.select("key", *[words.alias(form) for form, words in forms.items()])
+                   .select("key", F.explode(F.array(*cuts or [F.lit(None).cast("array<bigint>")])).alias("windows"))
+                   .select("key", F.posexplode("windows").alias("at", "window")))
     met = doc_windows.join(item_windows, "window")
     runs = stored(met.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
-                  .agg(F.collect_set("item_at").alias("places"), (F.max("slots") > 0).alias("slotted")))
+                  .agg(F.collect_set("item_at").alias("places"), F.max("slotted").alias("slotted")))
     sizes = item_windows.groupBy("item_key").agg(F.count("*").alias("all"))
 
     def leaked(of: DataFrame) -> DataFrame:

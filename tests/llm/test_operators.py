@@ -128,6 +128,16 @@ def test_leaks_with_changed_parameters(spark, odd, empty):
     assert decontaminate.find_leaks(odd, benchmark).count() == 0 and decontaminate.find_leaks(empty, benchmark).count() == 0
 
 
+def test_short_and_number_items_are_found_inside_documents(spark):
+    items = ["Who wrote Hamlet?", "Compute 12 + 7 * 3 - 4 / 2", "Why do cats purr"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = table(spark, [*[f"{PROSE}. {item} {PROSE}" for item in items], f"{PROSE}. Who wrote Macbeth? {PROSE}",
+                         f"{PROSE}. Compute 13 + 7 * 3 - 4 / 2 {PROSE}"])
+    assert {(r["id"], r["item"], r["reworded"]) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {
+        (0, 0, False), (1, 1, False), (2, 2, False)}
+    assert sorted(r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [3, 4]
+
+
 def test_languages(spark, odd, empty):
     english, german = PROSE, "Die Fähre fuhr am Montag nach elf Wochen im Dock wieder und die Läden freuten sich darüber sehr"
     docs = table(spark, [english, german] * 5, ["en", "de"] * 5)
