@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, units and names turn into typed slots. Windows
 of the templates are hashed and joined, and a question counts as leaked when
-most of its windows turn up in a document. Where slots are involved, each value
-of the question must stand for one value of the document and the other way
-round, as it does when only the parameters were changed.
+most of its windows turn up in a document. Where slots are involved, each changed
+value of the question must stand for one value of the document and the other way
+round, as it does when only the parameters were changed. Windows with other
+changes don't count.
 """
 
 from __future__ import annotations
@@ -100,15 +101,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     runs = stored(runs.join(likely, ["key", "item_key"]))
     valued = rows.join(sent_if_small(runs.where("slotted").select("key").distinct()), "key").select("key", template(F.col("text"), True).alias("doc_words"))
     valued = valued.groupBy("key").agg(F.first("doc_words").alias("doc_words"))
-    pairs = F.array_distinct(F.flatten(F.transform("places", lambda at: F.filter(
-        F.zip_with(F.slice("item_words", at + 1, F.lit(WINDOW)), F.slice("doc_words", at + F.col("shift") + 1, F.lit(WINDOW)),
-                   lambda a, b: F.struct(a.alias("a"), b.alias("b"))), lambda p: p["a"] < "\x05"))))
+
+    def slots(at: Column) -> Column:
+        pairs = F.zip_with(F.slice("item_words", at + 1, F.lit(WINDOW)), F.slice("doc_words", at + F.col("shift") + 1, F.lit(WINDOW)),
+                           lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        return F.filter(pairs, lambda p: p["a"] < "\x05")
+
+    # A value that stayed the same fits in any case: its window was copied as it is.
+    changed = F.filter("pairs", lambda p: p["a"] != p["b"])
+    crossed = F.filter("changed_pairs", lambda p: F.exists("pairs", lambda q: (p["a"] == q["a"]) != (p["b"] == q["b"])))
     checked = (runs.where("slotted").join(valued, "key")
-               .join(items.select("item_key", template(F.col("text"), True).alias("item_words")), "item_key")
-               .select("key", "item_key", "places", pairs.alias("pairs"))
-               .where((F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))) == F.size("pairs"))
-                      & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["b"]))) == F.size("pairs")))
-               .select("key", "item_key", "places", F.exists("pairs", lambda p: p["a"] != p["b"]).alias("changed")))
+               .join(items.select("item_key", F.col("exact").alias("item_words")), "item_key")
+               .withColumn("pairs", F.array_distinct(F.flatten(F.transform("places", slots))))
+               .withColumn("changed_pairs", changed).withColumn("crossed", crossed)
+               .select("key", "item_key", F.filter("places", lambda at: ~F.arrays_overlap(slots(at), "crossed")).alias("places"),
+                       (F.size("changed_pairs") > 0).alias("changed"))
+               .where(F.size("places") > 0))
     plain = runs.where("not slotted").select("key", "item_key", "places", F.lit(False).alias("changed"))
     return (leaked(checked.unionByName(plain))
             .select(F.col("key.id").alias("id"), F.col("item_key.id").alias("item"), "share", "reworded", "key"))

@@ -138,6 +138,13 @@ def test_short_and_number_items_are_found_inside_documents(spark):
     assert sorted(r["doc_id"] for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [3, 4]
 
 
+def test_one_contradicting_value_does_not_hide_a_copied_item(spark):
+    item = f"She paid 5 coins for the bread. {PROSE}. Then she paid 5 coins for the milk and went home"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.find_leaks(table(spark, [item.replace("5 coins for the milk", "7 coins for the milk")]), benchmark).collect()
+    assert [(r["item"], r["reworded"]) for r in found] == [(1, True)] and 0.5 < found[0]["share"] < 1
+
+
 def test_languages(spark, odd, empty):
     english, german = PROSE, "Die Fähre fuhr am Montag nach elf Wochen im Dock wieder und die Läden freuten sich darüber sehr"
     docs = table(spark, [english, german] * 5, ["en", "de"] * 5)
