@@ -25,12 +25,15 @@ UNITS = ("km|m|cm|mm|miles?|mi|feet|ft|inch(?:es)?|kg|g|mg|tons?|lbs?|pounds?|oz
          "hours?|hrs?|h|minutes?|mins?|seconds?|secs?|s|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?")
 
 
-def template(text: Column, values: bool = False) -> Column:
+def template(text: Column, names: bool = True, values: bool = False) -> Column:
     """The words of ``text`` in lower case, with slots for numbers, units and names
-    (capitalised words inside a sentence). ``values`` keeps in each slot what it stands for."""
+    (capitalised words inside a sentence). Without ``names``, names stay words, at the
+    same places. ``values`` keeps in each slot what it stands for."""
     whole, unit = ("$0", "$1") if values else ("", "")
+    text = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
     text = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", POINT)
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}0-9][,;]?[\x20])\p{Lu}\p{Ll}+", NAME + whole)
+    if names:
+        text = F.regexp_replace(text, r"(?<=[\p{Ll}0-9][,;]?[\x20])\p{Lu}\p{Ll}+", NAME + whole)
     text = F.regexp_replace(text, rf"(?i)(?<=[0-9])[\x20]?({UNITS})(?![\p{{L}}0-9])", f" {UNIT}{unit}")
     text = F.regexp_replace(text, rf"[0-9][0-9{POINT}]*", f" {NUMBER}{whole} ")
     return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{M}}0-9{NAME}-{POINT}]+"), F.lit(0))
@@ -48,14 +51,18 @@ def windows(form: str, size: int) -> Column:
 
 
 def item_places(items: DataFrame) -> DataFrame:
-    """``items`` with the ``size`` of their windows and the places of windows with enough words beside slots."""
-    size = F.least(F.size("typed"), F.lit(WINDOW))
+    """``items`` with the ``size`` of their windows and, for each form, the places of windows with enough
+    words beside slots. Only an item that has none keeps all its windows, in exact form."""
+    size, none = F.least(F.size("named"), F.lit(WINDOW)), F.array().cast("array<int>")
 
-    def enough(at: Column) -> Column:
-        return F.size(F.filter(F.slice("typed", at + 1, size), lambda w: w >= "\x05")) >= F.least(size, F.lit(MIN_WORDS))
+    def places(form: str) -> Column:
+        return F.filter("every", lambda at: F.size(F.filter(F.slice(form, at + 1, size), lambda w: w >= "\x05"))
+                        >= F.least(size, F.lit(MIN_WORDS)))
 
-    every = F.when(size > 0, F.sequence(F.lit(0), F.size("typed") - size)).otherwise(F.array().cast("array<int>"))
-    return items.withColumn("size", size).withColumn("every", every).withColumn("typed_at", F.filter("every", enough))
+    every = F.when(size > 0, F.sequence(F.lit(0), F.size("named") - size)).otherwise(none)
+    items = items.withColumn("size", size).withColumn("every", every)
+    items = items.withColumn("typed_at", places("typed")).withColumn("named_at", places("named"))
+    return items.withColumn("exact_at", F.when(F.size("named_at") == 0, F.col("every")).otherwise(none))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,7 +76,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     rows = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).withColumn("key", row_key("id", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), text_or_empty(item_text_col).alias("text")).distinct()
-    forms = {"typed": template(F.col("text")), "exact": template(F.col("text"), True)}
+    # Names may be changed, or be written in small or capital letters only, which hides that they are names.
+    forms = {"typed": template(F.col("text")), "named": template(F.col("text"), names=False),
+             "exact": template(F.col("text"), names=False, values=True)}
     items = stored(item_places(items.withColumns(forms)).withColumn("item_key", row_key("item", "text")))
 
     def hashed(form: str, places: Column) -> Column:
@@ -79,39 +88,45 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         return F.transform(places, lambda at: F.struct(F.lit(form).alias("form"), at.alias("item_at"), window(
             form, at, F.col("size")).alias("window"), slotted(at).alias("slotted")))
 
-    exact_at = F.when(F.size("typed_at") == 0, F.col("every")).otherwise(F.array().cast("array<int>"))
-    item_windows = sent_if_small(items.select(
-        "item_key", "size", F.inline(F.concat(hashed("typed", F.col("typed_at")), hashed("exact", exact_at)))))
+    with_names = F.filter("typed_at", lambda at: F.slice("typed", at + 1, F.col("size")) != F.slice("named", at + 1, F.col("size")))
+    item_windows = sent_if_small(items.select("item_key", "size", F.inline(F.concat(
+        hashed("typed", with_names), hashed("named", F.col("named_at")), hashed("exact", F.col("exact_at"))))))
     # Documents are cut into the forms and sizes that the items have.
-    cuts = [windows(form, size) for form, size in sorted(item_windows.select("form", "size").distinct().collect())]
+    cuts = [F.when(F.col("typed") != F.col("named"), windows(form, size)) if form == "typed" else windows(form, size)
+            for form, size in sorted(item_windows.select("form", "size").distinct().collect())]
     doc_windows = (rows.select("key", *[words.alias(form) for form, words in forms.items()])
                    .select("key", F.explode(F.array(*cuts or [F.lit(None).cast("array<bigint>")])).alias("windows"))
                    .select("key", F.posexplode("windows").alias("at", "window")))
     met = doc_windows.join(item_windows, "window")
     runs = stored(met.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
                   .agg(F.collect_set("item_at").alias("places"), F.max("slotted").alias("slotted")))
-    sizes = item_windows.groupBy("item_key").agg(F.count("*").alias("all"))
+    sizes = items.select("item_key", "typed_at", (F.size("named_at") + F.size("exact_at")).alias("all"))
 
     def leaked(of: DataFrame) -> DataFrame:
-        places = F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
-        return (of.groupBy("key", "item_key").agg(places.alias("found"), F.max("changed").alias("reworded"))
-                .join(sizes, "item_key").withColumn("share", F.col("found") / F.col("all")).where(F.col("share") >= share))
+        found = F.array_distinct(F.flatten(F.collect_list("places"))).alias("found")
+        # Where names were changed, only the windows with enough other words can be found.
+        best = F.greatest(F.size("found") / F.col("all"),
+                          F.try_divide(F.size(F.array_intersect("found", "typed_at")), F.size("typed_at")))
+        return (of.groupBy("key", "item_key").agg(found, F.max("changed").alias("reworded"))
+                .join(sizes, "item_key").withColumn("share", best).where(F.col("share") >= share))
 
     likely = stored(leaked(runs.withColumn("changed", F.lit(False))).select("key", "item_key"))
     runs = stored(runs.join(likely, ["key", "item_key"]))
-    valued = rows.join(sent_if_small(runs.where("slotted").select("key").distinct()), "key").select("key", template(F.col("text"), True).alias("doc_words"))
+    valued = rows.join(sent_if_small(runs.where("slotted").select("key").distinct()), "key").select("key", forms["exact"].alias("doc_words"))
     valued = valued.groupBy("key").agg(F.first("doc_words").alias("doc_words"))
 
     def slots(at: Column) -> Column:
-        pairs = F.zip_with(F.slice("item_words", at + 1, F.lit(WINDOW)), F.slice("doc_words", at + F.col("shift") + 1, F.lit(WINDOW)),
-                           lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        return F.filter(pairs, lambda p: p["a"] < "\x05")
+        def pair(a: Column, b: Column) -> Column:
+            return F.when(a < "\x05", F.struct(*[F.translate(w, NAME + NUMBER + UNIT, "").alias(n) for w, n in ((a, "a"), (b, "b"))]))
+
+        return F.filter(F.zip_with(F.slice("item_words", at + 1, F.lit(WINDOW)),
+                                   F.slice("doc_words", at + F.col("shift") + 1, F.lit(WINDOW)), pair), lambda p: p.isNotNull())
 
     # A value that stayed the same fits in any case: its window was copied as it is.
     changed = F.filter("pairs", lambda p: p["a"] != p["b"])
     crossed = F.filter("changed_pairs", lambda p: F.exists("pairs", lambda q: (p["a"] == q["a"]) != (p["b"] == q["b"])))
     checked = (runs.where("slotted").join(valued, "key")
-               .join(items.select("item_key", F.col("exact").alias("item_words")), "item_key")
+               .join(items.select("item_key", template(F.col("text"), values=True).alias("item_words")), "item_key")
                .withColumn("pairs", F.array_distinct(F.flatten(F.transform("places", slots))))
                .withColumn("changed_pairs", changed).withColumn("crossed", crossed)
                .select("key", "item_key", F.filter("places", lambda at: ~F.arrays_overlap(slots(at), "crossed")).alias("places"),

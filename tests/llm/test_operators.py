@@ -145,6 +145,16 @@ def test_one_contradicting_value_does_not_hide_a_copied_item(spark):
     assert [(r["item"], r["reworded"]) for r in found] == [(1, True)] and 0.5 < found[0]["share"] < 1
 
 
+def test_copies_in_other_letters_and_spacing_are_found(spark):
+    german = "Am Abend ging der Bauer mit seinem Hund über die Brücke zum Markt und kaufte dort Brot, Käse und Wein für das Fest"
+    english = "We saw that Anna and Peter met Maria near Berlin before Oskar took Paula home"
+    benchmark = spark.createDataFrame([(1, german), (2, english)], "item_id long, text string")
+    texts = [german.lower(), german.upper(), german.replace(" ", "  "), german.replace(" ", "\r\n"), english.lower(),
+             german.replace("Hund", "Esel"), PROSE]
+    found = {(r["id"], r["item"]): r["reworded"] for r in decontaminate.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {(0, 1): False, (1, 1): False, (2, 1): False, (3, 1): False, (4, 2): False, (5, 1): True}
+
+
 def test_languages(spark, odd, empty):
     english, german = PROSE, "Die Fähre fuhr am Montag nach elf Wochen im Dock wieder und die Läden freuten sich darüber sehr"
     docs = table(spark, [english, german] * 5, ["en", "de"] * 5)
