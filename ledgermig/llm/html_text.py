@@ -40,9 +40,14 @@ OTHER_NAMES = frozenset(
     "overlay newsletter subscribe signup login search sidebar widget menu nav navbar navigation breadcrumb breadcrumbs "
     "footer comment comments disqus reply replies respond share sharing social related recommended pagination "
     "complementary contentinfo toolbar".split())
+# Words that only say where or what kind of box a part is.
+PLACE_NAMES = frozenset("top bottom left right site page main primary secondary area box bar block list section container "
+                        "wrapper wrap inner outer".split())
 ARTICLE_NAMES = frozenset("article articlebody story post entry content main".split())
 HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
 
+WRAPPER, BESIDE = 1, 2
+
 # Pages made up for training. Blocks that begin with § belong to the article.
 TRAINING_PAGES = (
     """<header><a href=/>The Harbour Post</a><p>News from the coast since 1921</p></header>
@@ -72,6 +77,10 @@ TRAINING_PAGES = (
     <p><a href=/n>Next chapter</a> | <a href=/p>Previous chapter</a></p><p>Page 4</p>""",
     """<article><p>§Short.</p><p>§<a href=/r>Report of the council on the new bridge and its cost</a></p></article>
     <footer><p>Registered office and postal address of the company, with the numbers of its register entries</p></footer>""",
+    """<div class="page has-sidebar no-comments category-social"><div class=sidebar><p>Our shop sells maps and books about
+    these hills and sends them to you within three days of your order</p></div><div><p>§The path climbs through the beech
+    wood for an hour before the trees open and the whole valley lies below.</p><p>§Take water with you, since the spring
+    at the hut runs dry in August and the next one is two hours away.</p></div></div>""",
 )
 
 
@@ -83,33 +92,46 @@ class Block(NamedTuple):
     article: bool  # the markup says that it is
 
 
-def _kind(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element stands beside the article, or opens it."""
+def _names_other(name: str) -> bool:
+    """Whether a whole name says so: 'top-menu' does, 'has-menu' and 'no-comments' don't."""
+    parts = set(re.split(r"[^a-z]+", name)) - {""} - PLACE_NAMES
+    return bool(parts) and parts <= OTHER_NAMES
+
+
+def _kind(tag: str, attributes: str, in_article: bool, after_article: bool) -> tuple[int, bool]:
+    """Whether an element stands beside the article (WRAPPER: unless it holds the article), and whether it opens it."""
     names: set[str] = set()
+    other = False
     if attributes and tag not in ("html", "body"):
         for found in NAMES.findall(attributes):
-            names.update(re.split(r"[^a-z]+", "".join(found).lower()))
+            whole = "".join(found).lower()
+            names.update(re.split(r"[^a-z]+", whole))
+            other = other or any(map(_names_other, whole.split()))
     article = tag in ARTICLE_TAGS or bool(names & ARTICLE_NAMES)
-    beside = tag in OTHER_TAGS or tag not in ARTICLE_TAGS and bool(names & OTHER_NAMES)
+    beside = tag in OTHER_TAGS or tag not in ARTICLE_TAGS and other
     beside |= not in_article and (tag == "header" or bool(names & HEADER_NAMES))
-    return beside or bool(attributes and HIDDEN.search(re.sub(r'"[^"]*hidden[^"]*"', "", attributes))), article
+    hidden = bool(attributes and HIDDEN.search(re.sub(r'"[^"]*hidden[^"]*"', "", attributes)))
+    # Articles in side columns, and in comments or teasers after the article, are not the page's own.
+    if hidden or beside and (after_article or tag in OTHER_TAGS and tag != "form"):
+        return BESIDE, article
+    return WRAPPER if beside else 0, article
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space made single."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     links = 0
-    beside = article = False
+    beside, article, after_article = 0, False, False
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
             within = len(unescape(" ".join(linked)).split())
-            found.append(Block(text, words, min(1.0, within / words), beside, article))
+            found.append(Block(text, words, min(1.0, within / words), bool(beside), article))
         parts.clear()
         linked.clear()
 
@@ -145,11 +167,14 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID and not token[4].endswith("/"):
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
                 _, beside, article = open_tags.pop()
-            now_beside, now_article = _kind(tag, token[4], article)
+            now_beside, now_article = _kind(tag, token[4], article, after_article)
             if tag in INLINE and now_beside and not beside:
                 flush()
             open_tags.append((tag, beside, article))
-            beside, article = beside or now_beside, article or now_article
+            if tag in ARTICLE_TAGS and beside == WRAPPER:
+                beside = 0
+            beside, article = max(beside, now_beside), article or now_article
+            after_article = after_article or tag == "article" and not beside
     flush()
     return found
 

@@ -172,6 +172,17 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+def test_wrappers_do_not_hide_the_article():
+    text = f"<p>{PROSE}</p><p>Ok, {PROSE}</p>"
+    for name in ("has-sidebar", "no-comments", "category-social"):
+        assert html_text.main_text(f'<div class="{name}">{text}</div>') == f"{PROSE} Ok, {PROSE}"
+    comments = f"<div class=comments><article><p>{PROSE} too</p></article></div>"
+    for tag in ("article", "main"):
+        page = f"<div class=sidebar><p>{PROSE} aside</p><{tag}>{text}</{tag}></div>"
+        assert html_text.main_text(page) == f"{PROSE} Ok, {PROSE}"
+    assert html_text.main_text(f"<article>{text}</article>{comments}") == f"{PROSE} Ok, {PROSE}"
+
+
 def test_token_files_round_trip(spark, odd, empty, tmp_path):
     from tokenizers import Tokenizer
 
