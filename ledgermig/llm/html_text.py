@@ -20,18 +20,27 @@ from pyspark.sql import functions as F
 
 from ledgermig.llm.steps import in_light_batches
 
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*"|'[^']*')*+"""
+# HTML elements that end a drawing which has no end tag.
+NOT_DRAWN = ("article|main|section|header|footer|nav|aside|form|div|p|h[1-6]|ul|ol|li|dl|dd|dt|table|tr|td|th|pre|blockquote|"
+             "center|hr|br|img|span|b|i|u|em|strong|small|sub|sup|code|body|html|button|select")
+# Controls without an end tag hold nothing, or they would swallow the article after them.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      |<(script|style|title|template|noscript|iframe|svg|textarea|select|button)\b(?:[^>"']++|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
-      |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
+    rf"""<!--.*?(?:-->|\Z)
+      |<(script|style|title|template|noscript|iframe|textarea)(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)
+      |<svg(?=[\s/>]){ATTRIBUTES}(?<!/)>(?:[^<]++|<foreignObject(?=[\s/>])(?:[^<]++|<(?!/(?:foreignObject|svg)))*+
+                                       |<(?!/svg[\s>]|/?(?:{NOT_DRAWN})[\s/>]))*+(?:</svg\s*>)?
+      |<button(?=[\s/>]){ATTRIBUTES}>(?:[^<]++|<(?!/?(?:button|select|article|main)[\s/>]))*+</button\s*>
+      |<select(?=[\s/>]){ATTRIBUTES}>(?:[^<]++|<(?!/?(?:button|select|article|main)[\s/>]))*+</select\s*>
+      |<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})>
       |<[!?/a-z][^>]*>
       |[^<]+|<""", re.S | re.I | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""display\s*:\s*none|(?<![\w-])hidden(?![\w-])""", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+                   "small span strike strong sub sup time tt u var wbr svg button select".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr svg button select".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
 OTHER_TAGS = frozenset({"nav", "aside", "footer", "form", "dialog", "menu"})
 # Words in class, id and role names that mark parts of a page beside its article.

@@ -183,6 +183,15 @@ def test_wrappers_do_not_hide_the_article():
     assert html_text.main_text(f"<article>{text}</article>{comments}") == f"{PROSE} Ok, {PROSE}"
 
 
+def test_open_and_custom_elements_do_not_swallow_the_article():
+    article = f"<article><p>{PROSE}</p></article>"
+    for before in ('<svg class="icon" />', "<svg><path d=''>", "<button class=menu>", "<select><option>", "<button-group></button-group>",
+                   "<title-bar></title-bar>", "<svg><text>No</text></svg>", "<svg><foreignObject><p>No</p></foreignObject></svg>"):
+        assert html_text.main_text(f"<div>{before}</div>{article}") == PROSE
+        assert html_text.main_text(f"{before}{article}<button>Ok</button><select><option>1</select><svg></svg>") == PROSE
+    assert html_text.main_text("<article><p>Press <button><div>this</div></button>or <svg/>that</p></article>") == "Press or that"
+
+
 def test_token_files_round_trip(spark, odd, empty, tmp_path):
     from tokenizers import Tokenizer
 
