@@ -1,8 +1,7 @@
 """Personal data in texts, and terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. Around
-each find, the operator learns from the whole corpus which words disclose the
-entity: the pointwise mutual information of word and entity, as a share of what
+Patterns find e-mail addresses, IP addresses, card and phone numbers. From the
+documents that hold a find, the operator learns which words disclose the entity: the pointwise mutual information of word and entity, as a share of what
 naming the entity itself would tell. Words above the threshold are marked too,
 wherever they stand.
 """
@@ -83,26 +82,32 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, share: float = DISCLOSUR
     """``key`` of each document and the disclosing ``term`` it holds.
 
     ``found`` has ``key`` and ``around``: the entities of a document, each with the
-    words near it. Copies of one passage count as one piece of evidence.
+    words near it. Copies of one passage count as one piece of evidence, and so do
+    near copies of a document for words further away.
     """
-    total = F.lit(float(docs.count()))
-
-    def discloses(term_docs: str) -> Column:
-        tells = F.log(F.col("both") * total / (F.col("entity_docs") * F.col(term_docs)))
-        knows = F.log(total / F.col("entity_docs"))
-        return (knows > 0) & (tells >= share * knows)
-
-    near = stored(found.select("key", F.inline("around")).groupBy("entity", "words").agg(F.count_distinct("key").alias("docs")))
-    pairs = (near.select("entity", "docs", F.explode("words").alias("term")).groupBy("entity", "term")
-             .agg(F.sum("docs").alias("both"), F.count("*").alias("passages")).where(F.col("passages") >= passages))
-    # A word is in as many documents at least as hold it near an entity. Common words drop out by that alone.
-    beside = F.array_distinct(F.flatten(F.transform("around", lambda a: a["words"])))
-    least = found.select(F.explode(beside).alias("term")).groupBy("term").agg(F.count("*").alias("least_docs"))
-    pairs = stored(pairs.join(near.groupBy("entity").agg(F.sum("docs").alias("entity_docs")), "entity")
-                   .join(least, "term").where(discloses("least_docs")))
+    total = float(docs.count())
+    named = F.array_distinct(F.transform("around", lambda a: a["entity"]))
+    entities = (found.select(F.explode(named).alias("entity")).groupBy("entity").agg(F.count("*").alias("entity_docs"))
+                .where((F.col("entity_docs") >= passages) & (F.col("entity_docs") < total)))
+    near = (found.select("key", F.inline("around")).join(sent_if_small(entities), "entity").groupBy("key", "entity", "entity_docs")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("near")))
+    near = sent_if_small(near, 20_000)  # its rows hold lists of words
+    # A word in more documents than this tells too little, even if it stands in all documents of the entity.
+    most = F.pow("entity_docs", F.lit(share)) * F.pow(F.lit(total), F.lit(1 - share)) * (1 + 1e-9)
+    limit = near.agg(F.max(most)).first()[0] or 0.0
+
     words = docs.select("key", F.explode(_words(F.col("text"))).alias("term"))
-    counted = words.groupBy("term").agg(F.count("*").alias("term_docs")).join(pairs, "term")
-    return words.join(sent_if_small(counted.where(discloses("term_docs")).select("term").distinct()), "term", "left_semi")
+    counts = sent_if_small(words.groupBy("term").agg(F.count("*").alias("term_docs")).where(F.col("term_docs").between(passages, limit)))
+    sketch = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
+    holders = docs.join(near.select("key").distinct(), "key", "left_semi").select("key", _words(F.col("text")).alias("words"))
+    rare = holders.select("key", sketch.alias("sketch"), F.explode("words").alias("term")).join(counts, "term")
+    evidence = F.when(F.array_contains("near", F.col("term")), F.xxhash64("near")).otherwise(F.col("sketch"))
+    pairs = (rare.join(near, "key").where(F.col("term_docs") <= most)
+             .groupBy("entity", "term", "entity_docs", "term_docs", evidence.alias("evidence")).agg(F.count("*").alias("docs"))
+             .groupBy("entity", "term", "entity_docs", "term_docs").agg(F.sum("docs").alias("both"), F.count("*").alias("passages")))
+    tells = F.log(F.col("both") * total / (F.col("entity_docs") * F.col("term_docs")))
+    telling = pairs.where((F.col("passages") >= passages) & (tells >= share * F.log(total / F.col("entity_docs"))))
+    return words.join(sent_if_small(telling.select("term").distinct()), "term", "left_semi")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -114,6 +114,19 @@ def test_terms_that_disclose_an_entity_are_marked(spark):
     assert "zanzibarist" in terms and "common" not in terms
 
 
+def test_terms_far_from_the_entity_are_marked(spark):
+    def filler(i):
+        return " ".join(f"{a}{b}{chr(97 + i)}word" for a in "abcdef" for b in "ghijk")
+
+    plain = [f"Common {filler(i % 20)}" for i in range(60)]
+    # Made-up letters, and near copies of one letter.
+    letters = [f"Common letter of Zanzibarist. {filler(i)} ann@mail.example.com" for i in range(6)]
+    copies = [f"Common quokkafriend. {filler(21)} {filler(22)} {i} bob@mail.example.com" for i in range(6)]
+    rows = personal_data.find_personal_data(table(spark, plain + letters + copies)).collect()
+    terms = {s["value"].lower() for r in rows for s in r["spans"] if s["kind"] == "term"}
+    assert "zanzibarist" in terms and not terms & {"common", "quokkafriend"}
+
+
 def test_leaks_with_changed_parameters(spark, odd, empty):
     item = "A train leaves the old station with 120 people and after 3 stops only 45 people remain inside it"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "He has 5 red pens and 5 blue pens and then he buys 5 green pens")], "item_id long, text string")
