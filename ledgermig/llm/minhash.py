@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermig.llm.components import components
-from ledgermig.llm.steps import documents, in_light_batches, stored
+from ledgermig.llm.steps import documents, in_light_batches, sent_if_small, stored
 from ledgermig.llm.words import in_groups
 
 REGISTERS, BANDS = 256, 32
@@ -174,19 +174,19 @@ def _verified(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Data
             yield pd.DataFrame({"a": nodes[roots[linked]], "b": nodes[linked]})
 
 
-def link_similar(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Links ``a``, ``b`` that connect whatever is linked among the rows of ``sets``:
-    ``node``, ``n``, ``bands`` and ``shingles``. Never more than one link a node and piece.
+def link_similar(bands: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Links ``a``, ``b`` that connect whatever is linked among the sets: ``bands`` has their
+    ``node`` and ``bands``, ``sets`` their ``node``, ``n`` and ``shingles``. Never more than one link a node and piece.
 
     Sets that share a band are gathered into groups first, so that each set is sent
     once, not once a band. A group too large for one task is dealt into pieces,
     and every pair of pieces is compared in a task of its own.
     """
-    banded = sets.select("node", F.explode("bands").alias("band"))
+    banded = bands.select("node", F.explode("bands").alias("band"))
     firsts = banded.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = components(banded.join(stored(firsts), "band").select("a", F.col("node").alias("b")).where("a <> b").distinct())
     groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(sets.select("node", "n", "shingles").join(groups, "node"))
+    members = stored(sets.join(sent_if_small(groups), "node"))
     pieces = F.greatest(F.ceil(F.count("*") / PIECE_SETS), F.ceil(F.sum("n") / PIECE_SHINGLES)).cast("int")
     sizes = stored(members.groupBy("root").agg(pieces.alias("pieces")))
     piece = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
@@ -215,8 +215,8 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumn("row", F.monotonically_increasing_id()))
     classes = stored(described.where("n > 0").groupBy("same").agg(
         F.min("row").alias("node"), F.min("id").alias("first"), F.any_value("bands").alias("bands")))
-    sets = classes.select("node", "bands").join(described.select(F.col("row").alias("node"), "n", "shingles"), "node")
-    roots = components(link_similar(sets, percent))
+    sets = described.select(F.col("row").alias("node"), "n", "shingles")
+    roots = components(link_similar(classes.select("node", "bands"), sets, percent))
     placed = stored(classes.select("same", "node", "first").join(roots, "node", "left")
                     .select("same", "first", F.coalesce("root", "node").alias("root")))
     heads = placed.groupBy("root").agg(F.min("first").alias("component_id"))
