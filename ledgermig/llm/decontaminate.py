@@ -65,6 +65,21 @@ def item_places(items: DataFrame) -> DataFrame:
     return items.withColumn("exact_at", F.when(F.size("named_at") == 0, F.col("every")).otherwise(none))
 
 
+def rarest_places(item_windows: DataFrame, items: DataFrame, share: float) -> DataFrame:
+    """``item_key`` and ``item_at`` of as many places of each item, those of the windows that the fewest
+    items have, that a document holding ``share`` of the item's windows holds one of them."""
+    items_with = item_windows.groupBy("window").agg(F.count("*").alias("items"))
+    order = F.array_sort(F.collect_list(F.struct("items", "item_at")))["item_at"].alias("order")
+    places = (item_windows.join(items_with, "window").groupBy("item_key", "item_at").agg(F.max("items").alias("items"))
+              .groupBy("item_key").agg(order).join(items.select("item_key", "typed_at"), "item_key"))
+
+    def enough(of: Column) -> Column:
+        return F.slice(of, F.lit(1), (F.size(of) - F.ceil(F.size(of) * share) + 1).cast("int"))
+
+    return places.select("item_key", F.explode(F.array_union(
+        enough(F.col("order")), enough(F.array_intersect("order", "typed_at")))).alias("item_at"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", share: float = LEAKED) -> DataFrame:
     """One row per document and benchmark item it holds: ``id``, ``item``,
@@ -89,15 +104,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             form, at, F.col("size")).alias("window"), slotted(at).alias("slotted")))
 
     with_names = F.filter("typed_at", lambda at: F.slice("typed", at + 1, F.col("size")) != F.slice("named", at + 1, F.col("size")))
-    item_windows = sent_if_small(items.select("item_key", "size", F.inline(F.concat(
+    item_windows = stored(items.select("item_key", "size", F.inline(F.concat(
         hashed("typed", with_names), hashed("named", F.col("named_at")), hashed("exact", F.col("exact_at"))))))
     # Documents are cut into the forms and sizes that the items have.
     cuts = [F.when(F.col("typed") != F.col("named"), windows(form, size)) if form == "typed" else windows(form, size)
             for form, size in sorted(item_windows.select("form", "size").distinct().collect())]
-    doc_windows = (rows.select("key", *[words.alias(form) for form, words in forms.items()])
-                   .select("key", F.explode(F.array(*cuts or [F.lit(None).cast("array<bigint>")])).alias("windows"))
-                   .select("key", F.posexplode("windows").alias("at", "window")))
-    met = doc_windows.join(item_windows, "window")
+
+    def cut(texts: DataFrame) -> DataFrame:
+        return (texts.select("key", *[words.alias(form) for form, words in forms.items()])
+                .select("key", F.explode(F.array(*cuts or [F.lit(None).cast("array<bigint>")])).alias("windows"))
+                .select("key", F.posexplode("windows").alias("at", "window")))
+
+    # A sentence that many items have would match each of them in every document with it. So the
+    # windows that few items have decide first which items a document may hold.
+    probes = item_windows.join(rarest_places(item_windows, items, share), ["item_key", "item_at"]).select("window", "item_key")
+    pairs = stored(cut(rows).join(sent_if_small(probes.distinct()), "window").select("key", "item_key").distinct())
+    met = (cut(rows.join(sent_if_small(pairs.select("key").distinct()), "key"))
+           .join(pairs.join(item_windows, "item_key"), ["key", "window"]))
     runs = stored(met.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
                   .agg(F.collect_set("item_at").alias("places"), F.max("slotted").alias("slotted")))
     sizes = items.select("item_key", "typed_at", (F.size("named_at") + F.size("exact_at")).alias("all"))

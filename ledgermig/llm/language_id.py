@@ -121,8 +121,12 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
 
 
 def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those in no language: texts without a letter. Profiles are learnt from ``docs``' own labels."""
-    found = identify(F.col(text_col), learn_profiles(docs, text_col, lang_col, id_col))
+    """``docs`` without those in no language: texts without a letter. Profiles are learnt
+    from ``docs``' own labels. Where no row has one, every text with a letter stays."""
+    profiles = learn_profiles(docs, text_col, lang_col, id_col)
+    if not profiles:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    found = identify(F.col(text_col), profiles)
     kept = in_light_batches(docs).select(F.struct(*without(docs)).alias("doc"), found["lang"].alias("found"))
     return kept.where(F.col("found") != UNKNOWN).select("doc.*")
 

@@ -24,7 +24,8 @@ def in_light_batches(df: DataFrame) -> DataFrame:
     """``df``, after telling its session to hand rows to Python in batches of 8 MB
     at most. This holds for the session's later queries too, and changes no result."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if int(df.sparkSession.conf.get(name).rstrip("b")) not in range(1, BATCH_BYTES + 1):
+    size = df.sparkSession.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(df.sparkSession.conf.get(name))
+    if size not in range(1, BATCH_BYTES + 1):
         df.sparkSession.conf.set(name, str(BATCH_BYTES))
     return df
 

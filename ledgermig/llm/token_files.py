@@ -19,16 +19,17 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import documents, text_or_empty
+from ledgermig.llm.steps import documents, stored, text_or_empty
 from ledgermig.llm.words import WordEncoder, in_groups
 from ledgermig.session import new_run_dir
 
@@ -61,7 +62,7 @@ def byte_bpe(tokenizer_file: str) -> WordEncoder:
     def encode(words: list[str]) -> Iterator[bytes]:
         for at in range(0, len(words), 10_000):
             for found in tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
+                yield array("I", found.ids).tobytes()
 
     return WordEncoder(WORDS.findall, encode)
 
@@ -162,6 +163,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
      .write.option("lineSep", SEPARATOR.decode("ascii")).option("compression", "none").text(path))
 
 
+def file_number(path: Column) -> Column:
+    """The number that Spark gave a part file. Names have five digits at least, so their order as text ends at 99,999."""
+    return F.regexp_extract(path, r"part-([0-9]+)[^/]*\z", 1).cast("long")
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files under ``path``: ``id``, ``start`` (ids of
     all documents before it), ``n_tokens`` and ``ids_crc32``."""
@@ -176,9 +182,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield out.astype({"id": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).where("length > 0")
-    rows = files.select("path", "content").mapInPandas(
-        read, "path string, id long, start long, n_tokens long, ids_crc32 long")
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored(files.select("path", "content").mapInPandas(
+        read, "path string, id long, start long, n_tokens long, ids_crc32 long"))
+    before = Window.orderBy(file_number(F.col("path"))).rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("path").agg(F.sum("n_tokens").alias("tokens")).select(
         "path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
     return rows.join(totals, "path").select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

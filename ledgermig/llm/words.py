@@ -32,11 +32,15 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.split(text) for text in texts]
-        new = list(set().union(*split) - self.known.keys())
         known = self.known
-        known.update(zip(new, self.encode(new)))
-        out = [b"".join([known[w] for w in text]) for text in split]
-        if len(known) > KNOWN_WORDS:
-            for word in new:
-                del known[word]
-        return out
+        found = [list(map(known.get, words)) for words in split]
+        # Most words are known by now, so only the places of the others are visited again.
+        gaps = [[at for at, encoded in enumerate(one) if encoded is None] for one in found]
+        new = list({words[at] for words, places in zip(split, gaps) for at in places})
+        fresh = dict(zip(new, self.encode(new)))
+        for words, one, places in zip(split, found, gaps):
+            for at in places:
+                one[at] = fresh[words[at]]
+        if len(known) < KNOWN_WORDS:
+            known.update(fresh)
+        return [b"".join(one) for one in found]
