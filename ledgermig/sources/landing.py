@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermig import storage
+from ledgermig.sources.pieces import number_pieces
+
 BALANCE = "balance"
 ACCUMULATOR = "accumulator"
 FEED_FILE_SUFFIX = {BALANCE: "-TC_ACCOUNT_BALANCE.unl", ACCUMULATOR: "-CBE_SUBSCRIBER_CUM.unl"}
@@ -76,47 +79,44 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("line_no").eqNullSafe(1) & (F.col("line") != ""))
 
 
-def scan_landing_text(spark: SparkSession, root: str) -> DataFrame:
-    """Landing text files under ``root`` (which holds the ``incremental/``
-    folder) as ``(path, line_no, line)`` rows, paths starting ``incremental/``.
+def numbered_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the text files under ``paths`` with its ``file`` and ``line_no`` from 1.
 
-    A distributed text scan cannot recover line numbers, so the CSV reader
-    drops each file's header line (and blank lines) here and ``line_no`` is
-    NULL; the staging operators accept such rows.
+    Files are read in blocks, by any number of tasks. A line's number is its place in
+    its block plus the lines of the file's earlier blocks, which are counted first.
+    Lines end at a line feed only, so a carriage return stays part of its line.
     """
-    df = (spark.read.option("header", "true").option("sep", "\u0001").option("quote", "")
-          .option("escape", "").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.unl").schema("line string").csv(root))
-    full = F.col("_metadata.file_path")
-    return df.select(
-        F.concat(F.lit("incremental/"), F.substring_index(full, "/incremental/", -1)).alias("path"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.coalesce(F.col("line"), F.lit("")).alias("line"),
-    )
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.unl")
+             .text(paths).select(F.col("_metadata.file_path").alias("file"),
+                                 F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+    return number_pieces(lines, ["file"], "block", "line_no")
+
+
+def scan_landing_text(spark: SparkSession, root: str) -> DataFrame:
+    """Landing text files under ``root``, which holds the ``incremental/`` folder, as
+    ``(path, line_no, line)`` rows with paths from ``incremental/`` on."""
+    path = F.concat(F.lit("incremental/"), F.substring_index("file", "/incremental/", -1))
+    return numbered_text(spark, root).select(path.alias("path"), "line_no", "line")
 
 
 def shard_feed_paths(spark: SparkSession, root: str, name: str, shards) -> list[str]:
-    """Per shard, ``<root><N>/valid/<name>`` if present, else ``<root><N>/<name>``;
-    a shard with neither is an error. Never both files of a shard."""
-    from ledgermig import storage
+    """Per shard N, ``<root>N/valid/<name>`` if present, else ``<root>N/<name>``, where
+    ``{shard}`` in ``name`` stands for N; a shard with neither is an error. Never both files of a shard."""
     paths = []
     for n in shards:
-        base = f"{root}{n}"
-        for candidate in (f"{base}/valid/{n}-{name}", f"{base}/{n}-{name}"):
+        file = name.replace("{shard}", str(n))
+        for candidate in (f"{root}{n}/valid/{file}", f"{root}{n}/{file}"):
             if storage.exists(spark, candidate):
                 paths.append(candidate)
                 break
         else:
-            raise FileNotFoundError(f"{n}-{name} is not present under {base}")
+            raise FileNotFoundError(f"{file} is not present under {root}{n}")
     return paths
 
 
 def scan_without_header(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines of the files with each file's first line dropped, whatever it
-    holds, as ``(path, line)``; the CSV reader also drops blank lines."""
-    df = (spark.read.option("header", "true").option("sep", "\u0001").option("quote", "")
-          .option("escape", "").schema("line string").csv(paths))
-    return df.select(F.col("_metadata.file_path").alias("path"), F.coalesce(F.col("line"), F.lit("")).alias("line"))
+    """Lines of the files as ``(path, line)``, each file's first line dropped whatever it holds."""
+    return numbered_text(spark, paths).filter("line_no > 1").select(F.col("file").alias("path"), "line")
 
 
 def scan_shard_feed(spark: SparkSession, root: str, name: str, shards) -> DataFrame:
@@ -129,7 +129,8 @@ def scan_shard_feed(spark: SparkSession, root: str, name: str, shards) -> DataFr
 
 def replace_staging(df: DataFrame, path: str) -> str:
     """Write a staging table partitioned by shard, replacing only the shards
-    present in ``df``."""
+    present in ``df``. The table lasts from run to run."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard").parquet(path))
+    storage.write_text(df.sparkSession, f"{path}/{storage.SCHEMA_FILE}", df.schema.json())
     return path
