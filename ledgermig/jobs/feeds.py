@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ledgermig.operators import staging
 from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES
-from ledgermig.plans.jobs import Run
+from ledgermig.plans.jobs import Run, lasting_folder, shards_of
 from ledgermig.schemas import ACCUMULATOR_STAGING, BALANCE_STAGING, SUM_DEC
 from ledgermig.session import new_run_dir
 from ledgermig.storage import exists, read_table
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE, chosen_lines, data_lines, replace_staging
 from ledgermig.sources.tables import Tables
 
 FEEDS = (BALANCE, ACCUMULATOR)
@@ -50,14 +50,14 @@ def feed_file_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _staged_written(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Write the feed's staging table partitioned by shard (replacing only the
-    shards present) in a fresh run folder, and read it back."""
-    run = Run(spark, new_run_dir(spark, f"stage-{feed}"))
-    out = run.path("staging", feed)
-    run.write(f"staging-{feed}", lambda: staging.staging_table(frames.parsed_feed(Tables(spark, root), feed), feed),
-              out, ["shard"])
+    """Write the feed's rows to the source's lasting staging table, replacing only the
+    shards read, and read those back."""
+    tables = Tables(spark, root)
+    shards = shards_of(tables)
+    out = f"{lasting_folder(spark, 'staging', root)}/{feed}"
+    replace_staging(staging.staging_table(frames.parsed_feed(tables, feed), feed), out, shards)
     schema = BALANCE_STAGING if feed == BALANCE else ACCUMULATOR_STAGING
-    return read_table(spark, out).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return read_table(spark, out).filter(F.col("shard").isin(shards)).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def stage_balance_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs over the landing lines of a tables folder.
 
 Each job streams ``feed_lines`` parquet files, with masters and mappings as
-static tables, into a run folder tied to its inputs, so a rerun resumes from
-the checkpoint; the result is read from the stream's sink once every file
-present has been consumed.
+static tables, into a folder tied to the job and its source. A rerun resumes from
+the checkpoint there, also when more files have arrived since; the result is
+read from the stream's sink once every file present has been consumed.
 """
 
 from __future__ import annotations
@@ -19,11 +19,9 @@ from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 from ledgermig.sources.tables import Tables
 from ledgermig.streaming import landing
 
-INPUTS = ["feed_lines", "access_keys", "balance_groups", "code_map", "resource_catalog"]
-
 
 def _ingested(spark: SparkSession, root: str) -> str:
-    run = jobs.stable_run(spark, "stream-ingest", root, INPUTS)
+    run = jobs.Run(spark, jobs.lasting_folder(spark, "stream-ingest", root))
     landing.ingest(spark, root, run.root)
     return run.root
 
@@ -51,7 +49,7 @@ def stream_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_feed_audit(spark: SparkSession, root: str) -> DataFrame:
     """Running per-file counts of the landing stream."""
-    run = jobs.stable_run(spark, "stream-audit", root, INPUTS)
+    run = jobs.Run(spark, jobs.lasting_folder(spark, "stream-audit", root))
     landing.ingest(spark, root, run.root)
     landing.running_audit(spark, root, run.root)
     return landing.audit_result(spark, run.root)
@@ -59,7 +57,7 @@ def stream_feed_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_resource_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running bucket counts and totals per target resource of the balance stream."""
-    run = jobs.stable_run(spark, "stream-totals", root, INPUTS)
+    run = jobs.Run(spark, jobs.lasting_folder(spark, "stream-totals", root))
     landing.ingest(spark, root, run.root)
     landing.running_totals(spark, root, run.root, Tables(spark, root))
     return landing.totals_result(spark, run.root)
@@ -67,7 +65,7 @@ def stream_resource_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_first_delivery(spark: SparkSession, root: str) -> DataFrame:
     """The first delivery of each balance record id, by batch, path and line."""
-    run = jobs.stable_run(spark, "stream-first", root, INPUTS)
+    run = jobs.Run(spark, jobs.lasting_folder(spark, "stream-first", root))
     landing.ingest(spark, root, run.root)
     landing.first_deliveries(spark, root, run.root)
     return landing.first_result(spark, run.root)
@@ -92,3 +90,11 @@ def stream_late_records(spark: SparkSession, root: str) -> DataFrame:
         s = staging.staged_rows(landing.parsed(spark, out, f))
         rows.append(s.select(F.lit(f).alias("feed"), "shard", "batch", "valid_from"))
     return late_rows_summary(rows[0].unionByName(rows[1]))
+
+
+def stream_reject_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch of the landing stream: rejected lines and how long they waited, from
+    their file's arrival to their quarantine. Lines of files that are later corrected count too."""
+    out = jobs.lasting_folder(spark, "stream-latency", root)
+    landing.quarantine_arrivals(spark, root, out)
+    return landing.latency_result(spark, out)

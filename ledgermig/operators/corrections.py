@@ -25,13 +25,7 @@ def fold_legacy_buckets(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """Legacy-currency buckets move to the main currency: subtype 1 and
     sequence numbers shifted to start at 1000. Other buckets get subtype 0,
     except that a NULL resource leaves the subtype as given."""
-    legacy = F.col("rec_id2") == rules.legacy_currency
-    return buckets.withColumns({
-        "subtype": F.when(legacy, F.lit(1)).when(F.col("rec_id2").isNotNull(), F.lit(0))
-                    .otherwise(F.col("subtype")).cast("long"),
-        "rec_id": F.when(legacy, F.col("rec_id") + rules.legacy_bucket_offset).otherwise(F.col("rec_id")),
-        "rec_id2": F.when(legacy, F.lit(rules.main_currency).cast("long")).otherwise(F.col("rec_id2")),
-    }).select(*BUCKET_COLUMNS)
+    return recode_resource(offset_bucket_ids(tag_subtype(buckets, rules), rules), rules).select(*BUCKET_COLUMNS)
 
 
 def header_currency_flags(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,11 +48,7 @@ def fold_legacy_headers(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     """A group's lone legacy-currency header is renamed to the main currency;
     legacy-currency headers of groups that already hold one are deleted.
     NULL resources stay. Idempotent."""
-    lone = groups_with_only(headers, rules).withColumn("_lone", F.lit(True))
-    joined = headers.join(lone, "obj_id0", "left")
-    renamed = update_where(joined, (F.col("rec_id") == rules.legacy_currency) & F.col("_lone"),
-                           {"rec_id": F.lit(rules.main_currency).cast("long")})
-    return renamed.filter(~F.col("rec_id").eqNullSafe(rules.legacy_currency)).select(*HEADER_COLUMNS)
+    return delete_headers(rename_lone_headers(headers, rules), rules)
 
 
 def negate_positive(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -14,12 +14,15 @@ numbers equal those of the single window.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermig.session import checkpoint_dir
+from ledgermig.sources.tables import BROADCAST_ROW_LIMIT
+
 # Sampled rows per range when reading a hot group's range boundaries.
 SAMPLES_PER_RANGE = 32
 
@@ -46,48 +49,49 @@ def number_within(df: DataFrame, keys: list[str], order: list[str], out: str = "
     """Add ``out`` = 1..n within each ``keys`` group, by ``order`` ascending,
     nulls last. Rows equal in every ordering column are interchangeable."""
     window = Window.partitionBy(*keys).orderBy(*_order(order))
-    hot_keys, max_ranges = hot_groups(df, keys, max_group_rows)
+    hot_keys, max_ranges, all_ranges = hot_groups(df, keys, max_group_rows)
     if hot_keys is None:
         return df.withColumn(out, F.row_number().over(window).cast("bigint"))
 
+    def sent(side: DataFrame) -> DataFrame:
+        """A side with a row or less for each range, sent to every task if there are few ranges."""
+        return F.broadcast(side) if all_ranges <= BROADCAST_ROW_LIMIT else side
+
+    hot_keys = sent(hot_keys)
     plain = hot_keys.select(*keys)
-    cold = df.join(F.broadcast(plain), _null_safe_on(df, plain, keys), "left_anti")
+    cold = df.join(sent(plain), _null_safe_on(df, plain, keys), "left_anti")
     cold = cold.withColumn(out, F.row_number().over(window).cast("bigint"))
 
-    warm = ranged_rows(df, hot_keys, max_ranges, keys, order, max_group_rows)
+    warm = ranged_rows(df, hot_keys, max_ranges, keys, order, max_group_rows, sent)
     local = warm.withColumn(
         out, F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*_order(order))))
     range_sizes = warm.groupBy(*keys, "_range").count()
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_sizes.select(
         *keys, "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    numbered = (local.join(F.broadcast(offsets), [*keys, "_range"])
+    numbered = (local.join(sent(offsets), [*keys, "_range"])
                 .withColumn(out, F.col(out) + F.col("_offset"))
                 .drop("_range", "_offset"))
     return cold.unionByName(numbered.select(*cold.columns))
 
 
-def hot_groups(df: DataFrame, keys: list[str], max_group_rows: int) -> tuple[DataFrame | None, int]:
+def hot_groups(df: DataFrame, keys: list[str], max_group_rows: int) -> tuple[DataFrame | None, int, int]:
     """Groups of more than ``max_group_rows`` rows with their range count
-    ``_ranges`` and sampling fraction ``_p``, and the largest range count;
-    (None, 0) when there are none."""
+    ``_ranges`` and sampling fraction ``_p``, the largest range count and the
+    sum of all; (None, 0, 0) when there are none."""
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    sizes = df.groupBy(*keys).count().filter((F.col("count") > max_group_rows) & not_null)
-    # At most (rows / max_group_rows) groups can exceed the limit, so this
-    # list is small by construction.
-    hot = sizes.collect()
-    if not hot:
-        return None, 0
-    rows = []
-    for r in hot:
-        ranges = max(2, math.ceil(r["count"] / max_group_rows))
-        rows.append((*(r[k] for k in keys), ranges, min(1.0, SAMPLES_PER_RANGE * ranges / r["count"])))
-    schema = df.select(*keys).schema.add("_ranges", "long").add("_p", "double")
-    return df.sparkSession.createDataFrame(rows, schema), max(r[len(keys)] for r in rows)
+    hot = (df.groupBy(*keys).count().filter((F.col("count") > max_group_rows) & not_null)
+           .withColumn("_ranges", F.greatest(F.lit(2), F.ceil(F.col("count") / max_group_rows)).cast("long"))
+           .select(*keys, "_ranges", F.least(F.lit(1.0), F.col("_ranges") * SAMPLES_PER_RANGE / F.col("count")).alias("_p")))
+    largest, total = hot.agg(F.max("_ranges"), F.sum("_ranges")).first()
+    if largest is None:
+        return None, 0, 0
+    checkpoint_dir(df.sparkSession)
+    return hot.checkpoint(), largest, total
 
 
 def ranged_rows(df: DataFrame, hot_keys: DataFrame, max_ranges: int, keys: list[str],
-                order: list[str], max_group_rows: int) -> DataFrame:
+                order: list[str], max_group_rows: int, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rows of the hot groups in ``hot_keys`` (keys, ``_ranges``, ``_p``) with
     ``_range``, the count of the group's boundaries below the row's sort key;
     ranges hold about max_group_rows rows each and follow the ordering."""
@@ -97,7 +101,7 @@ def ranged_rows(df: DataFrame, hot_keys: DataFrame, max_ranges: int, keys: list[
     # expanded where it lands. The sort key (ordering, row hash, copy number)
     # is then unique and the same on a recomputation.
     cols = df.columns
-    counted = (df.join(F.broadcast(hot_keys), keys)
+    counted = (df.join(hot_keys, keys)
                .groupBy(*cols, "_ranges", "_p").agg(F.count(F.lit(1)).alias("_m")))
     piece = max_group_rows
     few = counted.filter(F.col("_m") <= piece).withColumn("_piece", F.lit(0).cast("long"))
@@ -126,7 +130,7 @@ def ranged_rows(df: DataFrame, hot_keys: DataFrame, max_ranges: int, keys: list[
     bounds = (ranked.filter((cut > prev) & (F.col("_i") < F.col("_n")))
               .groupBy(*keys).agg(F.array_sort(F.collect_list("_key")).alias("_bounds")))
 
-    warm = warm.join(F.broadcast(bounds), keys, "left").drop("_ranges", "_p")
+    warm = warm.join(sent(bounds), keys, "left").drop("_ranges", "_p")
     step = 1 << max(0, max_ranges.bit_length() - 1)
     # Binary search of the sorted boundaries, unrolled to log2 steps; a probe
     # past the end is null and the step is not taken.

@@ -23,7 +23,7 @@ from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 
 REJECT_REASONS = ("too_many_fields", "bad_number", "too_long", "bad_time")
 STAGING_REJECTS = ("too_many_fields", "bad_number", "too_long")
-_CONTEXT = ["path", "line_no", "batch", "shard", "feed", "line"]
+_CONTEXT = ["path", "line_no", "batch", "shard", "feed", "line", "arrived"]
 
 
 def _any(conds: list[Column]) -> Column:

@@ -33,8 +33,8 @@ from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS, TABLES
 from ledgermig.session import work_root
 from ledgermig.sources.chunks import scan_chunks, write_chunks
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE
-from ledgermig.sources.tables import Tables
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE, landing_files, path_parts, replace_staging
+from ledgermig.sources.tables import CATALOG, Tables
 
 BUCKET_FILE = "bal_grp_sub_bals"
 HEADER_FILE = "bal_grp_bals"
@@ -79,13 +79,17 @@ class Run:
         return out
 
 
-def input_fingerprint(spark: SparkSession, source: str, names: list[str]) -> str:
-    """A stable id of the input tables (paths, sizes, modification times), so a
-    rerun on the same inputs finds the folder of its earlier attempt."""
+def input_fingerprint(spark: SparkSession, source: str, names: list[str], rules: Rules = DEFAULT_RULES) -> str:
+    """A stable id of the rules and input tables (paths, sizes, modification times), so a
+    rerun on the same inputs finds the folder of its earlier attempt. Tables of the
+    session catalog are known by their files' names, which every write changes."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha256(source.encode())
+    h = hashlib.sha256(f"{source} {rules}".encode())
     for name in sorted(names):
+        if source.startswith(CATALOG):
+            h.update("\n".join(sorted(spark.table(f"{source[len(CATALOG):]}.{name}").inputFiles())).encode())
+            continue
         p = jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{name}.parquet")
         fs = p.getFileSystem(conf)
         if fs.exists(p):
@@ -95,20 +99,28 @@ def input_fingerprint(spark: SparkSession, source: str, names: list[str]) -> str
     return h.hexdigest()[:16]
 
 
-def stable_run(spark: SparkSession, job: str, source: str, names: list[str]) -> Run:
-    return Run(spark, f"{work_root(spark)}/{job}-{input_fingerprint(spark, source, names)}")
+def stable_run(spark: SparkSession, job: str, source: str, names: list[str], rules: Rules = DEFAULT_RULES) -> Run:
+    return Run(spark, f"{work_root(spark)}/{job}-{input_fingerprint(spark, source, names, rules)}")
+
+
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A folder that stays the same for a job and a source while the source's data grow."""
+    return f"{work_root(spark)}/{job}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 # ---------------------------------------------------------------- transform
 
 def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RULES,
-                  batch: str | None = None, prefix: str = "") -> dict[str, str]:
+                  batch: str | None = None, prefix: str = "", staging_root: str | None = None,
+                  shards: list[int] | None = None, with_headers: bool = True) -> dict[str, str]:
+    """Stage, transform and number one feed and write its load files. With ``staging_root`` the
+    staging rows go to a table there that lasts from run to run, replacing those of ``shards``."""
     spark = run.spark
     tag = f"{prefix}transform-{feed}"
 
     out = {
         "parsed": run.path(prefix + "parsed", feed),
-        "staging": run.path(prefix + "staging", feed),
+        "staging": f"{staging_root}/{feed}" if staging_root else run.path(prefix + "staging", feed),
         "rejects": run.path(prefix + "rejects", f"feed={feed}"),
         "rows": run.path(prefix + "transformed", feed, "rows"),
         "buckets": run.path(prefix + "transformed", feed, "buckets"),
@@ -122,7 +134,10 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     def parsed():
         return storage.read_table(spark, out["parsed"])
 
-    run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
+    if staging_root:
+        run.step(f"{tag}-staging", lambda: replace_staging(staging.staging_table(parsed(), feed), out["staging"], shards))
+    else:
+        run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
     run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
 
     def rows():
@@ -142,10 +157,6 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         return number(storage.read_table(spark, out["rows"]), rules).select(*transform.BUCKET_OUT)
 
     run.write(f"{tag}-buckets", buckets, out["buckets"], ["shard"])
-    run.write(f"{tag}-headers",
-              lambda: transform.distinct_headers(storage.read_table(spark, out["buckets"]), rules),
-              out["headers"], ["shard"])
-
     def chunks(src: str, cols: list[str], dst: str):
         def action():
             df = storage.read_table(spark, src)
@@ -153,7 +164,11 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         return action
 
     run.step(f"{tag}-loadfile-buckets", chunks(out["buckets"], BUCKET_COLUMNS[:6], out["load_buckets"]))
-    run.step(f"{tag}-loadfile-headers", chunks(out["headers"], ["obj_id0", "rec_id"], out["load_headers"]))
+    if with_headers:
+        run.write(f"{tag}-headers",
+                  lambda: transform.distinct_headers(storage.read_table(spark, out["buckets"]), rules),
+                  out["headers"], ["shard"])
+        run.step(f"{tag}-loadfile-headers", chunks(out["headers"], ["obj_id0", "rec_id"], out["load_headers"]))
     return out
 
 
@@ -171,8 +186,11 @@ def given_state(tables: Tables) -> State:
     return State(tables.balance_headers, tables.balance_buckets, tables.credit_profiles)
 
 
-def read_state(spark: SparkSession, paths: dict[str, str]) -> State:
+def read_state(spark: SparkSession, paths: dict[str, str], before: State) -> State:
+    """The tables that a load wrote; those it didn't change are still the ones from ``before``."""
     def rd(name, table):
+        if name not in paths:
+            return getattr(before, name)
         return storage.read_table(spark, paths[name]).select(*[f.name for f in TABLES[table].fields])
     return State(rd("headers", "balance_headers"), rd("buckets", "balance_buckets"),
                  rd("profiles", "credit_profiles"))
@@ -201,12 +219,12 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         "shard_audit": run.path(prefix + "shard_audit", f"feed={feed}"),
     }
     # Profiles first: the accumulator load inserts missing credit profiles.
-    if feed == ACCUMULATOR:
+    if feed == ACCUMULATOR and with_headers:
         run.write(f"{tag}-profiles", lambda: credit.insert_missing_profiles(
             F.broadcast(state.profiles), tables.small("packages"), tables.small("credit_limits"), rules),
             out["profiles"])
     else:
-        run.write(f"{tag}-profiles", lambda: state.profiles, out["profiles"])
+        del out["profiles"]
 
     aborted: dict[str, list[tuple]] = {}
 
@@ -235,7 +253,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
             return credit.assign_profiles(table, best, rules)
         run.write(f"{tag}-headers", headers, out["headers"])
     else:
-        run.write(f"{tag}-headers", lambda: state.headers, out["headers"])
+        del out["headers"]
 
     def marked_buckets():
         p = _parsed_load_file(spark, files["load_buckets"], "bucket", feed)
@@ -281,7 +299,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
 
 def publish(run: Run, paths: dict[str, str], prefix: str = "") -> dict[str, str]:
     """Name the completed state tables; readers follow this pointer only."""
-    text = "\n".join(f"{k}={paths[k]}" for k in ("headers", "buckets", "profiles"))
+    text = "\n".join(f"{k}={paths[k]}" for k in ("headers", "buckets", "profiles") if k in paths)
     run.step(f"{prefix}publish", lambda: storage.write_text(run.spark, run.path(prefix + "CURRENT"), text + "\n"))
     return published(run, prefix)
 
@@ -296,7 +314,7 @@ def published(run: Run, prefix: str = "") -> dict[str, str]:
 def balance_run(run: Run, tables: Tables, state: State | None = None, rules: Rules = DEFAULT_RULES,
                 prefix: str = "", batch: str | None = None, with_headers: bool = True) -> dict[str, str]:
     state = given_state(tables) if state is None else state
-    files = run_transform(run, tables, BALANCE, rules, batch=batch, prefix=prefix)
+    files = run_transform(run, tables, BALANCE, rules, batch=batch, prefix=prefix, with_headers=with_headers)
     paths = run_load(run, tables, BALANCE, files, state, rules, prefix=prefix, with_headers=with_headers)
     return publish(run, paths, prefix)
 
@@ -313,14 +331,36 @@ def migration_run(run: Run, tables: Tables, rules: Rules = DEFAULT_RULES) -> dic
     """Balance transform and load, then the accumulator transform and load on
     the state the balance load left."""
     bal = balance_run(run, tables, rules=rules, prefix="balance/")
-    acc = accumulator_run(run, tables, read_state(run.spark, bal), rules, prefix="accumulator/")
+    acc = accumulator_run(run, tables, read_state(run.spark, bal, given_state(tables)), rules, prefix="accumulator/")
     storage.write_text(run.spark, run.path("CURRENT"), "\n".join(f"{k}={v}" for k, v in acc.items()) + "\n")
     return acc
 
 
+def shards_of(tables: Tables) -> list[int]:
+    """Distinct shards of the chosen landing files, ascending."""
+    return [r["shard"] for r in frames.chosen_files(tables).select("shard").distinct().orderBy("shard").collect()]
+
+
+def shard_runs(run: Run, tables: Tables, staging_root: str, shards: list[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Both feeds of one shard after the other, each load on the bucket table that the
+    one before it left. Completed steps are kept and skipped when the job is resumed."""
+    state = given_state(tables)
+    for n in shards:
+        lines = tables.feed_lines.filter(path_parts(F.col("path"))["shard"] == n)
+        part = tables.with_tables(feed_lines=lines)
+        for feed in (BALANCE, ACCUMULATOR):
+            prefix = f"shard={n}/{feed}/"
+            files = run_transform(run, part, feed, rules, prefix=prefix, staging_root=staging_root, shards=[n],
+                                  with_headers=False)
+            paths = run_load(run, part, feed, files, state, rules, prefix=prefix, with_headers=False)
+            state = read_state(run.spark, paths, state)
+    return state.buckets
+
+
 def batches_of(tables: Tables) -> list[str]:
-    """Distinct delivery batches, ascending: a short list of folder names."""
-    rows = frames.chosen_files(tables).select("batch").distinct().orderBy("batch").collect()
+    """Distinct delivery batches, ascending: a short list of folder names. A batch without
+    files of a known feed counts, since its load still applies the table-wide rules."""
+    rows = landing_files(tables.feed_lines).select("batch").distinct().filter("batch is not null").orderBy("batch").collect()
     return [r["batch"] for r in rows]
 
 
@@ -333,7 +373,7 @@ def batch_replay(run: Run, tables: Tables, rules: Rules = DEFAULT_RULES) -> dict
     for b in batches_of(tables):
         prefix = f"batch={b}/"
         paths = balance_run(run, tables, state, rules, prefix=prefix, batch=b, with_headers=False)
-        state = read_state(run.spark, paths)
+        state = read_state(run.spark, paths, state)
     if paths is None:
         return {"buckets": None}
     return paths

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermig.session import checkpoint_dir
+from ledgermig.sources.pieces import number_pieces
+
 
 def write_chunks(lines: DataFrame, out_dir: str, max_rows: int = 1_000_000) -> str:
     """Write ``(shard, line)`` rows as text files of at most ``max_rows`` lines
@@ -16,6 +19,22 @@ def write_chunks(lines: DataFrame, out_dir: str, max_rows: int = 1_000_000) -> s
     return out_dir
 
 
+def write_full_chunks(lines: DataFrame, key: str, out_dir: str, max_rows: int = 1_000_000) -> str:
+    """Write ``(shard, key, line)`` rows, ordered by ``key`` within each shard, as text
+    files under ``out_dir/shard=N/file_no=M/``. Every file of a shard but the last holds exactly ``max_rows`` lines.
+
+    The rows are sorted by range over all tasks and counted per range. Its place in the
+    whole order gives each line its file, and each file is written by one task.
+    """
+    checkpoint_dir(lines.sparkSession)
+    ordered = lines.select("shard", key, "line").orderBy("shard", key, F.xxhash64("line")).checkpoint()
+    placed = number_pieces(ordered.withColumn("range", F.spark_partition_id()), ["shard"], "range", "place")
+    file_no = F.floor((F.col("place") - 1) / max_rows).cast("long")
+    (placed.withColumn("file_no", file_no).repartition("shard", "file_no").sortWithinPartitions("shard", "file_no", "place")
+     .select("shard", "file_no", "line").write.partitionBy("shard", "file_no").text(out_dir))
+    return out_dir
+
+
 def scan_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     """Every chunk line under ``chunk_dir`` with its ``file`` and ``shard``,
     blank lines included. A folder without load files has none."""
@@ -27,6 +46,6 @@ def scan_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     )
 
 
-def count_file_records(lines: DataFrame) -> DataFrame:
-    """Lines per load file, blank ones included."""
-    return lines.groupBy("file").count().withColumnRenamed("count", "records")
+def count_file_records(lines: DataFrame, *more: Column) -> DataFrame:
+    """Lines per load file, blank ones included, and ``more`` aggregates over them."""
+    return lines.groupBy("file").agg(F.count("*").alias("records"), *more)

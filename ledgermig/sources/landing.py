@@ -9,7 +9,7 @@ from a folder of text files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermig import storage
@@ -127,10 +127,14 @@ def scan_shard_feed(spark: SparkSession, root: str, name: str, shards) -> DataFr
     return lines.select("path", shard.alias("shard"), "line")
 
 
-def replace_staging(df: DataFrame, path: str) -> str:
-    """Write a staging table partitioned by shard, replacing only the shards
-    present in ``df``. The table lasts from run to run."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard").parquet(path))
+def replace_staging(df: DataFrame, path: str, shards: list[int]) -> str:
+    """Write rows of ``shards`` to a staging table partitioned by shard that lasts
+    from run to run. Only those shards are replaced; one of them without rows is emptied."""
+    seen = Observation()
+    counted = df.observe(seen, F.count("*").alias("rows"), *[F.count_if(F.col("shard") == n).alias(f"rows_{n}") for n in shards])
+    (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(path))
+    for n in shards:
+        if not seen.get[f"rows_{n}"]:
+            df.drop("shard").limit(0).write.mode("overwrite").parquet(f"{path}/shard={n}")
     storage.write_text(df.sparkSession, f"{path}/{storage.SCHEMA_FILE}", df.schema.json())
     return path

@@ -9,6 +9,8 @@ from ledgermig.schemas import CONFIG_TABLES, TABLES
 
 # Largest configuration table that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
+# What a source of tables in the session catalog starts with.
+CATALOG = "catalog:"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -20,8 +22,8 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read table ``name`` from ``source``: a folder of ``<name>.parquet``
     tables, or ``catalog:<database>`` for tables of the session catalog."""
-    if source.startswith("catalog:"):
-        df = spark.table(f"{source[len('catalog:'):]}.{name}")
+    if source.startswith(CATALOG):
+        df = spark.table(f"{source[len(CATALOG):]}.{name}")
     else:
         df = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
     return conform(df, name)

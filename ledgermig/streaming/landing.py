@@ -76,6 +76,37 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DE
     _run(stream.writeStream.foreachBatch(per_batch), f"{out_dir}/_checkpoint/ingest")
 
 
+def quarantine_arrivals(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES,
+                        max_files: int = 1) -> None:
+    """Quarantine rejected lines as landing files arrive, ``max_files`` to a micro-batch, with the
+    time at which each line's file arrived and at which it was quarantined."""
+    arrived = F.col("_metadata.file_modification_time").alias("arrived")
+    stream = annotate(landing_stream(spark, source_dir, max_files=max_files).select("*", arrived))
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        df.groupBy("arrived").count().write.mode("overwrite").parquet(f"{out_dir}/arrivals/batch_id={batch_id}")
+        for feed in FEEDS:
+            lines = df.filter((F.col("feed") == feed) & ~F.col("line_no").eqNullSafe(1) & (F.col("line") != ""))
+            rejected = staging.parse_staging(lines, feed, rules).filter(F.col("reason").isNotNull())
+            rejected.select("path", "line_no", "shard", "reason", "line", "arrived", F.current_timestamp().alias("quarantined")
+                            ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/feed={feed}/batch_id={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(per_batch), f"{out_dir}/_checkpoint/quarantine")
+
+
+def latency_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per micro-batch: its ``lines``, when its first file ``arrived``, the ``rejected`` lines and
+    the seconds that these waited for their quarantine, on average and at most (null without any)."""
+    arrivals = spark.read.parquet(f"{out_dir}/arrivals").groupBy("batch_id").agg(
+        F.sum("count").alias("lines"), F.min("arrived").alias("arrived"))
+    waited = F.col("quarantined").cast("double") - F.col("arrived").cast("double")
+    rejects = spark.read.parquet(f"{out_dir}/quarantine").groupBy("batch_id").agg(
+        F.count("*").alias("rejected"), F.avg(waited).alias("mean_delay"), F.max(waited).alias("longest_delay"))
+    return arrivals.join(rejects, "batch_id", "left").select(
+        F.col("batch_id").cast("long").alias("batch_id"), "lines", "arrived", F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        "mean_delay", "longest_delay")
+
+
 def _latest_sink(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Rows of an update-mode sink: the last emitted row per key."""
     df = spark.read.parquet(path)

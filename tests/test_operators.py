@@ -108,9 +108,9 @@ def test_hot_group_of_copies_is_cut_into_bounded_ranges(spark):
     # can tell its rows apart, and its ranges must still stay near the limit.
     rows = [(1, 5, b) for b in range(4) for _ in range(3000)] + [(2, 1, 1)] * 10
     df = spark.createDataFrame(rows, "k long, a long, b long")
-    hot_keys, max_ranges = sequence.hot_groups(df, ["k"], 100)
+    hot_keys, max_ranges, _ = sequence.hot_groups(df, ["k"], 100)
     assert [r.k for r in hot_keys.collect()] == [1] and max_ranges == 120
-    ranged = sequence.ranged_rows(df, hot_keys, max_ranges, ["k"], ["a", "b"], 100)
+    ranged = sequence.ranged_rows(df, hot_keys, max_ranges, ["k"], ["a", "b"], 100, lambda side: side)
     sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
     assert sum(sizes) == 12000 and len(sizes) > 100 and max(sizes) <= 250
     got = sequence.number_within(df, ["k"], ["a", "b"], "n", max_group_rows=100)
