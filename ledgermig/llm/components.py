@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermig.llm.steps import stored
+from ledgermig.llm.steps import sent_if_small, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,10 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("near").alias("node"), F.col("node").alias("near")))
-        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        # Stored before the join, so that the links of a node with very many can be split over tasks.
+        least = sent_if_small(both.groupBy("node").agg(F.min("near").alias("least")))
         large = (both.join(least, "node").where("near > node")
                  .select(F.col("near").alias("node"), F.least("node", "least").alias("near")).distinct())
-        least = large.groupBy("node").agg(F.min("near").alias("least"))
+        large = stored(large)
+        least = sent_if_small(large.groupBy("node").agg(F.min("near").alias("least")))
         small = (large.join(least, "node").where("near <> least")
                  .select(F.col("near").alias("node"), F.col("least").alias("near")))
         pairs = stored(small.unionByName(least.select("node", F.col("least").alias("near"))).distinct())
