@@ -9,6 +9,7 @@ from the rest of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html import unescape
@@ -130,6 +131,7 @@ def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space made single."""
     found: list[Block] = []
     open_tags: list[tuple[str, int, bool]] = []
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
     linked: list[str] = []
     links = 0
@@ -166,20 +168,25 @@ def blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             flush()
         if token[2]:
-            for at in range(len(open_tags) - 1, -1, -1):
-                if open_tags[at][0] == tag:
-                    if tag in INLINE and (open_tags[at][1], open_tags[at][2]) != (beside, article):
-                        flush()
-                    _, beside, article = open_tags[at]
-                    del open_tags[at:]
-                    break
+            if not open_names[tag]:
+                continue
+            at = len(open_tags) - 1
+            while open_tags[at][0] != tag:
+                at -= 1
+            if tag in INLINE and (open_tags[at][1], open_tags[at][2]) != (beside, article):
+                flush()
+            _, beside, article = open_tags[at]
+            open_names.subtract(name for name, _, _ in open_tags[at:])
+            del open_tags[at:]
         elif tag not in VOID and not token[4].endswith("/"):
             if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:
                 _, beside, article = open_tags.pop()
+                open_names[tag] -= 1
             now_beside, now_article = _kind(tag, token[4], article, after_article)
             if tag in INLINE and now_beside and not beside:
                 flush()
             open_tags.append((tag, beside, article))
+            open_names[tag] += 1
             if tag in ARTICLE_TAGS and beside == WRAPPER:
                 beside = 0
             beside, article = max(beside, now_beside), article or now_article
