@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 
-from ledgermig.jobs import reports, shards
+from ledgermig.jobs import reports, shards, targets
 from ledgermig.operators import sequence
-from ledgermig.operators.timeline import balance_steps
+from ledgermig.operators.timeline import balance_steps, periods_above
 from ledgermig.plans import frames, jobs
 from ledgermig.rules import DEFAULT_RULES
 from ledgermig.schemas import TABLES
 from ledgermig.session import new_run_dir
+from ledgermig.sources.targets import create_target, read_target, row_changes, update_target
 from tests.fixtures import ACCUMULATOR_FEED, BALANCE_FEED, D, feed_rows, golden_tables
 
 
@@ -33,6 +35,51 @@ def test_balances_over_time_match_a_count_at_every_second(spark):
         assert got == expected
 
 
+def test_periods_above_a_limit_match_a_look_at_every_second(spark):
+    rng = random.Random(8)
+    rows = [(g, i, 764, D(rng.randint(1, 9)), start := rng.randint(1, 90), rng.choice([0, start + rng.randint(1, 9)]) if g == 2 and i > 50
+             else start + rng.randint(1, 12), 0) for g in (1, 2) for i in range(60)]
+    limits = {1: 20, 2: 25}
+    expected = set()
+    for group, limit in limits.items():
+        balance = [sum(r[3] for r in rows if r[0] == group and r[4] <= t and (t < r[5] or not r[5])) for t in range(200)]
+        above = [b > limit for b in balance]
+        for start in (t for t in range(1, 200) if above[t] and not above[t - 1]):
+            end = next((t for t in range(start, 200) if not above[t]), None)
+            expected.add((group, 764, start, end, D(limit), max(balance[start:end])))
+    table = spark.createDataFrame(rows, TABLES["balance_buckets"])
+    given = spark.createDataFrame([(g, 764, D(limit)) for g, limit in limits.items()], "obj_id0 long, rec_id2 long, credit_limit decimal(28,8)")
+    assert len(expected) > 3
+    for rules in (DEFAULT_RULES, replace(DEFAULT_RULES, max_group_rows=6)):
+        found = periods_above(balance_steps(table, rules), given, rules).collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_an_update_leaves_unchanged_parts_alone(spark):
+    path = new_run_dir(spark, "target-test")
+    before = spark.createDataFrame([(g, r, 0) for g in range(40) for r in (764, 840)] + [(5, 764, 0)], TABLES["balance_headers"])
+    after = before.filter("obj_id0 <> 7").unionByName(spark.createDataFrame([(5, 999, 1)], TABLES["balance_headers"]))
+    parts = create_target(before, path, parts=50)
+
+    def files():
+        return {f"{d}/{f}": os.stat(f"{d}/{f}").st_mtime_ns for d, _, names in os.walk(path.removeprefix("file:")) for f in names if f.startswith("part")}
+
+    old = files()
+    changes = row_changes(before, after)
+    assert {tuple(r) for r in changes.collect()} == {(7, 764, 0, -1), (7, 840, 0, -1), (5, 999, 1, 1)}
+    touched = update_target(spark, path, parts, after, changes)
+    assert len(touched) in (1, 2)
+    assert {f: t for f, t in old.items() if int(f.split("part=")[1].split("/")[0]) not in touched}.items() <= files().items()
+    assert Counter(map(tuple, read_target(spark, path).select(*after.columns).collect())) == Counter(map(tuple, after.collect()))
+
+
+def test_a_record_delivered_twice_is_a_double_load(spark):
+    lines = feed_rows("incremental/0001/1/1-TC_ACCOUNT_BALANCE.unl", BALANCE_FEED)
+    lines.append((lines[0][0], 13, lines[1][2]))  # record 1 again
+    found = targets.double_loads(spark, golden_tables(spark, feed_lines=lines)).collect()
+    assert [(r["acctbalanceid"], r["rec_id"], r["kept_rec_id"]) for r in found] == [(1, 2, 1)]
+
+
 def test_every_record_has_one_outcome(spark):
     taken = [(200, 1, 1000010, D(1), 1, 0, 0)]  # the number and resource that record 6 gets
     tables = golden_tables(spark, buckets=taken)
