@@ -1,4 +1,4 @@
-"""Jobs by shard: the migration run shard after shard, and the files that a load is handed."""
+"""Jobs by shard: the migration run shard after shard, the files that a load is handed, and a new split into shards."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermig.functions import format_record
-from ledgermig.plans import jobs
+from ledgermig.operators import transform
+from ledgermig.operators.customers import even_shards, key_customers
+from ledgermig.plans import frames, jobs
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS
 from ledgermig.session import new_run_dir
@@ -52,3 +54,19 @@ def file_layout(spark: SparkSession, tables: Tables, rules: Rules = DEFAULT_RULE
 def load_file_layout(spark: SparkSession, root: str) -> DataFrame:
     """Per load file of a transform run: its shard, lines and range of keys."""
     return file_layout(spark, Tables(spark, root))
+
+
+def shard_plan(tables: Tables, shards: int = 4) -> DataFrame:
+    """A new shard for every legacy key that reaches a balance group. All that belongs to one customer
+    stays together, and shards hold about as many staged records each."""
+    counts = [frames.staged_feed(tables, feed).groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("records"))
+              .withColumn("kind", F.lit(kind))
+              for feed, key, kind in ((BALANCE, "accountkey", transform.ACCOUNT), (ACCUMULATOR, "subskey", transform.SERVICE))]
+    keys = key_customers(tables.access_keys, tables.balance_groups).join(counts[0].unionByName(counts[1]), ["kind", "key_value"], "left")
+    return even_shards(keys.withColumn("records", F.coalesce("records", F.lit(0))), shards).select(
+        "kind", "key_value", "unit", "records", "shard")
+
+
+def plan_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy keys dealt anew to four shards of similar size, customers kept whole."""
+    return shard_plan(Tables(spark, root))

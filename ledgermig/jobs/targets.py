@@ -1,4 +1,5 @@
-"""Jobs on the stored target tables after a migration: bring them up to date, and take out double loads."""
+"""Jobs on the stored target tables after a migration: bring them up to date, take out double loads, and
+add what quarantined lines give once they are repaired."""
 
 from __future__ import annotations
 
@@ -6,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermig.jobs.reports import traced_load
-from ledgermig.operators import corrections, load
+from ledgermig.operators import corrections, load, recovery, staging
 from ledgermig.operators.tracing import RECORD
-from ledgermig.plans import jobs
+from ledgermig.plans import frames, jobs
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS
 from ledgermig.session import new_run_dir
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE
 from ledgermig.sources.tables import Tables
 from ledgermig.sources.targets import create_target, row_changes, update_target
 from ledgermig.storage import read_table
@@ -53,3 +55,35 @@ def remove_double_loads(spark: SparkSession, root: str) -> DataFrame:
     buckets = read_table(spark, jobs.migration_run(run, tables)["buckets"])
     run.write("buckets", lambda: buckets.join(removed.select(*load.BUCKET_KEY), load.BUCKET_KEY, "left_anti"), run.path("buckets"))
     return removed
+
+
+def reload_rejects(run: jobs.Run, tables: Tables) -> DataFrame:
+    """Migrate, then repair the quarantined lines and add their buckets, with the headers they lack, to the
+    migrated tables. Lines that are still rejected stay in quarantine. Returns the new buckets."""
+    spark = run.spark
+    migrated = jobs.migration_run(run, tables)
+    parsed = {}
+    for feed in (BALANCE, ACCUMULATOR):
+        rejects = read_table(spark, run.path(feed, "rejects", f"feed={feed}")).withColumn("feed", F.lit(feed))
+        parsed[feed] = read_table(spark, run.write(f"reparsed-{feed}", lambda: recovery.reparsed(rejects, feed), run.path("reparsed", feed)))
+        still = staging.rejected_lines(parsed[feed]).select("path", "line_no")
+        run.write(f"still-rejected-{feed}", lambda: rejects.join(still, ["path", "line_no"], "left_semi").drop("feed"),
+                  run.path("quarantine", f"feed={feed}"), ["shard"])
+    rows = read_table(spark, run.write("recovered", lambda: recovery.as_loaded(
+        frames.balance_rows(tables, timed=staging.timed_rows(parsed[BALANCE])),
+        frames.accumulator_rows(tables, timed=staging.timed_rows(parsed[ACCUMULATOR]))), run.path("recovered")))
+    headers, buckets = (read_table(spark, migrated[name]) for name in ("headers", "buckets"))
+    added = {
+        "headers": run.write("new-headers", lambda: recovery.lacking_headers(rows, headers), run.path("added", "headers")),
+        "buckets": run.write("new-buckets", lambda: recovery.number_after(rows, buckets).select("path", "line_no", *BUCKET_COLUMNS),
+                             run.path("added", "buckets")),
+    }
+    # The migrated tables belong to this run; only the new rows are written to them, headers first.
+    for name, columns in (("headers", HEADER_COLUMNS), ("buckets", BUCKET_COLUMNS)):
+        run.step(f"add-{name}", lambda: read_table(spark, added[name]).select(*columns).write.mode("append").parquet(migrated[name]))
+    return read_table(spark, added["buckets"])
+
+
+def reload_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The buckets that repaired quarantined lines add to the migrated tables, with the line each comes from."""
+    return reload_rejects(jobs.Run(spark, new_run_dir(spark, "reload")), Tables(spark, root))
