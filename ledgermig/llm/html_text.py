@@ -43,6 +43,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
                    "small span strike strong sub sup time tt u var wbr svg button select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr svg button select".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER_TAGS = frozenset({"nav", "aside", "footer", "form", "dialog", "menu"})
 # Words in class, id and role names that mark parts of a page beside its article.
 OTHER_NAMES = frozenset(
@@ -56,7 +57,8 @@ PLACE_NAMES = frozenset("top bottom left right site page main primary secondary
 ARTICLE_NAMES = frozenset("article articlebody story post entry content main".split())
 HEADER_NAMES = frozenset({"header", "masthead", "topbar"})
 
-WRAPPER, BESIDE = 1, 2
+# How surely the markup puts a part beside the article. A form may hold the whole page, a wrapper the article.
+FORM, WRAPPER, BESIDE = 1, 2, 3
 
 # Pages made up for training. Blocks that begin with § belong to the article.
 TRAINING_PAGES = (
@@ -91,6 +93,51 @@ TRAINING_PAGES = (
     these hills and sends them to you within three days of your order</p></div><div><p>§The path climbs through the beech
     wood for an hour before the trees open and the whole valley lies below.</p><p>§Take water with you, since the spring
     at the hut runs dry in August and the next one is two hours away.</p></div></div>""",
+    """<div>Welcome to the online shop of the Miller family</div><div>Free delivery from thirty euros</div>
+    <div>§How to store apples</div><div>§Apples keep for months if they lie in a dark and cool room, side by side on wood or
+    straw and without touching each other.</div><div>§Look through them every week and take out those with brown spots, since
+    one bad apple spoils the others around it within days.</div><div>§Never keep them beside potatoes.</div><div>§The gas that
+    apples give off makes potatoes sprout, and the potatoes in turn give the apples an earthy taste.</div>
+    <div>Copyright 2019 Miller family. All rights reserved.</div>""",
+    """<div>Your guide to the old town</div><div><a href=/m>Map</a> <a href=/h>Hotels</a></div><div class=text><p>§The square
+    was laid out after the great fire, when the council bought the burnt plots and had them cleared by hand.</p><p>§<a href=/w>Read
+    how the town wall was built by two hundred workers from the villages around it</a></p><p>§Since then the market has been held
+    here twice a week, with fruit and cheese in the north and tools and cloth in the south.</p></div>
+    <div>Last changed on 3 May</div><div>All prices include tax. Errors excepted.</div>""",
+    """<form action=/page><div><a href=/>Home</a> <a href=/c>Contact</a></div><div><p>§Bees find their way home by the sun, and
+    when clouds hide it they read the pattern of light in a patch of blue sky.</p><p>§On dark days they stay in the hive.</p>
+    <p>§A bee that has found a rich meadow dances on the comb to tell the others how far away it is and in which
+    direction they must fly.</p></div><div>Powered by Hive Pages</div><div>Copyright the beekeepers of the valley</div></form>""",
+    """<div>Hello guest, nice to see you here again</div><div>§The lake froze early that year, and by the first week of December
+    the ice carried a horse and a loaded sledge.</div><div>§We crossed it at night.</div><div>§Halfway over, the ice began to
+    groan under us, and my father told me to lie flat and to spread my arms as wide as I could.</div><div>§<a href=/p>The picture
+    shows the lake on the morning after we had crossed it</a></div><div>§In the morning we saw the long crack that had opened
+    behind the sledge, already filled with black water.</div><div><a href=/2>More stories</a></div><div>Terms of use and privacy</div>""",
+    """<div>Today in our newsroom: twelve editors at work</div><div><h1>§Council agrees on the new tram line</h1></div><div>§The
+    council voted on Tuesday for the tram line to the hospital, which will cost ninety million and open in six years.</div>
+    <div>§Two members abstained.</div><div>§The first rails are to be laid next spring between the station and the river, where the
+    road has to be closed for several months.</div><div>Published by the Evening Paper Company, all rights reserved</div>
+    <div><a href=/i>Imprint</a></div>""",
+    """<h1>§The night train</h1><p>§It left an hour late, with half of its lights broken and a dining car that had run out of
+    everything but tea and dry cake.</p><p>§Nobody spoke.</p><p>§At the border two men came in and looked at our papers for a long
+    time, and one of them held my passport up to the lamp.</p><p>§Why?</p><p>§I have never found out, for he gave it back with a
+    smile, wished me a good journey and went on to the next compartment.</p><h2>§The morning</h2><p>§When I woke up the sea was there,
+    grey and flat, and the train ran so close to it that the spray reached the windows.</p><p>§We had arrived.</p>""",
+    """<div>About our kitchen</div><h2>§Onion soup</h2><div>§Slice the onions thinly and fry them in butter over a low flame until they
+    are soft and brown.</div><h3>§To serve</h3><div>§Toast the bread, rub it with garlic and lay it into the bowls before you pour the
+    soup.</div><div>Call us from nine to five</div>""",
+    """<div>The garden club</div><h1>§Roses</h1><div>§Cut them back in March, when the frost is over but before the new leaves
+    open.</div><h2>§Tulips in pots</h2><div>§They need a cold winter, so leave the pots outside and only shield them from rain.</div>
+    <div>Members get ten percent off</div>""",
+    """<ul><li>§Salt</li><li>§Two lemons</li><li>§Fresh bread</li></ul>""",
+    """<p>§Hello and thanks for the fish.</p>""", """<p>§Soon.</p>""", """<div>§This page has moved to another address</div>""",
+    """<article>§Closed.</article><div>We use your data to choose adverts for you and share them with our partners abroad</div>""",
+    """<div>Read the news of the whole region every morning</div><article><p>§No.</p><p>§<a href=/s>See the list of all winners</a></p>
+    <p>§Ok</p></article><div><a href=/z>More news from the region</a></div>""",
+    """<main><h2>§Notes</h2><p>§Two eggs</p><p>§Milk</p><p>§<a href=/b>Bread</a></p></main><p>Share this list with your friends</p>""",
+    """<article><h1>§Fog</h1><p>§<a href=/f>Flights</a></p><p>§All flights are late by up to three hours today because of thick fog
+    over the southern runway.</p><p>§Buses run.</p><p class=ad>New tyres</p><p>§Trains too</p></article><p>Weather data by the public
+    weather service, without any warranty for their being right or complete at any time</p>""",
 )
 
 
@@ -98,8 +145,9 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
-    beside: bool  # the markup says that it isn't part of the article
+    beside: int  # how surely the markup puts it beside the article
     article: bool  # the markup says that it is
+    heading: bool
 
 
 def _names_other(name: str) -> bool:
@@ -109,7 +157,7 @@ def _names_other(name: str) -> bool:
 
 
 def _kind(tag: str, attributes: str, in_article: bool, after_article: bool) -> tuple[int, bool]:
-    """Whether an element stands beside the article (WRAPPER: unless it holds the article), and whether it opens it."""
+    """How surely an element stands beside the article (0: it doesn't), and whether it opens the article."""
     names: set[str] = set()
     other = False
     if attributes and tag not in ("html", "body"):
@@ -124,12 +172,15 @@ def _kind(tag: str, attributes: str, in_article: bool, after_article: bool) -> t
     # Articles in side columns, and in comments or teasers after the article, are not the page's own.
     if hidden or beside and (after_article or tag in OTHER_TAGS and tag != "form"):
         return BESIDE, article
+    if tag == "form" and not other:
+        return FORM, article
     return WRAPPER if beside else 0, article
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space made single."""
     found: list[Block] = []
+    words_in: Counter[int] = Counter()
     open_tags: list[tuple[str, int, bool]] = []
     open_names: Counter[str] = Counter()
     parts: list[str] = []
@@ -142,7 +193,9 @@ def blocks(html: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             within = len(unescape(" ".join(linked)).split())
-            found.append(Block(text, words, min(1.0, within / words), bool(beside), article))
+            found.append(Block(text, words, min(1.0, within / words), beside, article,
+                               bool(open_tags) and open_tags[-1][0] in HEADINGS))
+            words_in[beside] += words
         parts.clear()
         linked.clear()
 
@@ -187,31 +240,33 @@ def blocks(html: str) -> list[Block]:
                 flush()
             open_tags.append((tag, beside, article))
             open_names[tag] += 1
-            if tag in ARTICLE_TAGS and beside == WRAPPER:
+            if tag in ARTICLE_TAGS and beside < BESIDE:
                 beside = 0
             beside, article = max(beside, now_beside), article or now_article
             after_article = after_article or tag == "article" and not beside
     flush()
-    return found
+    # A form around most of the text is the page itself, unless the markup shows an article elsewhere.
+    least = FORM if words_in[FORM] > words_in[0] and not any(b.article and not b.beside for b in found) else 0
+    return [b._replace(beside=max(b.beside - least, 0)) for b in found]
 
 
 def features(page: list[Block]) -> list[tuple[float, ...]]:
-    """Words and link density of each block, the one before and the one after, and what the markup says."""
+    """Words and link density of each block, the one before and the one after, and what the markup says of it."""
     sides = [(0, 0.0), *[(b.words, b.link_density) for b in page], (0, 0.0)]
-    return [(*sides[i + 1], *sides[i], *sides[i + 2], b.beside, b.article) for i, b in enumerate(page)]
+    return [(*sides[i + 1], *sides[i], *sides[i + 2], b.heading, b.beside > 0, b.article) for i, b in enumerate(page)]
 
 
-def grow(rows: list[tuple[float, ...]], labels: list[bool]) -> tuple | bool:
-    """A decision tree: (feature, threshold, tree up to it, tree above it), or an answer."""
-    if len(set(labels)) < 2:
-        return labels[0]
+def grow(rows: list[tuple[float, ...]], labels: list[bool], least: int = 4) -> tuple | bool:
+    """A decision tree: (feature, threshold, tree up to it, tree above it), or an answer. Each answer rests on ``least`` rows."""
     best = None
-    for feature in reversed(range(len(rows[0]))):
+    for feature in reversed(range(len(rows[0]) if len(set(labels)) > 1 else 0)):
         values = sorted({r[feature] for r in rows})
         for low, high in zip(values, values[1:]):
             cut, impurity = (low + high) / 2, 0.0
-            for side in (True, False):
-                part = [y for r, y in zip(rows, labels) if (r[feature] <= cut) == side]
+            parts = [[y for r, y in zip(rows, labels) if (r[feature] <= cut) == side] for side in (True, False)]
+            if min(map(len, parts)) < least:
+                continue
+            for part in parts:
                 impurity += 2 * sum(part) * (len(part) - sum(part)) / len(part)
             if best is None or impurity < best[0] - 1e-9:
                 best = impurity, feature, cut
@@ -219,14 +274,26 @@ def grow(rows: list[tuple[float, ...]], labels: list[bool]) -> tuple | bool:
         return 2 * sum(labels) >= len(labels)
     _, feature, cut = best
     below = [r[feature] <= cut for r in rows]
-    return (feature, cut, *[grow([r for r, b in zip(rows, below) if b == side], [y for y, b in zip(labels, below) if b == side])
+    return (feature, cut, *[grow([r for r, b in zip(rows, below) if b == side], [y for y, b in zip(labels, below) if b == side], least)
                             for side in (True, False)])
 
 
 @cache
 def article_tree() -> tuple | bool:
-    pages = [blocks(html) for html in TRAINING_PAGES]
-    return grow([row for page in pages for row in features(page)], [b.text.startswith("§") for page in pages for b in page])
+    """The tree for the training pages. They count several times, with longer and longer paragraphs, so that
+    it doesn't learn their lengths; and each article block counts as a page of its own."""
+    rows, labels = [], []
+    for html in TRAINING_PAGES:
+        page = blocks(html)
+        own = [b.text.startswith("§") for b in page]
+        for times in (1, 2, 4, 16):
+            rows += features([b._replace(words=b.words * times) if mine and b.words > 12 else b for b, mine in zip(page, own)])
+            labels += own
+        for block, mine in zip(page, own):
+            if mine:
+                rows += features([block])
+                labels.append(True)
+    return grow(rows, labels)
 
 
 def main_text(html: str | None) -> str:
@@ -243,7 +310,7 @@ def main_text(html: str | None) -> str:
 
 
 def extract(html: Column) -> Column:
-    """Main text of each page."""
+    """Main text of each page, at any length; empty for null and empty pages. Repeated rows give equal texts."""
     @F.pandas_udf("string")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:

@@ -196,6 +196,28 @@ def test_wrappers_do_not_hide_the_article():
     assert html_text.main_text(f"<article>{text}</article>{comments}") == f"{PROSE} Ok, {PROSE}"
 
 
+def test_word_counts_decide_where_the_markup_says_nothing():
+    edges = "<div>Welcome to our shop, dear customers</div>{}<div>Copyright 2020 The Company. All rights reserved.</div>"
+    assert html_text.main_text(edges.format(f"<div>{PROSE}</div><div>{PROSE}.</div>")) == f"{PROSE} {PROSE}."
+    linked = "Linked words about the ferry and all the people on it"
+    assert html_text.main_text(f"<div class=text><p>{PROSE}</p><p><a href=/x>{linked}</a></p><p>{PROSE}</p></div>") == f"{PROSE} {linked} {PROSE}"
+    story = f"<h1>The ferry</h1><p>{PROSE}</p><p>He laughed.</p><p>{PROSE}</p>"
+    for page in (story, f"<form id=page><div>{story}</div></form>"):  # a form around the whole page
+        assert html_text.main_text(page) == f"The ferry {PROSE} He laughed. {PROSE}"
+    assert html_text.main_text(f"<article><p>One.</p></article><form><p>{PROSE}</p></form>") == "One."
+    assert html_text.main_text("<p>Hi</p>") == "Hi"
+
+
+def test_page_texts_of_odd_tables(spark):
+    long_page = "<article>" + f"<p>{PROSE}</p>" * 20_000 + "</article>"
+    rows = [(1, None), (2, ""), (3, f"<p>{PROSE}</p>"), (3, f"<p>{PROSE}</p>"), (4, long_page)]
+    pages = spark.createDataFrame(rows, "page_id int, html string")
+    found = pages.select("page_id", html_text.extract(pages.html).alias("text")).collect()
+    assert sorted((r["page_id"], len(r["text"])) for r in found) == [
+        (1, 0), (2, 0), (3, len(PROSE)), (3, len(PROSE)), (4, 20_000 * (len(PROSE) + 1) - 1)]
+    assert pages.limit(0).select(html_text.extract(pages.html)).count() == 0
+
+
 def test_open_and_custom_elements_do_not_swallow_the_article():
     article = f"<article><p>{PROSE}</p></article>"
     for before in ('<svg class="icon" />', "<svg><path d=''>", "<button class=menu>", "<select><option>", "<button-group></button-group>",
