@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Java's "$" also matches before a final line terminator, so a trailing "\r"
 # would slip through; "\z" is the true end of the text.
 _INTEGER = r"^-?[0-9]+\z"
-_DECIMAL = r"^-?([0-9]+)(\.([0-9]+))?\z"
 
 
 def decode_trailing_flag(line: Column, one: str, zero: str) -> Column:
@@ -46,7 +45,9 @@ def field(parts: Column, i: int) -> Column:
 
 def strict_long(text: Column) -> Column:
     """An optional '-' and ASCII digits within bigint range, else NULL."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    value = text.try_cast("long")
+    # Most texts are written as the number is; only others, such as 007 or +7, need the slower pattern.
+    return F.when((value.cast("string") == text) | text.rlike(_INTEGER), value)
 
 
 def is_bad_long(text: Column) -> Column:
@@ -57,20 +58,12 @@ def strict_decimal(text: Column, precision: int = 28, scale: int = 8) -> Column:
     """An optional '-', ASCII digits and optionally '.' and digits, whose value
     is exact in decimal(precision, scale); anything else is NULL.
 
-    The cast to decimal(precision, scale) rounds away extra fraction digits,
-    so the value is exact when a wider cast (10 more fraction digits, same
-    integer range) agrees with it. Text with still more fraction digits takes
-    the digit-counting path."""
-    wide_scale = scale + 10
-    dot = F.instr(text, ".")
-    frac_len = F.when(dot > 0, F.length(text) - dot).otherwise(F.lit(0))
-    narrow = text.try_cast(f"decimal({precision},{scale})")
-    wide = text.try_cast(f"decimal({precision + 10},{wide_scale})")
-    int_digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL, 1), "^0+", "")
-    frac_digits = F.regexp_replace(F.regexp_extract(text, _DECIMAL, 3), "0+$", "")
-    slow_exact = (F.length(int_digits) <= precision - scale) & (F.length(frac_digits) <= scale)
-    exact = F.when(frac_len <= wide_scale, narrow.isNotNull() & (wide == narrow)).otherwise(slow_exact)
-    return F.when(text.rlike(_DECIMAL) & exact, narrow)
+    A value is exact if it has at most precision - scale digits before the point, leading
+    zeros aside, and at most ``scale`` after it, trailing zeros aside. One pattern checks
+    that, since this runs for every amount of every line."""
+    exact = (rf"^-?(?=[0-9])0*+[0-9]{{0,{precision - scale}}}"
+             rf"(\.(?=[0-9])[0-9]{{0,{scale}}}0*)?\z")
+    return F.when(text.rlike(exact), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def is_bad_decimal(text: Column, precision: int = 28, scale: int = 8) -> Column:

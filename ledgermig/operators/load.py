@@ -10,11 +10,15 @@ skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermig.functions import text as txt
-from ledgermig.operators.staging import fence
+from ledgermig.functions.fence import fence
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, BUCKET_FILE_FIELDS, HEADER_COLUMNS, HEADER_FILE_FIELDS
 
@@ -119,29 +123,28 @@ def parse_load_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Typed rows of load-file lines (``line`` plus context columns). Blank
     lines are skipped; a bad number or a wrong field count fails the line."""
     layout = BUCKET_FILE_FIELDS if kind == "bucket" else HEADER_FILE_FIELDS
-    parts = txt.split_fields(F.col("line"))
-    typed, bad = {}, []
-    for i, (name, t) in enumerate(layout):
-        raw = txt.field(parts, i)
-        v = txt.strict_long(raw) if t == "long" else txt.strict_decimal(raw)
-        typed[name] = v
-        bad.append(raw.isNotNull() & v.isNull())
-    any_bad = bad[0]
-    for b in bad[1:]:
-        any_bad = any_bad | b
+    # Each expensive value is its own projection, so it is computed once per line.
+    split = lines.select("*", txt.split_fields(F.col("line")).alias("_parts"))
+    raw = split.select(*lines.columns, F.size("_parts").alias("_n_fields"),
+                       *[txt.field(F.col("_parts"), i).alias(f"_t_{name}") for i, (name, _) in enumerate(layout)])
+    values = raw.select("*", *[(txt.strict_long if t == "long" else txt.strict_decimal)(F.col(f"_t_{name}")).alias(name)
+                               for name, t in layout])
+    any_bad = reduce(or_, [F.col(f"_t_{name}").isNotNull() & F.col(name).isNull() for name, _ in layout])
     reason = (F.when(F.col("line") == "", F.lit("blank"))
-              .when(F.size(parts) != len(layout), F.lit("field_count"))
+              .when(F.col("_n_fields") != len(layout), F.lit("field_count"))
               .when(any_bad, F.lit("bad_number")))
-    out = lines.select("*", *[v.alias(k) for k, v in typed.items()], reason.alias("reason"))
+    out = values.select(*lines.columns, *[name for name, _ in layout], reason.alias("reason"))
     return fence(out.withColumn(
         "status", F.when(F.col("reason") == "blank", F.lit(SKIPPED))
         .when(F.col("reason").isNotNull(), F.lit(FAILED))))
 
 
-def mark_load(parsed: DataFrame, existing: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def mark_load(parsed: DataFrame, existing: DataFrame, key: list[str], order: list[str],
+              incoming: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Statuses for parsed load-file rows: parse failures and blanks first,
-    then key repeats among the remaining rows."""
-    clean = parsed.filter(F.col("status").isNull()).drop("status", "reason")
+    then key repeats among the remaining rows, which ``incoming`` first turns
+    into rows of the target table."""
+    clean = incoming(parsed.filter(F.col("status").isNull()).drop("status", "reason"))
     rest = parsed.filter(F.col("status").isNotNull())
     marked = mark_repeats(clean, existing, key, order)
     return marked.unionByName(rest, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermig.functions import text as txt
+from ledgermig.functions.fence import fence
 from ledgermig.functions.time import epoch_seconds
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import ACCUMULATOR_FIELDS, BALANCE_FIELDS
@@ -89,18 +90,6 @@ def parse_staging(lines: DataFrame, feed: str, rules: Rules = DEFAULT_RULES) ->
     return fence(out)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop later filters from being pushed below this point.
-
-    A filter on ``reason`` pushed through the projections above would inline
-    the whole parser into the filter condition and compute it twice per line;
-    a one-row ``inline`` is a generator the optimizer does not push through,
-    and it is evaluated inside the same generated code.
-    """
-    cols = df.columns
-    return df.select(F.inline(F.array(F.struct(*cols))))
-
-
 def staged_rows(parsed: DataFrame) -> DataFrame:
     """Rows that enter the staging table (clean or bad_time)."""
     return parsed.filter(F.col("reason").isNull() | (F.col("reason") == "bad_time"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import time
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,13 +258,8 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
 
     def marked_buckets():
         p = _parsed_load_file(spark, files["load_buckets"], "bucket", feed)
-        clean = p.filter(F.col("status").isNull())
-        if feed == BALANCE:
-            clean = load.incoming_balance_buckets(clean, rules)
-        else:
-            clean = load.incoming_accumulator_buckets(clean)
-        p = clean.unionByName(p.filter(F.col("status").isNotNull()), allowMissingColumns=True)
-        return load.mark_load(p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER)
+        incoming = partial(load.incoming_balance_buckets, rules=rules) if feed == BALANCE else load.incoming_accumulator_buckets
+        return load.mark_load(p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER, incoming)
     run.write(f"{tag}-marked-buckets", marked_buckets, out["marked_buckets"])
 
     def buckets():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermig import storage
+from ledgermig.functions.fence import fence
 from ledgermig.sources.pieces import number_pieces
 
 BALANCE = "balance"
@@ -41,7 +42,8 @@ def landing_files(feed_lines: DataFrame) -> DataFrame:
     """Every distinct landing path with its parts (feed NULL for other names)."""
     paths = feed_lines.select("path").distinct()
     p = path_parts(F.col("path"))
-    return paths.select("path", *[v.alias(k) for k, v in p.items()])
+    # Fenced, so that a filter on the parts takes each path apart once, not once a line.
+    return fence(paths).select("path", *[v.alias(k) for k, v in p.items()])
 
 
 def select_feed_files(feed_lines: DataFrame) -> DataFrame:

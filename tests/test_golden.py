@@ -135,3 +135,15 @@ def test_g5_tolerant_load_audit(spark):
     assert (ok.records, ok.loaded, ok.failed, ok.skipped, ok.error) == (5, 2, 2, 1, None)
     bad = load.load_audit(_g5_marked(spark, 1), ["file"]).collect()[0]
     assert (bad.records, bad.loaded, bad.failed, bad.skipped, bad.error) == (5, 0, 2, 3, "error_budget_exceeded")
+
+
+def test_a_load_line_is_taken_apart_once(spark):
+    lines = spark.createDataFrame([("f1", 1, "100|1|764|-12.50|0|")], "file string, shard int, line string")
+    parsed = load.parse_load_lines(lines, "bucket")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    # Each of the six numbers is checked by one pattern.
+    assert plan.count("RLIKE") == 6
+    row = parsed.first()
+    assert (row.obj_id0, row.rec_id, row.rec_id2, str(row.current_bal), row.valid_from, row.valid_to, row.status) == (
+        100, 1, 764, "-12.50000000", 0, None, None)
