@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermig.functions.fence import fence
 from ledgermig.operators import staging
 from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES, Rules
@@ -32,6 +33,8 @@ from ledgermig.sources.landing import ACCUMULATOR, BALANCE, path_parts
 from ledgermig.sources.tables import Tables
 
 FEEDS = (BALANCE, ACCUMULATOR)
+# Micro-batches, at most, for the landing files that are present when a quarantine run starts.
+ARRIVAL_BATCHES = 16
 
 
 def landing_stream(spark: SparkSession, source_dir: str, pattern: str = "feed_lines*.parquet",
@@ -44,10 +47,16 @@ def landing_stream(spark: SparkSession, source_dir: str, pattern: str = "feed_li
     return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
+def landing_files_present(spark: SparkSession, source_dir: str, pattern: str = "feed_lines*.parquet") -> int:
+    """How many files ``landing_stream`` would find now."""
+    return len(spark.read.schema(TABLES["feed_lines"]).parquet(f"{source_dir.rstrip('/')}/{pattern}").inputFiles())
+
+
 def annotate(lines: DataFrame) -> DataFrame:
     """Lines with their file's batch, shard, file name, feed and valid/ flag."""
     p = path_parts(F.col("path"))
-    out = lines.select("*", *[v.alias(k) for k, v in p.items()])
+    # Fenced, so that the filter reads the parts instead of taking the path apart for each of its conditions.
+    out = fence(lines.select("*", *[v.alias(k) for k, v in p.items()]))
     return out.filter(F.col("feed").isNotNull() & F.col("shard").isNotNull() & F.col("well_formed")).drop("well_formed")
 
 
@@ -77,9 +86,15 @@ def ingest(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DE
 
 
 def quarantine_arrivals(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES,
-                        max_files: int = 1) -> None:
+                        max_files: int | None = None) -> None:
     """Quarantine rejected lines as landing files arrive, ``max_files`` to a micro-batch, with the
-    time at which each line's file arrived and at which it was quarantined."""
+    time at which each line's file arrived and at which it was quarantined.
+
+    By default a micro-batch takes one file, or more where that would need over
+    ``ARRIVAL_BATCHES`` of them: each has a fixed cost, for which later files would wait."""
+    if max_files is None:
+        present = landing_files_present(spark, source_dir)
+        max_files = max(1, -(-present // ARRIVAL_BATCHES))
     arrived = F.col("_metadata.file_modification_time").alias("arrived")
     stream = annotate(landing_stream(spark, source_dir, max_files=max_files).select("*", arrived))
 

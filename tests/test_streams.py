@@ -9,6 +9,7 @@ import pytest
 
 from ledgermig.jobs import streams
 from ledgermig.schemas import TABLES
+from ledgermig.streaming import landing
 from tests.fixtures import BALANCE_FEED, feed_rows
 
 
@@ -42,3 +43,11 @@ def test_each_arrival_has_its_delay(spark, deliver):
     rows = sorted(streams.stream_reject_latency(spark, deliver("0002")).collect())
     assert [(r["batch_id"], r["lines"], r["rejected"]) for r in rows] == [(0, 12, 1), (1, 12, 1)]
     assert all(0 <= r["mean_delay"] <= r["longest_delay"] < 600 for r in rows)
+
+
+def test_many_waiting_files_share_micro_batches(spark, deliver):
+    for n in range(landing.ARRIVAL_BATCHES + 1):
+        root = deliver(f"{n:04}")
+    rows = streams.stream_reject_latency(spark, root).collect()
+    assert len(rows) <= landing.ARRIVAL_BATCHES
+    assert (sum(r["lines"] for r in rows), sum(r["rejected"] for r in rows)) == (12 * 17, 17)
