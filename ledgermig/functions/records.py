@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,9 +12,10 @@ from pyspark.sql import types as T
 def number_text(col: Column, data_type: T.DataType) -> Column:
     """Plain decimal text without trailing zeros (``-123.45``, ``0.5``, ``5``)."""
     if isinstance(data_type, T.DecimalType) and data_type.scale > 0:
-        # A cast to string would write small numbers with an exponent in sessions without ANSI SQL.
-        plain = F.regexp_replace(F.format_number(col, data_type.scale), ",", "")
-        return F.regexp_replace(plain, r"\.?0+$", "")
+        # A cast to string writes numbers below 0.000001 with an exponent in sessions without ANSI SQL.
+        small = F.abs(col) < F.lit(Decimal("0.000001"))
+        plain = F.when(small, F.replace(F.format_number(col, data_type.scale), F.lit(","))).otherwise(col.cast("string"))
+        return F.rtrim(F.rtrim(plain, F.lit("0")), F.lit("."))
     return col.cast("string")
 
 

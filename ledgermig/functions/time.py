@@ -24,8 +24,8 @@ def epoch_seconds(text: Column) -> Column:
     date = text.substr(F.lit(1), F.lit(10))
     clock = text.substr(n - F.lit(7), F.lit(8))
     canonical = F.concat(date, F.lit(" "), clock, F.lit("Z"))
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.when(text.rlike(_DATE_TIME), F.unix_seconds(parsed))
+    # A cast reads this layout many times faster than a date pattern does.
+    return F.when(text.rlike(_DATE_TIME), F.unix_seconds(canonical.try_cast("timestamp")))
 
 
 def is_bad_time(text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,16 +49,20 @@ def incoming_accumulator_buckets(transformed: DataFrame) -> DataFrame:
 def mark_repeats(incoming: DataFrame, existing: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """Add ``status`` and ``reason``: failed for a key already in ``existing``
     (``existing_key``) or repeating an incoming row that comes first by
-    ``order`` ascending, nulls last (``repeated_key``); else loaded."""
-    present = existing.select(*key).distinct().withColumn("_exists", F.lit(True))
-    flagged = incoming.join(present, key, "left")
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    flagged = flagged.withColumn("_rn", F.row_number().over(w))
-    reason = (F.when(F.col("_exists"), F.lit("existing_key"))
+    ``order`` ascending, nulls last (``repeated_key``); else loaded. A key with a null is never an existing one.
+
+    The existing keys are sorted in with the incoming rows, ahead of those of the
+    same key, so that one shuffle and one sort find both kinds of repeats."""
+    known = reduce(and_, [F.col(c).isNotNull() for c in key])
+    taken = existing.filter(known).select(*key, F.lit(True).alias("_exists"))
+    rows = incoming.withColumn("_exists", F.lit(False)).unionByName(taken, allowMissingColumns=True)
+    w = Window.partitionBy(*key).orderBy(F.col("_exists").desc(), *[F.col(c).asc_nulls_last() for c in order])
+    flagged = rows.withColumns({"_rn": F.row_number().over(w), "_taken": F.first("_exists").over(w)}).filter(~F.col("_exists"))
+    reason = (F.when(F.col("_taken"), F.lit("existing_key"))
               .when(F.col("_rn") > 1, F.lit("repeated_key")))
     return flagged.withColumn("reason", F.coalesce(F.col("reason"), reason) if "reason" in incoming.columns else reason) \
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(FAILED))) \
-        .drop("_exists", "_rn")
+        .drop("_exists", "_taken", "_rn")
 
 
 def aborted_scopes(marked: DataFrame, budget: int, scope: list[str], file_col: str = "file") -> list[tuple]:
@@ -101,13 +105,13 @@ def append_rows(table: DataFrame, marked: DataFrame, columns: list[str]) -> Data
 def load_audit(marked: DataFrame, group: list[str]) -> DataFrame:
     """Per ``group``: records, loaded, failed, skipped (records - loaded - failed) and error."""
     s = F.col("status")
-    return marked.groupBy(*group).agg(
+    # The largest text of a group can only be found in sorted rows, so rows are first counted per error.
+    counts = marked.groupBy(*group, "error").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum((s == LOADED).cast("long")).alias("loaded"),
         F.sum((s == FAILED).cast("long")).alias("failed"),
-        F.max("error").alias("error"),
-    ).withColumn("skipped", F.col("records") - F.col("loaded") - F.col("failed")) \
-        .select(*group, "records", "loaded", "failed", "skipped", "error")
+    ).withColumn("skipped", F.col("records") - F.col("loaded") - F.col("failed"))
+    return rollup_audit(counts, group)
 
 
 def rollup_audit(audit: DataFrame, group: list[str]) -> DataFrame:

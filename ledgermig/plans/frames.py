@@ -35,7 +35,7 @@ def feed_lines_of(tables: Tables, feed: str, batch: str | None = None) -> DataFr
     lines = tables.feed_lines.filter(F.col("path").endswith(FEED_FILE_SUFFIX[feed]))
     if batch is not None:
         lines = lines.filter(path_parts(F.col("path"))["batch"] == batch)
-    chosen = _materialized(select_feed_files(lines))
+    chosen = materialized(select_feed_files(lines))
     if chosen.count() <= BROADCAST_ROW_LIMIT:
         chosen = F.broadcast(chosen)
     return spread(data_lines(chosen_lines(lines, chosen)), tables.feed_lines)
@@ -73,7 +73,7 @@ def accumulator_rows(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str |
                                              accumulator_codes(tables, rules))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -82,13 +82,13 @@ def _materialized(df: DataFrame) -> DataFrame:
 def transform_balances(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str | None = None,
                        keep: tuple[str, ...] = ()) -> DataFrame:
     """Numbered balance buckets: shard, obj_id0, rec_id, rec_id2, current_bal, valid_from, valid_to."""
-    numbered = transform.number_balance_buckets(_materialized(balance_rows(tables, rules, batch)), rules)
+    numbered = transform.number_balance_buckets(materialized(balance_rows(tables, rules, batch)), rules)
     return numbered.select(*transform.BUCKET_OUT, *keep)
 
 
 def transform_accumulators(tables: Tables, rules: Rules = DEFAULT_RULES, batch: str | None = None,
                            keep: tuple[str, ...] = ()) -> DataFrame:
-    numbered = transform.number_accumulator_buckets(_materialized(accumulator_rows(tables, rules, batch)), rules)
+    numbered = transform.number_accumulator_buckets(materialized(accumulator_rows(tables, rules, batch)), rules)
     return numbered.select(*transform.BUCKET_OUT, *keep)
 
 

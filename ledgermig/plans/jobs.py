@@ -11,18 +11,24 @@ feed and shard, numbered buckets and headers, and load files of at most
 ``chunk_rows`` lines per shard.
 
 Load (per feed): load files are scanned with their file names, typed, and
-key repeats rejected against the current target state; headers are loaded
-before buckets; rejected lines go to the quarantine under the feed, every
-load file gets an audit row, and the new state is written as a whole.
+key repeats rejected against the current target state; rejected lines go to
+the quarantine under the feed, every load file gets an audit row, and the new
+state is written as a whole.
+
+Steps that do not read each other's tables run at the same time, so that the
+last tasks of one step leave no executor idle.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +39,7 @@ from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS, TABLES
 from ledgermig.session import work_root
-from ledgermig.sources.chunks import scan_chunks, write_chunks
+from ledgermig.sources.chunks import chunk_names, scan_chunks, write_chunks
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, landing_files, path_parts, replace_staging
 from ledgermig.sources.tables import CATALOG, Tables
 
@@ -66,6 +72,14 @@ class Run:
         self.timings[step] = time.time() - start
         self.mark(step)
 
+    def together(self, *actions: Callable[[], object]) -> list:
+        """Run ``actions``, which may hold several steps each, at the same time, and return their results.
+        If one fails, the others still finish before its error is raised."""
+        with ThreadPoolExecutor(len(actions)) as pool:
+            # Each call gets its own copy of the session's job settings.
+            started = [pool.submit(inheritable_thread_target(self.spark)(action)) for action in actions]
+        return [s.result() for s in started]
+
     def write(self, step: str, df_fn, out: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> str:
         def action():
@@ -130,16 +144,19 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         "load_headers": run.path(prefix + "loadfiles", feed, HEADER_FILE),
     }
     # Each line is parsed once; staging and quarantine are cut from the result.
-    run.write(f"{tag}-parsed", lambda: frames.parsed_feed(tables, feed, rules, batch), out["parsed"])
+    run.write(f"{tag}-parsed", lambda: staging.without_clean_lines(frames.parsed_feed(tables, feed, rules, batch)), out["parsed"])
 
     def parsed():
         return storage.read_table(spark, out["parsed"])
 
-    if staging_root:
-        run.step(f"{tag}-staging", lambda: replace_staging(staging.staging_table(parsed(), feed), out["staging"], shards))
-    else:
-        run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
-    run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
+    def stage():
+        if staging_root:
+            run.step(f"{tag}-staging", lambda: replace_staging(staging.staging_table(parsed(), feed), out["staging"], shards))
+        else:
+            run.write(f"{tag}-staging", lambda: staging.staging_table(parsed(), feed), out["staging"], ["shard"])
+
+    def reject():
+        run.write(f"{tag}-rejects", lambda: staging.rejected_lines(parsed()).drop("feed"), out["rejects"], ["shard"])
 
     def rows():
         # The raw text stays behind: joins and numbering move only what buckets are made of.
@@ -148,28 +165,35 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
             return frames.balance_rows(tables, rules, timed=timed)
         return frames.accumulator_rows(tables, rules, timed=timed)
 
-    # Numbering first sizes the groups, then numbers them: two passes, which
-    # read the written rows instead of running the code-resolution join twice.
-    run.write(f"{tag}-rows", rows, out["rows"])
-
     def buckets():
         number = (transform.number_balance_buckets if feed == BALANCE
                   else transform.number_accumulator_buckets)
         return number(storage.read_table(spark, out["rows"]), rules).select(*transform.BUCKET_OUT)
 
-    run.write(f"{tag}-buckets", buckets, out["buckets"], ["shard"])
     def chunks(src: str, cols: list[str], dst: str):
         def action():
             df = storage.read_table(spark, src)
             write_chunks(df.select("shard", format_record(df, cols).alias("line")), dst, rules.chunk_rows)
         return action
 
-    run.step(f"{tag}-loadfile-buckets", chunks(out["buckets"], BUCKET_COLUMNS[:6], out["load_buckets"]))
-    if with_headers:
+    def bucket_files():
+        run.write(f"{tag}-buckets", buckets, out["buckets"], ["shard"])
+        run.step(f"{tag}-loadfile-buckets", chunks(out["buckets"], BUCKET_COLUMNS[:6], out["load_buckets"]))
+
+    def header_files():
+        # Headers need no numbers: they are the distinct pairs of the unnumbered rows.
         run.write(f"{tag}-headers",
-                  lambda: transform.distinct_headers(storage.read_table(spark, out["buckets"]), rules),
+                  lambda: transform.distinct_headers(storage.read_table(spark, out["rows"]), rules),
                   out["headers"], ["shard"])
         run.step(f"{tag}-loadfile-headers", chunks(out["headers"], ["obj_id0", "rec_id"], out["load_headers"]))
+
+    def load_files():
+        # Numbering first sizes the groups, then numbers them: two passes, which
+        # read the written rows instead of running the code-resolution join twice.
+        run.write(f"{tag}-rows", rows, out["rows"])
+        run.together(bucket_files, *([header_files] if with_headers else []))
+
+    run.together(load_files, stage, reject)
     return out
 
 
@@ -197,10 +221,14 @@ def read_state(spark: SparkSession, paths: dict[str, str], before: State) -> Sta
                  rd("profiles", "credit_profiles"))
 
 
-def _parsed_load_file(spark: SparkSession, chunk_dir: str, kind: str, feed: str) -> DataFrame:
-    lines = scan_chunks(spark, chunk_dir)
-    parsed = load.parse_load_lines(lines, kind)
-    return parsed.withColumn("feed", F.lit(feed)).withColumn("kind", F.lit(kind))
+def _marked_load_files(spark: SparkSession, chunk_dir: str, kind: str, feed: str,
+                       mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines of the load files under ``chunk_dir``, typed and marked by ``mark``. File names are longer
+    than the lines, so rows are marked with a hash of theirs and get the name back afterwards."""
+    names = chunk_names(spark, chunk_dir).withColumn("_file", F.xxhash64("file"))
+    parsed = load.parse_load_lines(scan_chunks(spark, chunk_dir).withColumn("file", F.xxhash64("file")), kind)
+    marked = mark(parsed).withColumnRenamed("file", "_file")
+    return marked.join(F.broadcast(names), "_file").drop("_file").withColumns({"feed": F.lit(feed), "kind": F.lit(kind)})
 
 
 def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state: State,
@@ -239,10 +267,9 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
 
     if with_headers:
         def marked_headers():
-            p = _parsed_load_file(spark, files["load_headers"], "header", feed)
-            p = p.withColumn("credit_profile", F.lit(rules.unassigned_profile).cast("long"))
-            return load.mark_load(p, state.headers, load.HEADER_KEY, load.HEADER_ORDER)
-        run.write(f"{tag}-marked-headers", marked_headers, out["marked_headers"])
+            return _marked_load_files(spark, files["load_headers"], "header", feed, lambda p: load.mark_load(
+                p, state.headers, load.HEADER_KEY, load.HEADER_ORDER)).withColumn(
+                "credit_profile", F.lit(rules.unassigned_profile).cast("long"))
 
         def headers():
             m = marked(out["marked_headers"])
@@ -252,15 +279,13 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
             profiles = storage.read_table(spark, out["profiles"])
             best = frames.best_profiles(tables, F.broadcast(profiles), rules)
             return credit.assign_profiles(table, best, rules)
-        run.write(f"{tag}-headers", headers, out["headers"])
     else:
         del out["headers"]
 
     def marked_buckets():
-        p = _parsed_load_file(spark, files["load_buckets"], "bucket", feed)
         incoming = partial(load.incoming_balance_buckets, rules=rules) if feed == BALANCE else load.incoming_accumulator_buckets
-        return load.mark_load(p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER, incoming)
-    run.write(f"{tag}-marked-buckets", marked_buckets, out["marked_buckets"])
+        return _marked_load_files(spark, files["load_buckets"], "bucket", feed, lambda p: load.mark_load(
+            p, state.buckets, load.BUCKET_KEY, load.BUCKET_ORDER, incoming))
 
     def buckets():
         m = marked(out["marked_buckets"])
@@ -268,7 +293,6 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         if feed == BALANCE:
             return corrections.open_ended_expiry(table, rules)
         return corrections.negate_positive(table, rules)
-    run.write(f"{tag}-buckets", buckets, out["buckets"])
 
     def marked_all():
         parts = [marked(out["marked_buckets"])]
@@ -280,16 +304,30 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
             df = df.unionByName(p.select(*cols))
         return df
 
-    run.write(f"{tag}-quarantine",
-              lambda: marked_all().filter(F.col("status") == load.FAILED).select(
-                  "shard", "kind", "file", "line", "reason"),
-              out["quarantine"], ["shard"])
-    run.write(f"{tag}-audit", lambda: load.load_audit(marked_all(), ["file", "feed", "shard", "kind"]).drop("feed"),
-              out["audit"])
-    # One row per load file, so the per-shard audit is a rollup of it rather
-    # than another pass over every marked row.
-    run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(storage.read_table(spark, out["audit"]), ["shard", "kind"]),
-              out["shard_audit"])
+    def mark(name: str, marks: Callable[[], DataFrame]):
+        run.write(f"{tag}-marked-{name}", marks, out[f"marked_{name}"])
+        marked(out[f"marked_{name}"])
+
+    def quarantine():
+        run.write(f"{tag}-quarantine",
+                  lambda: marked_all().filter(F.col("status") == load.FAILED).select(
+                      "shard", "kind", "file", "line", "reason"),
+                  out["quarantine"], ["shard"])
+
+    def audit():
+        run.write(f"{tag}-audit", lambda: load.load_audit(marked_all(), ["file", "feed", "shard", "kind"]).drop("feed"),
+                  out["audit"])
+        # One row per load file, so the per-shard audit is a rollup of it rather
+        # than another pass over every marked row.
+        run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(storage.read_table(spark, out["audit"]), ["shard", "kind"]),
+                  out["shard_audit"])
+
+    marks, tables_out = [lambda: mark("buckets", marked_buckets)], [lambda: run.write(f"{tag}-buckets", buckets, out["buckets"])]
+    if with_headers:
+        marks.append(lambda: mark("headers", marked_headers))
+        tables_out.append(lambda: run.write(f"{tag}-headers", headers, out["headers"]))
+    run.together(*marks)
+    run.together(*tables_out, quarantine, audit)
     return out
 
 
@@ -325,9 +363,12 @@ def accumulator_run(run: Run, tables: Tables, state: State | None = None, rules:
 
 def migration_run(run: Run, tables: Tables, rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     """Balance transform and load, then the accumulator transform and load on
-    the state the balance load left."""
-    bal = balance_run(run, tables, rules=rules, prefix="balance/")
-    acc = accumulator_run(run, tables, read_state(run.spark, bal, given_state(tables)), rules, prefix="accumulator/")
+    the state the balance load left. The accumulator transform reads no target table, so it does not wait."""
+    bal, files = run.together(
+        lambda: balance_run(run, tables, rules=rules, prefix="balance/"),
+        lambda: run_transform(run, tables, ACCUMULATOR, rules, prefix="accumulator/"))
+    state = read_state(run.spark, bal, given_state(tables))
+    acc = publish(run, run_load(run, tables, ACCUMULATOR, files, state, rules, prefix="accumulator/"), "accumulator/")
     storage.write_text(run.spark, run.path("CURRENT"), "\n".join(f"{k}={v}" for k, v in acc.items()) + "\n")
     return acc
 

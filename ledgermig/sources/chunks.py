@@ -39,13 +39,19 @@ def scan_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     """Every chunk line under ``chunk_dir`` with its ``file`` and ``shard``,
     blank lines included. A folder without load files has none."""
     df = spark.read.schema("value string").text(chunk_dir)
+    shard = F.substring_index(F.substring_index("_metadata.file_path", "/shard=", -1), "/", 1)
     return df.select(
         F.col("_metadata.file_path").alias("file"),
-        F.regexp_extract("_metadata.file_path", r"/shard=(\d+)/", 1).cast("int").alias("shard"),
+        shard.try_cast("int").alias("shard"),
         F.col("value").alias("line"),
     )
 
 
+def chunk_names(spark: SparkSession, chunk_dir: str) -> DataFrame:
+    """The ``file`` names under ``chunk_dir`` as ``scan_chunks`` gives them, listed without reading the files."""
+    return spark.read.format("binaryFile").load(chunk_dir).select(F.col("_metadata.file_path").alias("file"))
+
+
 def count_file_records(lines: DataFrame, *more: Column) -> DataFrame:
     """Lines per load file, blank ones included, and ``more`` aggregates over them."""
     return lines.groupBy("file").agg(F.count("*").alias("records"), *more)
