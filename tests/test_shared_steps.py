@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from ledgermig.functions import epoch_seconds, number_text
+from ledgermig.jobs import reports
 from ledgermig.operators import load, staging
 from ledgermig.plans import jobs
 
@@ -55,3 +56,8 @@ def test_times_and_amounts_are_read_and_written_without_patterns(spark):
     written = amounts.select("t", number_text(F.col("v"), amounts.schema["v"].dataType).alias("got"))
     assert [r.got for r in written.collect()] == texts
     assert "regexp_replace" not in _plan(written)
+
+
+def test_balance_steps_are_summed_up_once_for_all_periods(spark, sf0001):
+    found = reports.credit_limit_breaches(spark, sf0001)
+    assert any("/balance-steps/" in f for f in found.inputFiles())
