@@ -380,17 +380,26 @@ def shards_of(tables: Tables) -> list[int]:
 
 def shard_runs(run: Run, tables: Tables, staging_root: str, shards: list[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Both feeds of one shard after the other, each load on the bucket table that the
-    one before it left. Completed steps are kept and skipped when the job is resumed."""
-    state = given_state(tables)
-    for n in shards:
-        lines = tables.feed_lines.filter(path_parts(F.col("path"))["shard"] == n)
-        part = tables.with_tables(feed_lines=lines)
-        for feed in (BALANCE, ACCUMULATOR):
-            prefix = f"shard={n}/{feed}/"
-            files = run_transform(run, part, feed, rules, prefix=prefix, staging_root=staging_root, shards=[n],
-                                  with_headers=False)
-            paths = run_load(run, part, feed, files, state, rules, prefix=prefix, with_headers=False)
+    one before it left. Completed steps are kept and skipped when the job is resumed.
+    While a shard is loaded, the next one is transformed, which needs no target table."""
+    def part(n: int) -> Tables:
+        return tables.with_tables(feed_lines=tables.feed_lines.filter(path_parts(F.col("path"))["shard"] == n))
+
+    def transformed(n: int) -> list[dict[str, str]]:
+        return run.together(*[partial(run_transform, run, part(n), feed, rules, prefix=f"shard={n}/{feed}/",
+                                      staging_root=staging_root, shards=[n], with_headers=False)
+                              for feed in (BALANCE, ACCUMULATOR)])
+
+    def loaded(n: int, files: list[dict[str, str]], state: State) -> State:
+        for feed, written in zip((BALANCE, ACCUMULATOR), files):
+            paths = run_load(run, tables, feed, written, state, rules, prefix=f"shard={n}/{feed}/", with_headers=False)
             state = read_state(run.spark, paths, state)
+        return state
+
+    state, files = given_state(tables), transformed(shards[0]) if shards else []
+    for n, following in zip(shards, [*shards[1:], None]):
+        state, files = run.together(partial(loaded, n, files, state),
+                                    partial(transformed, following) if following is not None else list)
     return state.buckets
 
 
