@@ -25,14 +25,16 @@ def update_target_tables(spark: SparkSession, root: str) -> DataFrame:
     the log of changed rows: applied to the old tables it gives the new ones."""
     tables, run = Tables(spark, root), jobs.Run(spark, new_run_dir(spark, "target-update"))
     migrated = jobs.migration_run(run, tables)
-    logs = []
-    for name, columns in (("headers", HEADER_COLUMNS), ("buckets", BUCKET_COLUMNS)):
+
+    def updated(name: str, columns: list[str]) -> DataFrame:
         before, after = tables.table(f"balance_{name}").select(*columns), read_table(spark, migrated[name]).select(*columns)
         stored = run.path("stored", name)
         parts = create_target(before, stored)
         log = read_table(spark, run.write(f"{name}-changes", lambda: row_changes(before, after), run.path("changes", name)))
         update_target(spark, stored, parts, after, log)
-        logs.append(log)
+        return log
+
+    logs = run.together(lambda: updated("headers", HEADER_COLUMNS), lambda: updated("buckets", BUCKET_COLUMNS))
     headers = logs[0].withColumnRenamed("rec_id", "resource").withColumn("target", F.lit("header"))
     buckets = logs[1].withColumnRenamed("rec_id2", "resource").withColumn("target", F.lit("bucket"))
     return buckets.unionByName(headers, allowMissingColumns=True).select(
