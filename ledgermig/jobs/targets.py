@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermig.jobs.reports import traced_load
+from ledgermig.jobs.reports import traced_buckets, traced_load
 from ledgermig.operators import corrections, load, recovery, staging
 from ledgermig.operators.tracing import RECORD
 from ledgermig.plans import frames, jobs
@@ -41,9 +41,10 @@ def update_target_tables(spark: SparkSession, root: str) -> DataFrame:
         "target", "obj_id0", "resource", "rec_id", "credit_profile", "current_bal", "valid_from", "valid_to", "subtype", "change")
 
 
-def double_loads(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Loaded balance buckets that repeat another one of the same legacy record, and the number of the one that stays."""
-    _, marked = traced_load(spark, tables)
+def double_loads(spark: SparkSession, tables: Tables, rows: DataFrame | None = None) -> DataFrame:
+    """Loaded balance buckets that repeat another one of the same legacy record, and the number of the one that
+    stays. ``rows`` holds the unnumbered buckets of the balance transform if that has run already."""
+    marked = traced_load(spark, tables)[1] if rows is None else traced_buckets(rows, tables)
     stored = corrections.open_ended_expiry(load.accepted(marked).filter(F.col(RECORD).isNotNull()))
     kept = stored.withColumn("kept_rec_id", F.min("rec_id").over(Window.partitionBy(*AMOUNT)))
     return kept.filter("rec_id > kept_rec_id").select(
@@ -53,8 +54,10 @@ def double_loads(spark: SparkSession, tables: Tables) -> DataFrame:
 def remove_double_loads(spark: SparkSession, root: str) -> DataFrame:
     """Write the migrated bucket table without double loads, and return what was taken out."""
     tables, run = Tables(spark, root), jobs.Run(spark, new_run_dir(spark, "double-loads"))
-    removed = read_table(spark, run.write("removed", lambda: double_loads(spark, tables), run.path("removed")))
     buckets = read_table(spark, jobs.migration_run(run, tables)["buckets"])
+    # The migration keeps the rows that its balance buckets were numbered from, with their record.
+    rows = read_table(spark, run.path("balance", "transformed", BALANCE, "rows"))
+    removed = read_table(spark, run.write("removed", lambda: double_loads(spark, tables, rows), run.path("removed")))
     run.write("buckets", lambda: buckets.join(removed.select(*load.BUCKET_KEY), load.BUCKET_KEY, "left_anti"), run.path("buckets"))
     return removed
 
