@@ -76,8 +76,10 @@ def stream_transform_accumulators(spark: SparkSession, root: str) -> DataFrame:
     (shard, subskey, resource) group when the result is read."""
     out = _ingested(spark, root)
     t = Tables(spark, root)
-    timed = staging.timed_rows(landing.parsed(spark, out, ACCUMULATOR))
-    rows = frames.accumulator_rows(t, timed=timed)
+    timed = staging.timed_rows(landing.parsed(spark, out, ACCUMULATOR)).select(
+        "shard", *transform.USED_COLUMNS[ACCUMULATOR], "valid_from", "valid_to")
+    # Numbering reads the rows twice, so they are computed once before it.
+    rows = frames.materialized(frames.accumulator_rows(t, timed=timed))
     return transform.number_accumulator_buckets(rows).select(*transform.BUCKET_OUT)
 
 

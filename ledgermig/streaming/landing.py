@@ -29,7 +29,7 @@ from ledgermig.operators import staging
 from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import DEC, SUM_DEC, TABLES
-from ledgermig.sources.landing import ACCUMULATOR, BALANCE, path_parts
+from ledgermig.sources.landing import ACCUMULATOR, BALANCE, FEED_FILE_SUFFIX, data_lines, path_parts
 from ledgermig.sources.tables import Tables
 
 FEEDS = (BALANCE, ACCUMULATOR)
@@ -72,14 +72,17 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> None:
 def ingest(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES,
            max_files: int | None = None) -> None:
     """Run the ingest stream until the files present are consumed."""
-    stream = annotate(landing_stream(spark, source_dir, max_files=max_files))
+    stream = landing_stream(spark, source_dir, max_files=max_files)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df.select("path", "batch", "shard", "feed", "valid", "file_name").distinct().write.mode(
-            "overwrite").parquet(f"{out_dir}/files/batch_id={batch_id}")
+        # Paths are taken apart once a file; the lines then get the parts from that short list.
+        listed = f"{out_dir}/files/batch_id={batch_id}"
+        annotate(df.select("path").distinct()).select("path", "batch", "shard", "feed", "valid", "file_name").write.mode(
+            "overwrite").parquet(listed)
+        files = df.sparkSession.read.parquet(listed).select("path", "batch", "shard", "feed")
         for feed in FEEDS:
-            lines = df.filter((F.col("feed") == feed) & ~F.col("line_no").eqNullSafe(1) & (F.col("line") != ""))
-            staging.parse_staging(lines, feed, rules).write.mode("overwrite").parquet(
+            lines = data_lines(df.filter(F.col("path").endswith(FEED_FILE_SUFFIX[feed]))).join(files, "path")
+            staging.without_clean_lines(staging.parse_staging(lines, feed, rules)).write.mode("overwrite").parquet(
                 f"{out_dir}/parsed/{feed}/batch_id={batch_id}")
 
     _run(stream.writeStream.foreachBatch(per_batch), f"{out_dir}/_checkpoint/ingest")
