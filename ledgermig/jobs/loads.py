@@ -89,14 +89,17 @@ def restart_accumulator_load(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, out["headers"], HEADER_COLUMNS)
 
 
-def _audit_rows(spark: SparkSession, root: str) -> DataFrame:
+def _both_loads(spark: SparkSession, root: str, name: str) -> dict[str, jobs.Run]:
+    """The finished runs of both loads on the given tables, which do not build on each other."""
     t = Tables(spark, root)
-    parts = []
-    for feed, runner in ((BALANCE, jobs.balance_run), (ACCUMULATOR, jobs.accumulator_run)):
-        run = _fresh(spark, f"{feed}-audit")
-        runner(run, t)
-        parts.append(read_table(spark, run.path("audit")))
-    return parts[0].unionByName(parts[1])
+    runs = {feed: _fresh(spark, f"{feed}-{name}") for feed in (BALANCE, ACCUMULATOR)}
+    runs[BALANCE].together(lambda: jobs.balance_run(runs[BALANCE], t), lambda: jobs.accumulator_run(runs[ACCUMULATOR], t))
+    return runs
+
+
+def _audit_rows(spark: SparkSession, root: str) -> DataFrame:
+    runs = _both_loads(spark, root, "audit")
+    return reduce(DataFrame.unionByName, [read_table(spark, run.path("audit")) for run in runs.values()])
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -106,11 +109,8 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def load_timing_report(spark: SparkSession, root: str) -> DataFrame:
     """Per load file: its counts and the elapsed time of the load step that read it."""
-    t = Tables(spark, root)
     rows = []
-    for feed, runner in ((BALANCE, jobs.balance_run), (ACCUMULATOR, jobs.accumulator_run)):
-        run = _fresh(spark, f"{feed}-timing")
-        runner(run, t)
+    for feed, run in _both_loads(spark, root, "timing").items():
         audit = read_table(spark, run.path("audit"))
         secs = {k: run.timings.get(f"load-{feed}-marked-{k}s", 0.0) for k in ("header", "bucket")}
         rows.append(audit.withColumn("elapsed_seconds", F.when(F.col("kind") == "header", F.lit(secs["header"]))
