@@ -11,6 +11,9 @@ from ledgermig.functions import epoch_seconds, number_text
 from ledgermig.jobs import reports
 from ledgermig.operators import load, staging
 from ledgermig.plans import jobs
+from ledgermig.sources.chunks import scan_chunks, write_chunks
+from ledgermig.sources.landing import spread
+from ledgermig.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -61,3 +64,29 @@ def test_times_and_amounts_are_read_and_written_without_patterns(spark):
 def test_balance_steps_are_summed_up_once_for_all_periods(spark, sf0001):
     found = reports.credit_limit_breaches(spark, sf0001)
     assert any("/balance-steps/" in f for f in found.inputFiles())
+
+
+def test_load_files_are_read_once_and_bad_lines_repeat_nothing(spark, tmp_path):
+    # Made-up load-file lines: two equal ones with a bad number, a blank one, and two of the same key.
+    texts = ["7|x", "7|x", "", "7|1", "7|1", "8|1"]
+    files = write_chunks(spark.createDataFrame([(1, t) for t in texts], "shard int, line string"), str(tmp_path / "files"))
+    existing = spark.createDataFrame([(8, 1)], "obj_id0 long, rec_id long")
+    marked = load.without_loaded_lines(load.mark_load(
+        load.parse_load_lines(scan_chunks(spark, files), "header"), existing, load.HEADER_KEY, load.HEADER_ORDER))
+    assert _plan(marked).count("FileScan text") == 1
+    assert sorted((r.status, r.reason or "", r.line or "") for r in marked.collect()) == [
+        ("failed", "bad_number", "7|x"), ("failed", "bad_number", "7|x"), ("failed", "existing_key", "8|1"),
+        ("failed", "repeated_key", "7|1"), ("loaded", "", ""), ("skipped", "blank", "")]
+
+
+def test_lines_that_lie_in_few_partitions_are_spread_over_all_slots(spark):
+    slots = spark.sparkContext.defaultParallelism
+    lines = spark.range(0, 40_000, 1, slots).filter("id < 10000").selectExpr("'a' AS path", "id AS line_no", "'x' AS line")
+    sizes = spread(lines).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 2 * slots and max(r["count"] for r in sizes) < 2 * 10_000 / len(sizes)
+
+
+def test_credit_terms_are_found_once_for_profile_gaps(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    plan = reports.profile_gaps(tables.balance_headers, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [account_obj_id0") == 1
