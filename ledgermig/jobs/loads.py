@@ -225,6 +225,13 @@ def credit_profile_usage(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
 
 
+def count_absent(df: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The number of rows of ``df`` whose ``key`` is not in ``known``, as ``violations``. Rows are counted per
+    key first, so that a group with very many of them is one row of the join."""
+    return df.groupBy(*key).count().join(known.distinct(), key, "left_anti").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
+
+
 def migration_acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the migrated tables that break each rule a live system relies on:
     one row per rule, ``passed`` if there are none."""
@@ -243,7 +250,7 @@ def migration_acceptance_checks(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("rule"), F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).alias("violations"))
 
     def absent(df: DataFrame, known: DataFrame, key: list[str], name: str) -> DataFrame:
-        return df.join(known.distinct(), key, "left_anti").agg(F.lit(name).alias("rule"), F.count("*").alias("violations"))
+        return count_absent(df, known, key).select(F.lit(name).alias("rule"), "violations")
 
     checks = [
         counted(buckets, legacy_bucket=F.col("rec_id2") == DEFAULT_RULES.legacy_currency,

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from ledgermig.functions import epoch_seconds, number_text
-from ledgermig.jobs import reports
+from ledgermig.jobs import loads, reports
 from ledgermig.operators import load, staging
 from ledgermig.plans import jobs
 from ledgermig.sources.chunks import scan_chunks, write_chunks
@@ -86,6 +86,14 @@ def test_lines_that_lie_in_few_partitions_are_spread_over_all_slots(spark):
     assert len(sizes) == 2 * slots and max(r["count"] for r in sizes) < 2 * 10_000 / len(sizes)
 
 
+def test_absent_keys_are_joined_once_a_key(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k long")
+    found = loads.count_absent(rows, spark.createDataFrame([(1,), (1,)], "k long"), ["k"])
+    assert found.first().violations == 3
+    assert "Aggregate" in _plan(found).split("LeftAnti", 1)[1].split("Scan ExistingRDD", 1)[0]
+    assert loads.count_absent(rows.limit(0), rows, ["k"]).first().violations == 0
+
+
 def test_credit_terms_are_found_once_for_profile_gaps(spark, sf0001):
     tables = Tables(spark, sf0001)
     plan = reports.profile_gaps(tables.balance_headers, tables)._jdf.queryExecution().optimizedPlan().toString()
