@@ -128,7 +128,7 @@ def _accepted(spark: SparkSession, marked_dir: str, feed: str) -> DataFrame:
     budget = rules.balance_reject_budget if feed == BALANCE else rules.accumulator_reject_budget
     scope = ["feed", "shard", "kind"]
     m = read_table(spark, marked_dir)
-    m = load.with_budget(m, load.aborted_scopes(m, budget, scope), scope)
+    m = load.with_budget(m, load.aborted_scopes(m, budget, scope, "file_id"), scope)
     return m.filter(F.col("status") == load.LOADED)
 
 

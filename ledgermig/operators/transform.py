@@ -29,6 +29,11 @@ USED_COLUMNS = {
     BALANCE: ["acctbalanceid", "accountkey", "acctbalancetype", "amount0", "amount1", "interflagset"],
     ACCUMULATOR: ["subskey", "cumulateid", "amount"],
 }
+# Columns of an unnumbered bucket that its number and its load depend on.
+ROW_COLUMNS = {
+    BALANCE: ["shard", "accountkey", "acctbalanceid", "obj_id0", "rec_id2", "current_bal", "valid_from", "valid_to"],
+    ACCUMULATOR: ["shard", "subskey", "obj_id0", "rec_id2", "current_bal", "valid_from", "valid_to"],
+}
 BUCKET_OUT = ["shard", "obj_id0", "rec_id", "rec_id2", "current_bal", "valid_from", "valid_to"]
 
 

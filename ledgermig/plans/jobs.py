@@ -26,11 +26,12 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgermig import storage
 from ledgermig.functions import format_record
@@ -39,7 +40,7 @@ from ledgermig.plans import frames
 from ledgermig.rules import DEFAULT_RULES, Rules
 from ledgermig.schemas import BUCKET_COLUMNS, HEADER_COLUMNS, TABLES
 from ledgermig.session import work_root
-from ledgermig.sources.chunks import chunk_names, scan_chunks, write_chunks
+from ledgermig.sources.chunks import chunk_names, file_id, scan_chunks, write_chunks
 from ledgermig.sources.landing import ACCUMULATOR, BALANCE, landing_files, path_parts, replace_staging
 from ledgermig.sources.tables import CATALOG, Tables
 
@@ -87,6 +88,10 @@ class Run:
             w = df.write.mode("overwrite")
             if partition_by:
                 w = w.partitionBy(*partition_by)
+            # Dictionaries of amounts, keys and times outgrow their limit and are dropped after the work of building them.
+            for f in df.schema.fields:
+                if isinstance(f.dataType, (T.DecimalType, T.LongType)):
+                    w = w.option(f"parquet.enable.dictionary#{f.name}", "false")
             w.format(fmt).save(out)
             if fmt == "parquet":
                 storage.write_text(self.spark, f"{out}/{storage.SCHEMA_FILE}", df.schema.json())
@@ -144,7 +149,8 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
         "load_headers": run.path(prefix + "loadfiles", feed, HEADER_FILE),
     }
     # Each line is parsed once; staging and quarantine are cut from the result.
-    run.write(f"{tag}-parsed", lambda: staging.without_clean_lines(frames.parsed_feed(tables, feed, rules, batch)), out["parsed"])
+    run.write(f"{tag}-parsed", lambda: staging.without_clean_lines(
+        frames.parsed_feed(tables, feed, rules, batch), "path", "line_no", "feed").drop("batch"), out["parsed"])
 
     def parsed():
         return storage.read_table(spark, out["parsed"])
@@ -161,9 +167,8 @@ def run_transform(run: Run, tables: Tables, feed: str, rules: Rules = DEFAULT_RU
     def rows():
         # The raw text stays behind: joins and numbering move only what buckets are made of.
         timed = staging.timed_rows(parsed()).select("shard", *transform.USED_COLUMNS[feed], "valid_from", "valid_to")
-        if feed == BALANCE:
-            return frames.balance_rows(tables, rules, timed=timed)
-        return frames.accumulator_rows(tables, rules, timed=timed)
+        made = frames.balance_rows if feed == BALANCE else frames.accumulator_rows
+        return made(tables, rules, timed=timed).select(*transform.ROW_COLUMNS[feed])
 
     def buckets():
         number = (transform.number_balance_buckets if feed == BALANCE
@@ -223,12 +228,12 @@ def read_state(spark: SparkSession, paths: dict[str, str], before: State) -> Sta
 
 def _marked_load_files(spark: SparkSession, chunk_dir: str, kind: str, feed: str,
                        mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The lines of the load files under ``chunk_dir``, typed and marked by ``mark``. File names are longer
-    than the lines, so rows are marked with a hash of theirs and get the name back afterwards."""
-    names = chunk_names(spark, chunk_dir).withColumn("_file", F.xxhash64("file"))
-    parsed = load.parse_load_lines(scan_chunks(spark, chunk_dir).withColumn("file", F.xxhash64("file")), kind)
-    marked = load.without_loaded_lines(mark(parsed)).withColumnRenamed("file", "_file")
-    return marked.join(F.broadcast(names), "_file").drop("_file").withColumns({"feed": F.lit(feed), "kind": F.lit(kind)})
+    """The lines of the load files under ``chunk_dir``, typed and marked by ``mark``. Rows hold the ``file_id`` of
+    their file; its shard is taken from its name once a file, not once a line."""
+    lines = scan_chunks(spark, chunk_dir).select(file_id(F.col("file")).alias("file_id"), "line")
+    lines = lines.join(F.broadcast(chunk_names(spark, chunk_dir).drop("file")), "file_id")
+    marked = load.without_loaded_lines(mark(load.parse_load_lines(lines, kind)))
+    return marked.withColumns({"feed": F.lit(feed), "kind": F.lit(kind)})
 
 
 def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state: State,
@@ -262,7 +267,7 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         the aborted scopes of a written marked table are found once."""
         m = storage.read_table(spark, path)
         if path not in aborted:
-            aborted[path] = load.aborted_scopes(m, budget, scope)
+            aborted[path] = load.aborted_scopes(m, budget, scope, "file_id")
         return load.with_budget(m, aborted[path], scope)
 
     if with_headers:
@@ -298,25 +303,30 @@ def run_load(run: Run, tables: Tables, feed: str, files: dict[str, str], state:
         parts = [marked(out["marked_buckets"])]
         if with_headers:
             parts.append(marked(out["marked_headers"]))
-        cols = ["file", "feed", "shard", "kind", "line", "reason", "status", "error"]
+        cols = ["file_id", "feed", "shard", "kind", "line", "reason", "status", "error"]
         df = parts[0].select(*cols)
         for p in parts[1:]:
             df = df.unionByName(p.select(*cols))
         return df
 
+    def named(df: DataFrame) -> DataFrame:
+        """``df`` with the name of each row's load file."""
+        names = [chunk_names(spark, files[k]) for k in ("load_buckets", *(["load_headers"] if with_headers else []))]
+        return df.join(F.broadcast(reduce(DataFrame.unionByName, names).drop("shard")), "file_id").drop("file_id")
+
     def mark(name: str, marks: Callable[[], DataFrame]):
         run.write(f"{tag}-marked-{name}", marks, out[f"marked_{name}"])
         marked(out[f"marked_{name}"])
 
     def quarantine():
         run.write(f"{tag}-quarantine",
-                  lambda: marked_all().filter(F.col("status") == load.FAILED).select(
+                  lambda: named(marked_all().filter(F.col("status") == load.FAILED)).select(
                       "shard", "kind", "file", "line", "reason"),
                   out["quarantine"], ["shard"])
 
     def audit():
-        run.write(f"{tag}-audit", lambda: load.load_audit(marked_all(), ["file", "feed", "shard", "kind"]).drop("feed"),
-                  out["audit"])
+        run.write(f"{tag}-audit", lambda: named(load.load_audit(marked_all(), ["file_id", "feed", "shard", "kind"])).select(
+            "file", "shard", "kind", "records", "loaded", "failed", "skipped", "error"), out["audit"])
         # One row per load file, so the per-shard audit is a rollup of it rather
         # than another pass over every marked row.
         run.write(f"{tag}-shard-audit", lambda: load.rollup_audit(storage.read_table(spark, out["audit"]), ["shard", "kind"]),

@@ -35,21 +35,31 @@ def write_full_chunks(lines: DataFrame, key: str, out_dir: str, max_rows: int =
     return out_dir
 
 
+def _shard_of(file: Column) -> Column:
+    return F.substring_index(F.substring_index(file, "/shard=", -1), "/", 1).try_cast("int")
+
+
 def scan_chunks(spark: SparkSession, chunk_dir: str) -> DataFrame:
     """Every chunk line under ``chunk_dir`` with its ``file`` and ``shard``,
     blank lines included. A folder without load files has none."""
     df = spark.read.schema("value string").text(chunk_dir)
-    shard = F.substring_index(F.substring_index("_metadata.file_path", "/shard=", -1), "/", 1)
     return df.select(
         F.col("_metadata.file_path").alias("file"),
-        shard.try_cast("int").alias("shard"),
+        _shard_of(F.col("_metadata.file_path")).alias("shard"),
         F.col("value").alias("line"),
     )
 
 
 def chunk_names(spark: SparkSession, chunk_dir: str) -> DataFrame:
-    """The ``file`` names under ``chunk_dir`` as ``scan_chunks`` gives them, listed without reading the files."""
-    return spark.read.format("binaryFile").load(chunk_dir).select(F.col("_metadata.file_path").alias("file"))
+    """The ``file`` names under ``chunk_dir`` with their ``shard``, as ``scan_chunks`` gives them, and a short
+    ``file_id`` for use in rows. They are listed without reading the files."""
+    files = spark.read.format("binaryFile").load(chunk_dir).select(F.col("_metadata.file_path").alias("file"))
+    return files.select("file", _shard_of(F.col("file")).alias("shard"), file_id(F.col("file")).alias("file_id"))
+
+
+def file_id(file: Column) -> Column:
+    """A number for a load file: names are longer than the lines they would stand beside."""
+    return F.xxhash64(file)
 
 
 def count_file_records(lines: DataFrame, *more: Column) -> DataFrame:

@@ -98,3 +98,16 @@ def test_credit_terms_are_found_once_for_profile_gaps(spark, sf0001):
     tables = Tables(spark, sf0001)
     plan = reports.profile_gaps(tables.balance_headers, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [account_obj_id0") == 1
+
+
+def test_intermediate_tables_hold_only_what_later_steps_read(spark, sf0001):
+    run = jobs.Run(spark, f"{spark.sparkContext.getCheckpointDir()}/test-{uuid.uuid4().hex}")
+    jobs.balance_run(run, Tables(spark, sf0001))
+    rows = spark.read.parquet(run.path("transformed", "balance", "rows"))
+    assert set(rows.columns) == {"shard", "accountkey", "acctbalanceid", "obj_id0", "rec_id2", "current_bal", "valid_from", "valid_to"}
+    parsed = spark.read.parquet(run.path("parsed", "balance"))
+    assert parsed.filter("reason IS NULL AND (path IS NOT NULL OR line IS NOT NULL)").isEmpty()
+    # Rows have a number for their load file; quarantine and audit give its name.
+    assert "file" not in spark.read.parquet(run.path("marked", "balance", "buckets")).columns
+    files = {r.file for r in scan_chunks(spark, run.path("loadfiles", "balance", jobs.BUCKET_FILE)).select("file").distinct().collect()}
+    assert {r.file for r in spark.read.parquet(run.path("audit")).filter("kind = 'bucket'").collect()} == files
